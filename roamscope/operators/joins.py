@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables at most this many rows are broadcast to every task.
+DIMENSION_BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows.  A larger table is
+    returned unmarked, so the join shuffles (and adaptive execution may
+    still broadcast it if its measured size turns out small).
+    """
+    seen = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if seen <= max_rows else df

@@ -254,3 +254,126 @@ def legacy_critical_history(files: DataFrame, one_per_day: bool = True) -> DataF
     if one_per_day:
         counted = one_file_per_day(counted)
     return snapshot_rows(counted).drop("path")
+
+
+# Reference SQL (DuckDB) for the legacy readers, over table
+# legacy_snapshot_files.  Common table expressions end in ``verdict``: one
+# row per snapshot file with its header, data lines, row count and reason.
+_DUCK_NULL_TOKENS = ", ".join("'" + t + "'" for t in NULL_TOKENS)
+_DUCK_CELLS = (
+    "[CASE WHEN length(c) >= 2 AND starts_with(c, '\"') AND ends_with(c, '\"') "
+    "THEN replace(c[2:-2], '\"\"', '\"') ELSE c END "
+    "FOR c IN regexp_extract_all(',' || {line}, ',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1)]"
+)
+_DUCK_CELL = "(CASE WHEN {cell} IN (" + _DUCK_NULL_TOKENS + ") THEN NULL ELSE {cell} END)"
+_DUCK_PERCENT_CELL = _DUCK_CELL.format(
+    cell=_DUCK_CELLS.format(line="l") + "[list_position(header, '" + PERCENT_HEADER + "')]"
+)
+
+LEGACY_FILE_CTES = (
+    r"""
+named AS (
+    SELECT path, modified_at, content, regexp_extract(path, '[^/]*$') AS name
+    FROM legacy_snapshot_files
+),
+dated AS (
+    SELECT path, modified_at, content,
+           TRY_CAST(try_strptime(nullif(regexp_extract(name, '^roaming_data_(\d{4}-\d{2}-\d{2})', 1), ''),
+                                 '%Y-%m-%d') AS DATE) AS snapshot_date
+    FROM named
+    WHERE starts_with(name, 'roaming_data') AND ends_with(name, '.csv')
+),
+split AS (
+    SELECT *, string_split_regex(content, '\r?\n') AS ls FROM dated
+),
+parsed AS (
+    SELECT path, modified_at, content, snapshot_date,
+           """
+    + _DUCK_CELLS.format(line=r"regexp_replace(ls[1], '^\x{FEFF}', '')")
+    + r""" AS header,
+           list_filter(ls[2:], lambda l: trim(l) <> '') AS data_lines
+    FROM split
+),
+verdict AS (
+    SELECT *, len(data_lines)::BIGINT AS data_rows,
+           CASE WHEN NOT list_contains(header, '"""
+    + PERCENT_HEADER
+    + r"""') THEN 'missing_percent'
+                WHEN len(list_filter(data_lines, lambda l: """
+    + _DUCK_PERCENT_CELL
+    + " IS NOT NULL AND TRY_CAST(replace("
+    + _DUCK_PERCENT_CELL
+    + r""", '%', '') AS DOUBLE) IS NULL)) > 0
+                THEN 'bad_percent' END AS reason
+    FROM parsed
+)"""
+)
+
+
+def _duck_rows_cte(name: str, files: str) -> str:
+    """A CTE ``name`` with one typed row per data line of CTE ``files``."""
+    columns = []
+    for text, column in HEADER_COLUMNS:
+        cell = _DUCK_CELL.format(cell="cells[list_position(header, '" + text + "')]")
+        if column in COUNTER_COLUMNS:
+            cell = "TRY_CAST(" + cell + " AS BIGINT)"
+        elif column == "score_pct":
+            cell = "TRY_CAST(replace(" + cell + ", '%', '') AS DOUBLE)"
+        columns.append(cell + " AS " + column)
+    return (
+        name + "_lines AS (SELECT path, snapshot_date, header, unnest(data_lines) AS line FROM " + files + "),\n"
+        + name + "_cells AS (SELECT path, snapshot_date, header, " + _DUCK_CELLS.format(line="line")
+        + " AS cells FROM " + name + "_lines),\n"
+        + name + " AS (SELECT path, snapshot_date, " + ", ".join(columns) + " FROM " + name + "_cells)"
+    )
+
+
+LEGACY_SNAPSHOT_IMPORT_SQL = (
+    "WITH " + LEGACY_FILE_CTES + ",\n"
+    "readable AS (SELECT * FROM verdict WHERE reason IS NULL OR reason = 'missing_percent'),\n"
+    + _duck_rows_cte("imported", "readable")
+    + "\nSELECT * FROM imported"
+)
+
+LEGACY_FILE_REJECTS_SQL = (
+    "WITH " + LEGACY_FILE_CTES + "\n"
+    "SELECT path, snapshot_date, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status,\n"
+    "       reason, data_rows FROM verdict"
+)
+
+LEGACY_DUPLICATE_DATES_SQL = (
+    "WITH " + LEGACY_FILE_CTES + "\n"
+    "SELECT snapshot_date, count(*)::BIGINT AS files, count(DISTINCT content)::BIGINT AS distinct_contents,\n"
+    "       list_sort(list(path)) AS paths\n"
+    "FROM dated WHERE snapshot_date IS NOT NULL GROUP BY snapshot_date HAVING count(*) >= 2"
+)
+
+# Scorecard history: accepted files, the latest modified one per day.
+LEGACY_SCORECARD_CTES = (
+    LEGACY_FILE_CTES
+    + """,
+legacy_accepted AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY snapshot_date ORDER BY modified_at DESC, path DESC) AS pick
+        FROM verdict WHERE reason IS NULL)
+    WHERE pick = 1
+),
+"""
+    + _duck_rows_cte("legacy_scorecard_rows", "legacy_accepted")
+)
+
+# Critical-time history: every file with a critical column, latest per day.
+LEGACY_CRITICAL_CTES = (
+    LEGACY_FILE_CTES
+    + """,
+legacy_counted AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY snapshot_date ORDER BY modified_at DESC, path DESC) AS pick
+        FROM verdict WHERE list_contains(header, '"""
+    + CRITICAL_HEADER
+    + """'))
+    WHERE pick = 1
+),
+"""
+    + _duck_rows_cte("legacy_critical_rows", "legacy_counted")
+)

@@ -106,3 +106,50 @@ def observations(pages: DataFrame) -> DataFrame:
 def roaming_observations(payloads: DataFrame, metric_type: str = ROAMING) -> DataFrame:
     """Payload table to observations, keeping the latest usable page fetches."""
     return observations(latest_usable_pages(payloads, metric_type))
+
+
+# Reference SQL (DuckDB) for the same selection and flattening, over table
+# roaming_payloads.  Common table expressions end in ``observations``.
+OBSERVATIONS_CTES = r"""
+landed AS (
+    SELECT account_id, observed_date, page_no, fetched_at, fetch_id, body
+    FROM roaming_payloads
+    WHERE metric_type = 'ROAMING' AND http_status = 200 AND body IS NOT NULL
+),
+usable AS (
+    SELECT * FROM landed
+    WHERE (CASE WHEN json_valid(body) THEN json_type(body, '$.results') END) = 'ARRAY'
+),
+latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY account_id, observed_date, page_no
+            ORDER BY fetched_at DESC, fetch_id DESC) AS pick
+        FROM usable)
+    WHERE pick = 1
+),
+entries AS (
+    SELECT account_id, observed_date, unnest(json_extract(body, '$.results[*]')) AS e
+    FROM latest
+),
+elements AS (
+    SELECT account_id, observed_date,
+           CASE WHEN json_exists(e, '$.driverProvider')
+                THEN json_extract_string(e, '$.driverProvider') ELSE 'Unknown' END AS provider,
+           CASE WHEN json_exists(e, '$.driverVersion')
+                THEN json_extract_string(e, '$.driverVersion') ELSE 'Unknown' END AS version,
+           coalesce(TRY_CAST(json_extract_string(e, '$.clientCount') AS BIGINT), 0) AS clients,
+           unnest(CASE WHEN json_type(e, '$.types') = 'ARRAY'
+                       THEN json_extract(e, '$.types[*]') ELSE [] END) AS t
+    FROM entries
+),
+observations AS (
+    SELECT account_id, observed_date, provider, version,
+           coalesce(TRY_CAST(json_extract_string(t, '$.goodSum') AS BIGINT), 0) AS good,
+           coalesce(TRY_CAST(json_extract_string(t, '$.criticalSum') AS BIGINT), 0) AS critical,
+           coalesce(TRY_CAST(json_extract_string(t, '$.warningSum') AS BIGINT), 0) AS warning,
+           clients
+    FROM elements
+)"""
+
+ROAMING_OBSERVATIONS_SQL = "WITH " + OBSERVATIONS_CTES + "\nSELECT * FROM observations"
