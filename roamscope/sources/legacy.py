@@ -63,8 +63,10 @@ REJECTED = "rejected"
 MISSING_PERCENT = "missing_percent"
 BAD_PERCENT = "bad_percent"
 
-# A comma outside double quotes: an even number of quotes follows it.
-_CELL_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One cell, introduced by a comma: a double-quoted text (with "" for a
+# quote) or anything up to the next comma.  Matching cells rather than
+# splitting on "commas outside quotes" keeps parsing linear in the line.
+_CELL = r',("(?:[^"]|"")*"|[^,]*)'
 _LINE_BREAK = r"\r?\n"
 
 
@@ -98,7 +100,7 @@ def _unquote(cell: Column) -> Column:
 
 def split_csv_line(line: Column) -> Column:
     """Cells of one CSV line, as an array of strings."""
-    return F.transform(F.split(line, _CELL_SEPARATOR, -1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1), _unquote)
 
 
 def file_name(path: Column | str = "path") -> Column:
@@ -156,11 +158,19 @@ def validated_snapshot_files(files: DataFrame) -> DataFrame:
     header = F.col("header")
     has_percent = F.array_contains(header, PERCENT_HEADER)
 
-    def bad_cell(line: Column) -> Column:
-        cell = _cell(split_csv_line(line), header, PERCENT_HEADER)
-        return cell.isNotNull() & _parse_percent(cell).isNull()
+    def any_bad_cell(index: Column) -> Column:
+        def bad_cell(line: Column) -> Column:
+            value = F.get(split_csv_line(line), index)
+            cell = F.when(value.isin(list(NULL_TOKENS)), F.lit(None).cast("string")).otherwise(value)
+            return cell.isNotNull() & _parse_percent(cell).isNull()
 
-    bad_percent = F.exists("data_lines", bad_cell)
+        return F.exists("data_lines", bad_cell)
+
+    # The percent column's index is bound once per file: a filter on the
+    # verdict is pushed below this projection, and a plain reference would
+    # re-parse the header for every line.
+    percent_index = (F.array_position(header, F.lit(PERCENT_HEADER)) - 1).cast("int")
+    bad_percent = F.get(F.transform(F.array(percent_index), any_bad_cell), 0)
     reason = F.when(~has_percent, F.lit(MISSING_PERCENT)).when(bad_percent, F.lit(BAD_PERCENT))
     return parsed.select(
         "*",
@@ -186,18 +196,21 @@ def snapshot_rows(validated: DataFrame) -> DataFrame:
     return cells.select("path", "snapshot_date", *columns)
 
 
-def one_file_per_day(files: DataFrame) -> DataFrame:
+def one_file_per_day(validated: DataFrame) -> DataFrame:
     """Keep, for each snapshot day, the most recently modified file.
 
     Several collectors may export the same day, and stray copies of a file
     exist; counting each would double the day's minutes.  Ties on the
-    modification time go to the greatest path.  Only file metadata is
-    shuffled to make the choice.
+    modification time go to the greatest path.  The pick is a ``max_by``
+    aggregate that runs on the map side first, so at most one parsed file
+    per day and task is shuffled, and each file is parsed once.
     """
-    chosen = files.groupBy("snapshot_date").agg(
-        F.max_by("path", F.struct("modified_at", "path")).alias("path")
+    kept = ("path", "snapshot_date", "header", "data_lines")
+    return (
+        validated.groupBy("snapshot_date")
+        .agg(F.max_by(F.struct(*kept), F.struct("modified_at", "path")).alias("f"))
+        .select(*[F.col("f")[c].alias(c) for c in kept])
     )
-    return files.join(chosen.select("path"), "path", "left_semi")
 
 
 def legacy_snapshot_import(files: DataFrame) -> DataFrame:
