@@ -46,18 +46,29 @@ def latest_usable_pages(payloads: DataFrame, metric_type: str = ROAMING) -> Data
     re-fetches resolve the same way on every run.  Result column
     ``results`` is ``array<variant>``.
 
-    The status and metric filters reach the Parquet scan; the pick is a
-    ``max_by`` aggregate that combines on the map side, so a heavily
-    re-fetched page never gathers its attempts in one place.
+    The status and metric filters reach the Parquet scan.  Raw rows are
+    hash-partitioned by page before the JSON is parsed: the pick needs that
+    exchange anyway (most pages have a single attempt, so combining on the
+    map side would save little), the aggregate reuses the partitioning, and
+    parsing then runs in every shuffle partition rather than once per input
+    split.
     """
-    landed = payloads.where((F.col("metric_type") == metric_type) & (F.col("http_status") == 200))
+    landed = (
+        payloads.where((F.col("metric_type") == metric_type) & (F.col("http_status") == 200))
+        .select(*PAGE_KEY, "fetched_at", "fetch_id", "body")
+        .repartition(*PAGE_KEY)
+    )
     results = F.try_variant_get(F.try_parse_json(F.col("body")), "$.results", "array<variant>")
-    usable = landed.select(*PAGE_KEY, "fetched_at", "fetch_id", results.alias("results")).where(
-        F.col("results").isNotNull()
+    parsed = landed.select(
+        *PAGE_KEY, "fetched_at", "fetch_id", results.alias("results"), results.isNotNull().alias("usable")
     )
-    return usable.groupBy(*PAGE_KEY).agg(
-        F.max_by("results", F.struct("fetched_at", "fetch_id")).alias("results")
+    # Usable attempts outrank failed ones; a page with none keeps a null
+    # and is dropped after the pick.  Filtering after the aggregate keeps
+    # the parse from being pushed below the exchange.
+    picked = parsed.groupBy(*PAGE_KEY).agg(
+        F.max_by("results", F.struct("usable", "fetched_at", "fetch_id")).alias("results")
     )
+    return picked.where(F.col("results").isNotNull())
 
 
 def _text_field(obj: Column, name: str) -> Column:
