@@ -204,7 +204,9 @@ POOR_DRIVERS_SQL = (
     "WITH "
     + OBSERVATIONS_CTES
     + r""",
-report_day AS (SELECT max(observed_date) AS as_of FROM observations),
+report_day AS (
+    SELECT max(observed_date) AS as_of FROM roaming_payloads WHERE metric_type = 'ROAMING' AND http_status = 200
+),
 recent AS (
     SELECT o.* FROM observations o, report_day r
     WHERE o.observed_date > r.as_of - 10 AND o.observed_date <= r.as_of

@@ -16,14 +16,16 @@ Per page:
   nested list appear for each enclosing list), joined with ``<br>`` and cut
   to its first 325 characters.
 
-All of it is relational over the element table; each page is one group.
+All of it runs over the element table, one group per page.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roamscope.functions.arrays import bind
+
 VERSION_SELECT_ID = "version-driver-select"
 ANCHOR_TEXT = "Purpose"
 NOT_FOUND = "Not Found"
@@ -45,52 +47,64 @@ RELEASE_NOTE_COLUMNS = (
 )
 
 
-def _latest_versions(elements: DataFrame) -> DataFrame:
-    select = (
-        elements.where((F.col("tag") == "select") & (F.col("elem_id") == VERSION_SELECT_ID))
-        .groupBy("page_id")
-        .agg(F.min_by(F.struct("pos", "end_pos"), "pos").alias("s"))
-        .select("page_id", F.col("s.pos").alias("sel_pos"), F.col("s.end_pos").alias("sel_end"))
-    )
-    options = elements.where(F.col("tag") == "option").select(
-        "page_id", F.col("pos").alias("opt_pos"), "text", "ancestors"
-    )
-    return (
-        options.join(select, "page_id")
-        .where(F.array_contains("ancestors", F.col("sel_pos")))
-        .groupBy("page_id")
-        .agg(F.min_by("text", "opt_pos").alias("latest_driver_version"))
+def _page_parts(elements: DataFrame) -> DataFrame:
+    """Per page, its selects, options, paragraphs, lists and list items as
+    one array in document order: a single pass over the element table."""
+    parts = elements.where(F.col("tag").isin("select", "option", "p", "ul", "li")).select(
+        "page_id", F.struct("pos", "tag", "elem_id", "text", "ancestors").alias("e")
     )
+    return parts.groupBy("page_id").agg(F.sort_array(F.collect_list("e")).alias("els"))
 
 
-def _paragraph_sections(elements: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("page_id").orderBy("pos")
-    paragraphs = elements.where(F.col("tag") == "p").select(
-        "page_id",
-        "pos",
-        "text",
-        F.lead("text", 1).over(in_order).alias("next_1"),
-        F.lead("text", 2).over(in_order).alias("next_2"),
-        F.lead("text", 3).over(in_order).alias("next_3"),
+def _latest_version(els: Column) -> Column:
+    select = F.get(
+        F.filter(els, lambda e: (e["tag"] == "select") & (e["elem_id"] == VERSION_SELECT_ID)), 0
     )
-    anchors = paragraphs.where(F.col("text").contains(ANCHOR_TEXT))
-    extra = F.sort_array(F.collect_list(F.struct("pos", F.array("next_2", "next_3").alias("texts"))))
-    return anchors.groupBy("page_id").agg(
-        F.max_by(F.col("next_1"), F.when(F.col("next_1").isNotNull(), F.col("pos"))).alias("purpose"),
-        F.filter(F.flatten(F.transform(extra, lambda a: a["texts"])), lambda t: t.isNotNull()).alias("_extra"),
-        F.sort_array(F.collect_list("pos")).alias("anchor_pos"),
+    return bind(
+        select["pos"],
+        lambda sel: F.get(
+            F.filter(els, lambda e: (e["tag"] == "option") & F.array_contains(e["ancestors"], sel)), 0
+        )["text"],
     )
 
 
-def _list_items(elements: DataFrame) -> DataFrame:
-    """Per page, every (list, item-inside-it) pair in document order."""
-    lists = elements.where(F.col("tag") == "ul").select("page_id", F.col("pos").alias("ul_pos"))
-    items = elements.where(F.col("tag") == "li").select(
-        "page_id", F.col("pos").alias("li_pos"), "text", F.explode("ancestors").alias("ul_pos")
+def _anchor_indexes(paragraphs: Column) -> Column:
+    """0-based indexes of the anchor paragraphs."""
+    n = F.size(paragraphs)
+    every = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+    return F.filter(every, lambda i: F.get(paragraphs, i)["text"].contains(ANCHOR_TEXT))
+
+
+def _purpose(paragraphs: Column, anchors: Column) -> Column:
+    with_next = F.filter(anchors, lambda i: i + 1 < F.size(paragraphs))
+    return F.try_element_at(F.transform(with_next, lambda i: F.get(paragraphs, i + 1)["text"]), F.lit(-1))
+
+
+def _extra_info(paragraphs: Column, anchors: Column) -> Column:
+    """Second and third paragraphs after each anchor, where they exist."""
+    return F.flatten(
+        F.transform(anchors, lambda i: F.transform(F.slice(paragraphs, i + 3, 2), lambda p: p["text"]))
     )
-    pairs = items.join(lists, ["page_id", "ul_pos"])
-    return pairs.groupBy("page_id").agg(
-        F.sort_array(F.collect_list(F.struct("ul_pos", "li_pos", "text"))).alias("items")
+
+
+def _list_items(els: Column) -> Column:
+    """Every (list, item inside it) pair in document order."""
+    lists = F.transform(F.filter(els, lambda e: e["tag"] == "ul"), lambda e: e["pos"])
+    return bind(
+        lists,
+        lambda ul_pos: F.sort_array(
+            F.flatten(
+                F.transform(
+                    F.filter(els, lambda e: e["tag"] == "li"),
+                    lambda li: F.transform(
+                        F.filter(li["ancestors"], lambda a: F.array_contains(ul_pos, a)),
+                        lambda u: F.struct(
+                            u.alias("ul_pos"), li["pos"].alias("li_pos"), li["text"].alias("text")
+                        ),
+                    ),
+                )
+            )
+        ),
     )
 
 
@@ -104,24 +118,38 @@ def _adapters_text(anchor_pos: Column, items: Column) -> Column:
 
 
 def release_notes(pages: DataFrame, elements: DataFrame) -> DataFrame:
-    """One row per page of ``pages`` (column ``page_id``) from its element table."""
-    sections = _paragraph_sections(elements)
-    items = _list_items(elements)
-    joined = (
-        pages.select("page_id")
-        .join(_latest_versions(elements), "page_id", "left")
-        .join(sections, "page_id", "left")
-        .join(items, "page_id", "left")
-    )
-    anchors = F.coalesce(F.col("anchor_pos"), F.array().cast("array<int>"))
-    item_list = F.coalesce(
-        F.col("items"), F.array().cast("array<struct<ul_pos:int,li_pos:int,text:string>>")
-    )
-    return joined.select(
+    """One row per page of ``pages`` (column ``page_id``) from its element table.
+
+    The element table is read once and grouped by page; everything else is
+    array work inside each page's row, so pages never meet and no page is
+    parsed twice.
+    """
+    parts = _page_parts(elements)
+    els = F.col("els")
+    paragraphs = F.filter(els, lambda e: e["tag"] == "p")
+    staged = parts.select(
         "page_id",
-        F.coalesce("latest_driver_version", F.lit(NOT_FOUND)).alias("latest_driver_version"),
-        F.coalesce("purpose", F.lit(NO_PURPOSE)).alias("purpose"),
-        F.coalesce(F.get("_extra", 0), F.lit("")).alias("additional_info_1"),
-        F.coalesce(F.get("_extra", 1), F.lit("")).alias("additional_info_2"),
-        _adapters_text(anchors, item_list).alias("supported_adapters"),
+        _latest_version(els).alias("version"),
+        paragraphs.alias("paragraphs"),
+        _list_items(els).alias("items"),
+    ).select("page_id", "version", "paragraphs", "items", _anchor_indexes(F.col("paragraphs")).alias("anchors"))
+    paras, anchors = F.col("paragraphs"), F.col("anchors")
+    extracted = staged.select(
+        "page_id",
+        "version",
+        _purpose(paras, anchors).alias("purpose"),
+        _extra_info(paras, anchors).alias("extra"),
+        _adapters_text(F.transform(anchors, lambda i: F.get(paras, i)["pos"]), F.col("items")).alias("adapters"),
+    )
+    return (
+        pages.select("page_id")
+        .join(extracted, "page_id", "left")
+        .select(
+            "page_id",
+            F.coalesce("version", F.lit(NOT_FOUND)).alias("latest_driver_version"),
+            F.coalesce("purpose", F.lit(NO_PURPOSE)).alias("purpose"),
+            F.coalesce(F.get("extra", 0), F.lit("")).alias("additional_info_1"),
+            F.coalesce(F.get("extra", 1), F.lit("")).alias("additional_info_2"),
+            F.coalesce("adapters", F.lit("")).alias("supported_adapters"),
+        )
     )

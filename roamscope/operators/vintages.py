@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roamscope.functions.arrays import bind
+
 NOT_FOUND = "Not Found"
 RESULTS_GRID_ID = "resultsGrid"
 # The first hit is the grid's second row (the first is the header) and its
@@ -17,38 +19,54 @@ _ROW_GROUPS = ("tbody", "thead", "tfoot")
 def first_hit_dates(elements: DataFrame) -> DataFrame:
     """Per captured page, the "Last Updated" text of its first search hit.
 
-    ``elements`` is the element table of the catalog pages.  Pages with no
-    results grid, a header-only grid or no fifth cell give no row.  All
-    joins are on (page, position), so pages never meet.
+    ``elements`` is the element table of the catalog pages.  The table,
+    row and cell elements of each page are gathered into one ordered array
+    (a single pass over the element table, grouped by page) and searched
+    there: the first table with the results-grid id, its second row
+    (directly inside it or inside a row group), that row's fifth cell.
+    Pages with no grid, a header-only grid or no fifth cell give no row.
     """
-    grid = (
-        elements.where((F.col("tag") == "table") & (F.col("elem_id") == RESULTS_GRID_ID))
-        .groupBy("page_id")
-        .agg(F.min("pos").alias("grid_pos"))
-    )
-    parents = elements.select(
+    cells = elements.where(F.col("tag").isin("table", "tr", "td")).select(
         "page_id",
-        F.col("pos").alias("parent_pos"),
-        F.col("tag").alias("parent_tag"),
-        F.col("parent_pos").alias("grandparent_pos"),
+        F.struct(
+            "pos",
+            "tag",
+            "elem_id",
+            "parent_pos",
+            "parent_tag",
+            F.try_element_at("ancestors", F.lit(-2)).alias("grandparent_pos"),
+            "sibling_no",
+            "text",
+        ).alias("e"),
     )
-    rows = (
-        elements.where(F.col("tag") == "tr")
-        .select("page_id", "pos", "parent_pos")
-        .join(parents, ["page_id", "parent_pos"])
-        .join(grid, "page_id")
-        .where(
-            (F.col("parent_pos") == F.col("grid_pos"))
-            | (F.col("parent_tag").isin(*_ROW_GROUPS) & (F.col("grandparent_pos") == F.col("grid_pos")))
+    pages = cells.groupBy("page_id").agg(F.sort_array(F.collect_list("e")).alias("els"))
+    els = F.col("els")
+
+    def in_grid(grid_pos: Column) -> Column:
+        rows = F.filter(
+            els,
+            lambda e: (e["tag"] == "tr")
+            & (
+                (e["parent_pos"] == grid_pos)
+                | (e["parent_tag"].isin(*_ROW_GROUPS) & (e["grandparent_pos"] == grid_pos))
+            ),
         )
-        .withColumn("row_no", F.row_number().over(Window.partitionBy("page_id").orderBy("pos")))
-        .where(F.col("row_no") == FIRST_HIT_ROW)
-        .select("page_id", F.col("pos").alias("row_pos"))
-    )
-    cells = elements.where((F.col("tag") == "td") & (F.col("sibling_no") == LAST_UPDATED_CELL)).select(
-        "page_id", F.col("parent_pos").alias("row_pos"), F.trim(F.col("text")).alias("vintage_text")
-    )
-    return rows.join(cells, ["page_id", "row_pos"]).select("page_id", "vintage_text")
+        return bind(
+            F.get(rows, FIRST_HIT_ROW - 1)["pos"],
+            lambda row_pos: F.get(
+                F.filter(
+                    els,
+                    lambda e: (e["tag"] == "td")
+                    & (e["parent_pos"] == row_pos)
+                    & (e["sibling_no"] == LAST_UPDATED_CELL),
+                ),
+                0,
+            )["text"],
+        )
+
+    grid = F.get(F.filter(els, lambda e: (e["tag"] == "table") & (e["elem_id"] == RESULTS_GRID_ID)), 0)
+    hit = pages.select("page_id", F.trim(bind(grid["pos"], in_grid)).alias("vintage_text"))
+    return hit.where(F.col("vintage_text").isNotNull())
 
 
 def catalog_vintages(keys: DataFrame, captures: DataFrame, elements: DataFrame) -> DataFrame:

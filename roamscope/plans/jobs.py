@@ -21,7 +21,7 @@ from roamscope.operators.snapshots import daily_snapshot, snapshot_history
 from roamscope.operators.vintages import catalog_vintages
 from roamscope.sources import legacy
 from roamscope.sources import html_elements as html
-from roamscope.sources.payloads import latest_usable_pages, observations
+from roamscope.sources.payloads import ROAMING, latest_usable_pages, observations
 from roamscope.sources.tables import (
     CATALOG_PAGES,
     LEGACY_SNAPSHOT_FILES,
@@ -136,16 +136,20 @@ def account_slugs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return acct.account_slugs(read_roster(spark, tables_dir))
 
 
-def latest_report_day(observed: DataFrame) -> dt.date | None:
-    """The latest day with observations: the default report day."""
-    return observed.agg(F.max("observed_date")).first()[0]
+def latest_report_day(spark: SparkSession, tables_dir: str) -> dt.date | None:
+    """The default report day: the latest day a successful roaming fetch
+    describes.  Reads two metadata columns only."""
+    landed = read_table(spark, tables_dir, ROAMING_PAYLOADS).where(
+        (F.col("metric_type") == ROAMING) & (F.col("http_status") == 200)
+    )
+    return landed.agg(F.max("observed_date")).first()[0]
 
 
 def poor_drivers(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Per account, versions roaming poorly over the 10 days up to ``as_of``
-    (default: the latest observed day)."""
+    (default: :func:`latest_report_day`)."""
     observed = roaming_observations(spark, tables_dir)
-    day = as_of if as_of is not None else latest_report_day(observed)
+    day = as_of if as_of is not None else latest_report_day(spark, tables_dir)
     roster = bounded_broadcast(read_roster(spark, tables_dir))
     return acct.poor_drivers(observed, roster, day)
 

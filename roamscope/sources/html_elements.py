@@ -8,6 +8,7 @@ Each page becomes one row per element, in document order:
 ``end_pos``     position of its last descendant (``pos`` if it has none)
 ``depth``       nesting depth, 0 for top-level elements
 ``parent_pos``  position of the enclosing element, null at the top
+``parent_tag``  tag of the enclosing element, null at the top
 ``ancestors``   positions of all enclosing elements, outermost first
 ``tag``         lower-case tag name
 ``elem_id``     value of the ``id`` attribute, or null
@@ -51,6 +52,7 @@ ELEMENT_SCHEMA = T.StructType(
         T.StructField("end_pos", T.IntegerType(), False),
         T.StructField("depth", T.IntegerType(), False),
         T.StructField("parent_pos", T.IntegerType(), True),
+        T.StructField("parent_tag", T.StringType(), True),
         T.StructField("ancestors", T.ArrayType(T.IntegerType(), False), False),
         T.StructField("tag", T.StringType(), False),
         T.StructField("elem_id", T.StringType(), True),
@@ -66,6 +68,7 @@ _ARROW_SCHEMA = pa.schema(
         pa.field("end_pos", pa.int32(), False),
         pa.field("depth", pa.int32(), False),
         pa.field("parent_pos", pa.int32(), True),
+        pa.field("parent_tag", pa.string(), True),
         pa.field("ancestors", pa.list_(pa.field("element", pa.int32(), False)), False),
         pa.field("tag", pa.string(), False),
         pa.field("elem_id", pa.string(), True),
@@ -96,8 +99,10 @@ class _ElementCollector(HTMLParser):
                 elem_id = value if value is not None else ""
         pos = len(self.rows) + 1
         ancestors = [self.rows[entry[1]][0] for entry in self.stack]
+        parent_tag = self.stack[-1][0] if self.stack else None
         self.rows.append(
-            [pos, pos, len(self.stack), ancestors[-1] if ancestors else None, ancestors, tag, elem_id, counts[tag], ""]
+            [pos, pos, len(self.stack), ancestors[-1] if ancestors else None, parent_tag, ancestors, tag, elem_id,
+             counts[tag], ""]
         )
         return len(self.rows) - 1
 
@@ -105,7 +110,7 @@ class _ElementCollector(HTMLParser):
         tag, index, first_text, _ = entry
         row = self.rows[index]
         row[1] = len(self.rows)
-        row[8] = "".join(self.texts[first_text:])
+        row[9] = "".join(self.texts[first_text:])
         if tag in HIDDEN_TEXT_ELEMENTS:
             self.hidden -= 1
 
@@ -154,7 +159,7 @@ def _explode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         ids = batch.column(0).to_pylist()
         pages = batch.column(1).to_pylist()
-        columns: list[list] = [[] for _ in range(10)]
+        columns: list[list] = [[] for _ in _ARROW_SCHEMA]
         for page_id, html in zip(ids, pages):
             if page_id is None:
                 continue
