@@ -32,7 +32,7 @@ _SUMS = ("good_sum", "critical_sum", "warning_sum", "client_count", "total_sum")
 
 
 def fleet_scorecard(history: DataFrame, deny: DataFrame, min_total: int = MIN_TOTAL_MINUTES) -> DataFrame:
-    """All-time score per adapter-driver key, worst first.
+    """All-time score per adapter-driver key.
 
     * Missing key, adapter and version text reads ``nan``.
     * Rows whose key or version is in ``deny`` (column ``value``, exact and
@@ -47,7 +47,8 @@ def fleet_scorecard(history: DataFrame, deny: DataFrame, min_total: int = MIN_TO
 
     The history is a daily pre-aggregate (days x keys), so the single
     exchange here moves little data; the deny list is a small table that
-    adaptive execution broadcasts.
+    adaptive execution broadcasts.  Rows are not sorted here; exports sort
+    them worst first (:func:`worst_first`).
     """
     key = F.coalesce(F.col("adapter_driver"), F.lit(MISSING_TEXT))
     driver = F.coalesce(F.col("driver"), F.lit(MISSING_TEXT))
@@ -78,25 +79,31 @@ def fleet_scorecard(history: DataFrame, deny: DataFrame, min_total: int = MIN_TO
             score.alias("score_pct"),
         )
         .where((F.col("score_pct") != 0) & (F.col("total_sum") >= min_total))
-        .orderBy("score_pct", "adapter_driver")
     )
 
 
+WORST_FIRST = ("score_pct", "adapter_driver")
+
+
+def worst_first(scorecard: DataFrame) -> DataFrame:
+    """Scorecard rows by ascending score, then key."""
+    return scorecard.orderBy(*WORST_FIRST)
+
+
 def with_vintage(scorecard: DataFrame, vintages: DataFrame) -> DataFrame:
     """Attach each key's release date (``driver_vintage``), keeping every
     scorecard row.
 
     ``vintages`` holds at most one row per key (``adapter_driver``,
-    ``vintage_text``); text that is not a date gives null.
+    ``vintage_text``); keys without a row and text that is not a date give
+    null.
     """
     dated = vintages.select("adapter_driver", lenient_date("vintage_text").alias("driver_vintage"))
-    return scorecard.join(dated, "adapter_driver", "left").select(
-        *SCORECARD_COLUMNS, "driver_vintage"
-    ).orderBy("score_pct", "adapter_driver")
+    return scorecard.join(dated, "adapter_driver", "left").select(*SCORECARD_COLUMNS, "driver_vintage")
 
 
 def manufacturer_share(enriched: DataFrame) -> DataFrame:
-    """Percentage of scorecard rows per manufacturer, unrounded, largest first.
+    """Percentage of scorecard rows per manufacturer, unrounded.
 
     The manufacturer is the key's first word without trademark marks.
     Rows are counted, not weighted by minutes or clients.
@@ -109,7 +116,7 @@ def manufacturer_share(enriched: DataFrame) -> DataFrame:
     return counts.select(
         "manufacturer",
         (F.col("rows") / F.sum("rows").over(everything) * F.lit(100.0)).alias("percentage"),
-    ).orderBy(F.desc("percentage"), "manufacturer")
+    )
 
 
 def total_samples(enriched: DataFrame) -> DataFrame:

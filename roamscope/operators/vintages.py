@@ -69,23 +69,28 @@ def first_hit_dates(elements: DataFrame) -> DataFrame:
     return hit.where(F.col("vintage_text").isNotNull())
 
 
-def catalog_vintages(keys: DataFrame, captures: DataFrame, elements: DataFrame) -> DataFrame:
-    """One row per key of ``keys``: ``adapter_driver`` and ``vintage_text``.
+def latest_hit_dates(captures: DataFrame, elements: DataFrame) -> DataFrame:
+    """Per searched key: ``adapter_driver`` and the first-hit date text of
+    its latest capture that has a hit (ties go to the greater capture id).
 
     ``captures`` has ``capture_id``, ``search_text`` and ``captured_at``;
-    ``elements`` is their element table keyed by ``capture_id``.  A key
-    takes the first-hit date of its latest capture that has a hit (ties go
-    to the greater capture id); keys without one read ``Not Found``.
+    ``elements`` is their element table keyed by ``capture_id``.  Keys
+    whose captures never had a hit are absent.
     """
     hits = captures.select(
         F.col("capture_id").alias("page_id"), F.col("search_text").alias("adapter_driver"), "captured_at"
     ).join(first_hit_dates(elements), "page_id")
-    latest = hits.groupBy("adapter_driver").agg(
+    return hits.groupBy("adapter_driver").agg(
         F.max_by("vintage_text", F.struct("captured_at", "page_id")).alias("vintage_text")
     )
+
+
+def catalog_vintages(keys: DataFrame, captures: DataFrame, elements: DataFrame) -> DataFrame:
+    """One row per key of ``keys``: ``adapter_driver`` and ``vintage_text``,
+    ``Not Found`` for keys without a hit (see :func:`latest_hit_dates`)."""
     return (
         keys.select("adapter_driver")
         .distinct()
-        .join(latest, "adapter_driver", "left")
+        .join(latest_hit_dates(captures, elements), "adapter_driver", "left")
         .select("adapter_driver", F.coalesce("vintage_text", F.lit(NOT_FOUND)).alias("vintage_text"))
     )

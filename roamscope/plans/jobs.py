@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 from roamscope.operators import accounts as acct
 from roamscope.operators import scorecard as sc
-from roamscope.operators.joins import bounded_broadcast
 from roamscope.operators import release_notes as notes
 from roamscope.operators.snapshots import daily_snapshot, snapshot_history
-from roamscope.operators.vintages import catalog_vintages
+from roamscope.operators.vintages import catalog_vintages, latest_hit_dates
 from roamscope.sources import legacy
 from roamscope.sources import html_elements as html
 from roamscope.sources.payloads import ROAMING, latest_usable_pages, observations
@@ -92,25 +91,33 @@ def critical_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fleet_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All-time score per adapter-driver key, worst first."""
-    deny = bounded_broadcast(read_deny_list(spark, tables_dir))
-    return sc.fleet_scorecard(scorecard_history(spark, tables_dir), deny)
+    """All-time score per adapter-driver key.
 
+    Dimension tables (deny list, roster) are joined plainly: adaptive
+    execution broadcasts them once their measured size is known to be
+    under the broadcast threshold, and shuffles them otherwise.
+    """
+    return sc.fleet_scorecard(scorecard_history(spark, tables_dir), read_deny_list(spark, tables_dir))
 
-def _catalog_vintages(spark: SparkSession, tables_dir: str, keys: DataFrame) -> DataFrame:
+
+def _hit_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     captures = read_table(spark, tables_dir, CATALOG_PAGES)
-    return catalog_vintages(keys, captures, html.html_elements(captures, "capture_id"))
+    return latest_hit_dates(captures, html.html_elements(captures, "capture_id"))
 
 
 def driver_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Release-date text of every scorecard key, ``Not Found`` when unknown."""
-    return _catalog_vintages(spark, tables_dir, fleet_scorecard(spark, tables_dir))
+    captures = read_table(spark, tables_dir, CATALOG_PAGES)
+    elements = html.html_elements(captures, "capture_id")
+    return catalog_vintages(fleet_scorecard(spark, tables_dir), captures, elements)
 
 
 def enriched_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The scorecard with each key's release date."""
-    card = fleet_scorecard(spark, tables_dir)
-    return sc.with_vintage(card, _catalog_vintages(spark, tables_dir, card))
+    """The scorecard with each key's release date.
+
+    Release dates are looked up for every searched key rather than for the
+    scorecard's keys, so the scorecard is computed once, not twice."""
+    return sc.with_vintage(fleet_scorecard(spark, tables_dir), _hit_dates(spark, tables_dir))
 
 
 def manufacturer_share(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,8 +157,7 @@ def poor_drivers(spark: SparkSession, tables_dir: str, as_of: dt.date | str | No
     (default: :func:`latest_report_day`)."""
     observed = roaming_observations(spark, tables_dir)
     day = as_of if as_of is not None else latest_report_day(spark, tables_dir)
-    roster = bounded_broadcast(read_roster(spark, tables_dir))
-    return acct.poor_drivers(observed, roster, day)
+    return acct.poor_drivers(observed, read_roster(spark, tables_dir), day)
 
 
 def better_drivers(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:

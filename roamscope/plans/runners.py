@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from roamscope.operators import accounts as acct
 from roamscope.operators import scorecard as sc
-from roamscope.operators.joins import bounded_broadcast
-from roamscope.operators.vintages import catalog_vintages
+from roamscope.operators.vintages import catalog_vintages, latest_hit_dates
 from roamscope.plans import jobs
 from roamscope.sinks import writers
 from roamscope.sources import html_elements as html
@@ -41,11 +40,12 @@ def run_dashboard(spark: SparkSession, tables_dir: str, out_dir: str, replace: b
     """Scorecard, release dates, shares, totals, critical time and release
     notes, written under ``out_dir`` (replacing earlier outputs only with
     ``replace``).  Returns the output paths."""
-    deny = bounded_broadcast(read_deny_list(spark, tables_dir))
+    deny = read_deny_list(spark, tables_dir)
     card = _stage(spark, sc.fleet_scorecard(jobs.scorecard_history(spark, tables_dir), deny), out_dir, "scorecard", replace)
     captures = read_table(spark, tables_dir, CATALOG_PAGES)
-    vintages = catalog_vintages(card, captures, html.html_elements(captures, "capture_id"))
-    enriched = _stage(spark, sc.with_vintage(card, vintages), out_dir, "enriched", replace)
+    elements = html.html_elements(captures, "capture_id")
+    vintages = catalog_vintages(card, captures, elements)
+    enriched = _stage(spark, sc.with_vintage(card, latest_hit_dates(captures, elements)), out_dir, "enriched", replace)
     order = ["score_pct", "adapter_driver"]
     paths = {name: os.path.join(out_dir, name) for name in (
         "scorecard", "vintages", "enriched_csv", "enriched_json", "manufacturers", "total_samples",
@@ -81,7 +81,7 @@ def run_account_reports(
     rows (the real name is a column).
     """
     day = as_of if as_of is not None else jobs.latest_report_day(spark, tables_dir)
-    roster = bounded_broadcast(read_roster(spark, tables_dir))
+    roster = read_roster(spark, tables_dir)
     slugs = acct.account_slugs(roster).select("account_id", "slug")
     poor = _stage(spark, acct.poor_drivers(jobs.roaming_observations(spark, tables_dir), roster, day), out_dir, "poor", replace)
     enriched = spark.read.parquet(enriched_dir)

@@ -18,7 +18,7 @@ def scorecard(spark):
 
 
 def test_fleet_scorecard_worst_first(spark):
-    rows = [tuple(r) for r in scorecard(spark).collect()]
+    rows = [tuple(r) for r in sc.worst_first(scorecard(spark)).collect()]
     assert rows == [
         ("Acme(R) W6 - 1.0", 9000, 900, 100, 5, 10000, "Acme(R) W6", "1.0", 90.0),
         ("Borel X1 - 7.3", 19900, 100, 0, 6, 20000, "Borel X1", "7.3", 99.5),
