@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamscope.functions.scores import not_critical_score, round_by_scaling, total_minutes
@@ -106,89 +106,101 @@ def better_drivers(poor: DataFrame, enriched: DataFrame, above: float = GOOD_ABO
     return wanted.join(good, "_adapter").drop("_adapter")
 
 
-def impact_report(poor: DataFrame, better: DataFrame) -> DataFrame:
+def impact_report(poor: DataFrame, enriched: DataFrame, above: float = GOOD_ABOVE) -> DataFrame:
     """Per account with poor drivers: its poor versions (worst first), a
-    totals line of clients and critical minutes, then better versions
-    (newest release first, undated last) or a placeholder line.
-
-    ``line_no`` numbers the lines within each account.  A report is bounded
-    by the number of keys, so the window per account stays small even for
-    the largest account.
+    totals line of clients and critical minutes, then the fleet versions
+    scoring over ``above`` on the same adapters (newest release first,
+    undated last), or a placeholder line when there are none.
+
+    ``line_no`` numbers the lines within each account.  The plan is one
+    pipeline over ``poor``: poor lines are gathered per account (a list
+    bounded by the number of keys, not by raw rows), the account's
+    adapters are matched with the scorecard, and the lines are laid out
+    from arrays, so ``poor`` is computed once and no window is needed.
     """
-    bad_lines = poor.select(
-        "account_id",
-        "account_name",
-        F.lit(1).alias("_section_no"),
-        F.lit("bad").alias("section"),
-        F.col("adapter_driver").alias("label"),
-        "client_count",
-        "critical_minutes",
-        F.col("total_minutes").alias("total_samples"),
-        "score_pct",
-        F.lit(None).cast("date").alias("driver_vintage"),
+    gathered = poor.groupBy("account_id", "account_name").agg(
+        F.sort_array(
+            F.collect_list(
+                F.struct(
+                    "score_pct",
+                    F.col("adapter_driver").alias("label"),
+                    "client_count",
+                    "critical_minutes",
+                    F.col("total_minutes").alias("total_samples"),
+                )
+            )
+        ).alias("bad"),
+        F.sum("client_count").alias("total_clients"),
+        F.sum("critical_minutes").alias("total_critical"),
+        F.collect_set("adapter").alias("adapters"),
     )
-    totals = poor.groupBy("account_id", "account_name").agg(
-        F.sum("client_count").alias("client_count"), F.sum("critical_minutes").alias("critical_minutes")
-    ).select(
-        "account_id",
-        "account_name",
-        F.lit(2).alias("_section_no"),
+    good = enriched.where(F.col("score_pct") > above).select(
+        normalise_adapter("adapter").alias("_adapter"),
+        F.struct(
+            F.col("driver_vintage").isNull().alias("undated"),
+            F.negative(F.datediff("driver_vintage", F.lit("1970-01-01").cast("date"))).alias("age"),
+            F.col("adapter_driver").alias("label"),
+            "client_count",
+            F.col("critical_sum").alias("critical_minutes"),
+            F.col("total_sum").alias("total_samples"),
+            "score_pct",
+            "driver_vintage",
+        ).alias("g"),
+    )
+    per_adapter = gathered.select(
+        "account_id", "account_name", "bad", "total_clients", "total_critical", F.explode("adapters").alias("_adapter")
+    ).join(good, "_adapter", "left")
+    accounts = per_adapter.groupBy("account_id", "account_name", "bad", "total_clients", "total_critical").agg(
+        F.sort_array(F.collect_list("g")).alias("good")
+    )
+    line = "struct<section:string,label:string,client_count:bigint,critical_minutes:bigint," \
+        "total_samples:bigint,score_pct:double,driver_vintage:date>"
+
+    def bad_line(b: Column) -> Column:
+        return F.struct(
+            F.lit("bad").alias("section"),
+            b["label"].alias("label"),
+            b["client_count"].alias("client_count"),
+            b["critical_minutes"].alias("critical_minutes"),
+            b["total_samples"].alias("total_samples"),
+            b["score_pct"].alias("score_pct"),
+            F.lit(None).cast("date").alias("driver_vintage"),
+        ).cast(line)
+
+    def good_line(g: Column) -> Column:
+        return F.struct(
+            F.lit("good").alias("section"),
+            g["label"].alias("label"),
+            g["client_count"].alias("client_count"),
+            g["critical_minutes"].alias("critical_minutes"),
+            g["total_samples"].alias("total_samples"),
+            g["score_pct"].alias("score_pct"),
+            g["driver_vintage"].alias("driver_vintage"),
+        ).cast(line)
+
+    totals = F.struct(
         F.lit("totals").alias("section"),
         F.lit(TOTALS_LABEL).alias("label"),
-        "client_count",
-        "critical_minutes",
+        F.col("total_clients").alias("client_count"),
+        F.col("total_critical").alias("critical_minutes"),
         F.lit(None).cast("bigint").alias("total_samples"),
         F.lit(None).cast("double").alias("score_pct"),
         F.lit(None).cast("date").alias("driver_vintage"),
-    )
-    good_lines = better.select(
-        "account_id",
-        "account_name",
-        F.lit(3).alias("_section_no"),
+    ).cast(line)
+    placeholder = F.struct(
         F.lit("good").alias("section"),
-        F.col("adapter_driver").alias("label"),
-        "client_count",
-        F.col("critical_sum").alias("critical_minutes"),
-        F.col("total_sum").alias("total_samples"),
-        "score_pct",
-        "driver_vintage",
-    )
-    placeholders = (
-        totals.select("account_id", "account_name")
-        .join(better.select("account_id").distinct(), "account_id", "left_anti")
-        .select(
-            "account_id",
-            "account_name",
-            F.lit(3).alias("_section_no"),
-            F.lit("good").alias("section"),
-            F.lit(NO_GOOD_DRIVERS).alias("label"),
-            F.lit(None).cast("bigint").alias("client_count"),
-            F.lit(None).cast("bigint").alias("critical_minutes"),
-            F.lit(None).cast("bigint").alias("total_samples"),
-            F.lit(None).cast("double").alias("score_pct"),
-            F.lit(None).cast("date").alias("driver_vintage"),
-        )
-    )
-    lines = bad_lines.unionByName(totals).unionByName(good_lines).unionByName(placeholders)
-    # Bad lines sort by ascending score; good lines by descending release date.
-    order = Window.partitionBy("account_id").orderBy(
-        "_section_no",
-        F.when(F.col("_section_no") == 1, F.col("score_pct")).asc_nulls_last(),
-        F.col("driver_vintage").desc_nulls_last(),
-        "label",
-        F.col("score_pct").asc_nulls_last(),
-    )
-    return lines.select(
+        F.lit(NO_GOOD_DRIVERS).alias("label"),
+        *[F.lit(None).cast(t).alias(n) for n, t in (
+            ("client_count", "bigint"), ("critical_minutes", "bigint"), ("total_samples", "bigint"),
+            ("score_pct", "double"), ("driver_vintage", "date"))],
+    ).cast(line)
+    good_lines = F.when(F.size("good") > 0, F.transform("good", good_line)).otherwise(F.array(placeholder))
+    lines = F.concat(F.transform("bad", bad_line), F.array(totals), good_lines)
+    return accounts.select("account_id", "account_name", F.posexplode(lines).alias("_pos", "_line")).select(
         "account_id",
         "account_name",
-        F.row_number().over(order).alias("line_no"),
-        "section",
-        "label",
-        "client_count",
-        "critical_minutes",
-        "total_samples",
-        "score_pct",
-        "driver_vintage",
+        (F.col("_pos") + 1).alias("line_no"),
+        "_line.*",
     )
 
 

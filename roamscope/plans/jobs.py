@@ -167,9 +167,7 @@ def better_drivers(spark: SparkSession, tables_dir: str, as_of: dt.date | str |
 
 def impact_report(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Per account report lines: poor versions, totals, better versions."""
-    poor = poor_drivers(spark, tables_dir, as_of)
-    better = acct.better_drivers(poor, enriched_scorecard(spark, tables_dir))
-    return acct.impact_report(poor, better)
+    return acct.impact_report(poor_drivers(spark, tables_dir, as_of), enriched_scorecard(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- pages

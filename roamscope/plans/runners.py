@@ -85,7 +85,7 @@ def run_account_reports(
     slugs = acct.account_slugs(roster).select("account_id", "slug")
     poor = _stage(spark, acct.poor_drivers(jobs.roaming_observations(spark, tables_dir), roster, day), out_dir, "poor", replace)
     enriched = spark.read.parquet(enriched_dir)
-    report = acct.impact_report(poor, acct.better_drivers(poor, enriched))
+    report = acct.impact_report(poor, enriched)
     paths = {"poor_drivers": os.path.join(out_dir, "poor_drivers"), "impact_reports": os.path.join(out_dir, "impact_reports")}
     writers.write_per_key(poor.join(slugs, "account_id"), paths["poor_drivers"], "slug", ["score_pct", "adapter_driver"], replace=replace)
     writers.write_per_key(report.join(slugs, "account_id"), paths["impact_reports"], "slug", ["account_id", "line_no"], replace=replace)

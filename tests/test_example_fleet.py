@@ -85,7 +85,7 @@ def test_poor_better_and_report(spark):
     enriched = sc.with_vintage(scorecard(spark), vintages)
     better = acct.better_drivers(poor, enriched)
     assert [r["adapter_driver"] for r in better.collect()] == ["Acme(R) W6 - 2.0"]
-    report = acct.impact_report(poor, better).orderBy("line_no").collect()
+    report = acct.impact_report(poor, enriched).orderBy("line_no").collect()
     lines = [(r["line_no"], r["section"], r["label"], r["client_count"], r["critical_minutes"]) for r in report]
     assert lines == [
         (1, "bad", "Acme(R) W6 - 1.0", 4, 60),
@@ -109,7 +109,7 @@ def test_report_placeholder_when_no_better_version(spark):
     poor = acct.poor_drivers(obs, ex.accounts(spark), ex.PAYLOAD_DAY)
     vintages = spark.createDataFrame([], "adapter_driver string, vintage_text string")
     enriched = sc.with_vintage(scorecard(spark), vintages).where("score_pct < 99")
-    report = acct.impact_report(poor, acct.better_drivers(poor, enriched)).orderBy("line_no").collect()
+    report = acct.impact_report(poor, enriched).orderBy("line_no").collect()
     assert [r["label"] for r in report][-1] == acct.NO_GOOD_DRIVERS
     assert len(report) == 4
 
