@@ -105,12 +105,17 @@ def with_vintage(scorecard: DataFrame, vintages: DataFrame) -> DataFrame:
 def manufacturer_share(enriched: DataFrame) -> DataFrame:
     """Percentage of scorecard rows per manufacturer, unrounded.
 
-    The manufacturer is the key's first word without trademark marks.
-    Rows are counted, not weighted by minutes or clients.
+    The manufacturer is the ``manufacturer`` column when there is one,
+    else the key's first word without trademark marks.  Rows are counted,
+    not weighted by minutes or clients.
     """
-    counts = enriched.groupBy(manufacturer("adapter_driver").alias("manufacturer")).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
+    if "manufacturer" in enriched.columns:
+        maker = F.col("manufacturer")
+    elif "adapter_driver" in enriched.columns:
+        maker = manufacturer("adapter_driver")
+    else:
+        raise ValueError("manufacturer_share needs a manufacturer or adapter_driver column")
+    counts = enriched.groupBy(maker.alias("manufacturer")).agg(F.count(F.lit(1)).alias("rows"))
     # The count table has one row per manufacturer, so the global window is small.
     everything = Window.partitionBy()
     return counts.select(

@@ -42,6 +42,9 @@ def run_dashboard(spark: SparkSession, tables_dir: str, out_dir: str, replace: b
     ``replace``).  Returns the output paths."""
     deny = read_deny_list(spark, tables_dir)
     card = _stage(spark, sc.fleet_scorecard(jobs.scorecard_history(spark, tables_dir), deny), out_dir, "scorecard", replace)
+    if card.isEmpty():
+        # No history at all: write nothing, so earlier dashboard outputs stay.
+        return {}
     captures = read_table(spark, tables_dir, CATALOG_PAGES)
     elements = html.html_elements(captures, "capture_id")
     vintages = catalog_vintages(card, captures, elements)
@@ -88,5 +91,11 @@ def run_account_reports(
     report = acct.impact_report(poor, enriched)
     paths = {"poor_drivers": os.path.join(out_dir, "poor_drivers"), "impact_reports": os.path.join(out_dir, "impact_reports")}
     writers.write_per_key(poor.join(slugs, "account_id"), paths["poor_drivers"], "slug", ["score_pct", "adapter_driver"], replace=replace)
-    writers.write_per_key(report.join(slugs, "account_id"), paths["impact_reports"], "slug", ["account_id", "line_no"], replace=replace)
+    writers.write_per_key(
+        writers.report_display(report).join(slugs, "account_id"),
+        paths["impact_reports"],
+        "slug",
+        ["account_id", "line_no"],
+        replace=replace,
+    )
     return paths

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roamscope.functions.text import format_percent
+from roamscope.functions.text import format_percent, thousands
 
 # Display headers of snapshot and scorecard exports.
 LEGACY_HEADERS = {
@@ -54,8 +54,30 @@ def with_display_headers(df: DataFrame, headers: dict[str, str] = LEGACY_HEADERS
 
 def snapshot_export(snapshots: DataFrame) -> DataFrame:
     """Snapshot rows in the legacy export layout, percent as ``99.9%`` text."""
-    return with_display_headers(
-        snapshots.withColumn("score_pct", format_percent("score_pct"))
+    return with_display_headers(snapshots.withColumn("score_pct", format_percent("score_pct")))
+
+
+def snapshot_order(as_text: bool = False) -> list[Column]:
+    """Best score first.  ``as_text`` compares the formatted percent as text
+    (so ``100.0%`` sorts after ``88.7%``), as the legacy exports did."""
+    score = format_percent("score_pct") if as_text else F.col("score_pct")
+    return [score.desc(), F.col("adapter_driver")]
+
+
+def report_display(report: DataFrame) -> DataFrame:
+    """Impact report lines for people: counts with thousands separators
+    (``#,##0``), score with one decimal and ``%``, ISO dates."""
+    return report.select(
+        "account_id",
+        "account_name",
+        "line_no",
+        "section",
+        F.col("label").alias("Adapter-Driver"),
+        thousands("client_count").alias("Client Count"),
+        thousands("critical_minutes").alias("Critical Minutes"),
+        thousands("total_samples").alias("Total Samples"),
+        format_percent("score_pct").alias("Good Roaming Calculation (%)"),
+        F.date_format("driver_vintage", "yyyy-MM-dd").alias("Driver Vintage"),
     )
 
 
@@ -73,7 +95,7 @@ def write_snapshots(
     ordered within each day, best score first unless ``order`` says
     otherwise.
     """
-    order = order or [F.desc("score_pct"), "adapter_driver"]
+    order = order or snapshot_order()
     (
         snapshots.repartition("snapshot_date")
         .sortWithinPartitions("snapshot_date", *order)
