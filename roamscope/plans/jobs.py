@@ -20,7 +20,7 @@ from roamscope.operators.snapshots import daily_snapshot, snapshot_history
 from roamscope.operators.vintages import catalog_vintages, latest_hit_dates
 from roamscope.sources import legacy
 from roamscope.sources import html_elements as html
-from roamscope.sources.payloads import ROAMING, latest_usable_pages, observations
+from roamscope.sources.payloads import ROAMING, fetch_audit, latest_usable_pages, observations
 from roamscope.sources.tables import (
     CATALOG_PAGES,
     LEGACY_SNAPSHOT_FILES,
@@ -40,6 +40,11 @@ def roaming_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return observations(latest_usable_pages(read_table(spark, tables_dir, ROAMING_PAYLOADS)))
 
 
+def payload_fetch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every roaming fetch attempt: used for its page, or rejected and why."""
+    return fetch_audit(read_table(spark, tables_dir, ROAMING_PAYLOADS))
+
+
 def _legacy_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, LEGACY_SNAPSHOT_FILES)
 

@@ -17,7 +17,7 @@ VARIANT because a typed JSON schema cannot tell absent from null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROAMING = "ROAMING"
@@ -119,6 +119,52 @@ def roaming_observations(payloads: DataFrame, metric_type: str = ROAMING) -> Dat
     return observations(latest_usable_pages(payloads, metric_type))
 
 
+USED = "used"
+REJECTED = "rejected"
+
+
+def fetch_audit(payloads: DataFrame, metric_type: str = ROAMING) -> DataFrame:
+    """One row per fetch attempt of the metric: whether its response is the
+    one used for its page, and why not otherwise.
+
+    ``reason`` is ``http_error`` (status other than 200), ``empty_body``,
+    ``invalid_json``, ``no_results_array`` (valid JSON that is not a
+    response, such as an error document) or ``superseded`` (usable, but a
+    later usable fetch of the same page is used); null when used.
+    ``copies`` counts how often the attempt landed verbatim.
+
+    Bodies are parsed where they are read and dropped at once; the copy
+    count groups only the fetch metadata, and the pick per page is a
+    window over that page's few attempts.
+    """
+    landed = payloads.where(F.col("metric_type") == metric_type)
+    doc = F.try_parse_json(F.col("body"))
+    reason = (
+        F.when(F.col("http_status") != 200, F.lit("http_error"))
+        .when(F.col("body").isNull(), F.lit("empty_body"))
+        .when(doc.isNull(), F.lit("invalid_json"))
+        .when(F.try_variant_get(doc, "$.results", "array<variant>").isNull(), F.lit("no_results_array"))
+    )
+    attempts = landed.select(*PAGE_KEY, "fetch_id", "fetched_at", "http_status", reason.alias("failure"))
+    distinct = attempts.groupBy(*PAGE_KEY, "fetch_id", "fetched_at", "http_status", "failure").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    usable = F.col("failure").isNull()
+    picked = F.max(F.struct(usable.alias("usable"), "fetched_at", "fetch_id")).over(Window.partitionBy(*PAGE_KEY))
+    used = usable & (F.col("fetch_id") == picked["fetch_id"])
+    return distinct.select(
+        "fetch_id",
+        *PAGE_KEY,
+        "fetched_at",
+        "http_status",
+        "copies",
+        F.when(used, F.lit(USED)).otherwise(F.lit(REJECTED)).alias("status"),
+        F.when(used, F.lit(None).cast("string"))
+        .otherwise(F.coalesce(F.col("failure"), F.lit("superseded")))
+        .alias("reason"),
+    )
+
+
 # Reference SQL (DuckDB) for the same selection and flattening, over table
 # roaming_payloads.  Common table expressions end in ``observations``.
 OBSERVATIONS_CTES = r"""
@@ -164,3 +210,28 @@ observations AS (
 )"""
 
 ROAMING_OBSERVATIONS_SQL = "WITH " + OBSERVATIONS_CTES + "\nSELECT * FROM observations"
+
+FETCH_AUDIT_SQL = r"""
+WITH attempts AS (
+    SELECT account_id, observed_date, page_no, fetch_id, fetched_at, http_status,
+           CASE WHEN http_status <> 200 THEN 'http_error'
+                WHEN body IS NULL THEN 'empty_body'
+                WHEN NOT json_valid(body) THEN 'invalid_json'
+                WHEN (CASE WHEN json_valid(body) THEN json_type(body, '$.results') END) IS DISTINCT FROM 'ARRAY'
+                    THEN 'no_results_array' END AS failure
+    FROM roaming_payloads
+    WHERE metric_type = 'ROAMING'
+),
+distinct_attempts AS (
+    SELECT account_id, observed_date, page_no, fetch_id, fetched_at, http_status, failure, count(*)::BIGINT AS copies
+    FROM attempts GROUP BY ALL
+),
+picked AS (
+    SELECT *, first(fetch_id ORDER BY failure IS NULL DESC, fetched_at DESC, fetch_id DESC)
+              OVER (PARTITION BY account_id, observed_date, page_no) AS picked_id
+    FROM distinct_attempts
+)
+SELECT fetch_id, account_id, observed_date, page_no, fetched_at, http_status, copies,
+       CASE WHEN failure IS NULL AND fetch_id = picked_id THEN 'used' ELSE 'rejected' END AS status,
+       CASE WHEN failure IS NULL AND fetch_id = picked_id THEN NULL ELSE coalesce(failure, 'superseded') END AS reason
+FROM picked"""

@@ -6,7 +6,7 @@ import datetime as dt
 import json
 
 from roamscope.operators.snapshots import daily_snapshot
-from roamscope.sources.payloads import latest_usable_pages, roaming_observations
+from roamscope.sources.payloads import fetch_audit, latest_usable_pages, roaming_observations
 from tests import example_data as ex
 
 DAY = dt.date(2025, 3, 1)
@@ -99,3 +99,26 @@ def test_absent_null_and_multi_element_fields(spark):
 def test_pages_without_usable_fetch_are_dropped(spark):
     rows = [row(1, 1, 500, None), row(2, 2, 200, "not json"), row(3, 3, 200, '{"error": "x"}')]
     assert latest_usable_pages(ex.payloads(spark, rows)).count() == 0
+
+
+def test_fetch_audit_explains_every_attempt(spark):
+    rows = [
+        row(1, 1, 503, None),
+        row(2, 2, 200, body("A - X", "1", 100, 1)),
+        row(3, 3, 502, '{"error": "bad gateway", "retryAfter": 30}'),
+        row(4, 4, 200, body("A - X", "1", 200, 2)),
+        row(4, 4, 200, body("A - X", "1", 200, 2)),
+        row(5, 5, 200, body("A - X", "1", 999, 9)[:40]),
+        row(6, 6, 200, '{"error": "quota"}'),
+        row(7, 7, 200, None),
+    ]
+    got = {r["fetch_id"]: (r["status"], r["reason"], r["copies"]) for r in fetch_audit(ex.payloads(spark, rows)).collect()}
+    assert got == {
+        1: ("rejected", "http_error", 1),
+        2: ("rejected", "superseded", 1),
+        3: ("rejected", "http_error", 1),
+        4: ("used", None, 2),
+        5: ("rejected", "invalid_json", 1),
+        6: ("rejected", "no_results_array", 1),
+        7: ("rejected", "empty_body", 1),
+    }
