@@ -25,6 +25,10 @@ UNKNOWN = "Unknown"
 
 PAGE_KEY = ("account_id", "observed_date", "page_no")
 
+# The part of a response body that is read: its entries, kept as VARIANT so
+# that an absent field and an explicit null stay apart.
+RESPONSE_SCHEMA = "results array<variant>"
+
 OBSERVATION_COLUMNS = (
     "account_id",
     "observed_date",
@@ -41,7 +45,7 @@ def latest_usable_pages(payloads: DataFrame, metric_type: str = ROAMING) -> Data
     """One row per (account, observed day, page): the latest usable response.
 
     Usable means HTTP 200 and a JSON object whose ``results`` is an array
-    (possibly empty).  Among usable attempts the latest ``fetched_at`` wins,
+    (possibly empty; a key given twice counts with its last value).  Among usable attempts the latest ``fetched_at`` wins,
     then the highest ``fetch_id``, so verbatim copies and same-instant
     re-fetches resolve the same way on every run.  Result column
     ``results`` is ``array<variant>``.
@@ -58,7 +62,9 @@ def latest_usable_pages(payloads: DataFrame, metric_type: str = ROAMING) -> Data
         .select(*PAGE_KEY, "fetched_at", "fetch_id", "body")
         .repartition(*PAGE_KEY)
     )
-    results = F.try_variant_get(F.try_parse_json(F.col("body")), "$.results", "array<variant>")
+    # Jackson reads each entry of ``results`` straight into a VARIANT value;
+    # a body that is not a JSON object with a ``results`` array gives null.
+    results = F.from_json(F.col("body"), RESPONSE_SCHEMA)["results"]
     parsed = landed.select(
         *PAGE_KEY, "fetched_at", "fetch_id", results.alias("results"), results.isNotNull().alias("usable")
     )
