@@ -13,9 +13,31 @@ RELEASE_PAGES = "release_pages"
 DENY_LIST = "deny_list"
 
 
+# Declared schemas of the input tables.  Reading with a declared schema
+# skips schema inference (a footer-reading job per table), which matters
+# when a table spans thousands of files.
+SCHEMAS = {
+    ROAMING_PAYLOADS: (
+        "fetch_id BIGINT, account_id BIGINT, observed_date DATE, metric_type STRING, page_no INT, "
+        "fetched_at TIMESTAMP, http_status INT, body STRING"
+    ),
+    ACCOUNTS: "account_id BIGINT, account_name STRING, added_at TIMESTAMP",
+    LEGACY_SNAPSHOT_FILES: "path STRING, modified_at TIMESTAMP, content STRING",
+    CATALOG_PAGES: "capture_id BIGINT, search_text STRING, captured_at TIMESTAMP, html STRING",
+    RELEASE_PAGES: "page_id BIGINT, url STRING, captured_at TIMESTAMP, html STRING",
+    DENY_LIST: "value STRING, note STRING",
+}
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``.
+
+    Tables with a declared schema are read with it; others are inferred.
+    """
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_roster(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,11 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 from roamscope.operators.snapshots import daily_snapshot
 from roamscope.sinks.writers import write_snapshots
 from roamscope.sources.payloads import ROAMING, roaming_observations
+from roamscope.sources.tables import ROAMING_PAYLOADS, SCHEMAS
 
-PAYLOAD_SCHEMA = (
-    "fetch_id BIGINT, account_id BIGINT, observed_date DATE, metric_type STRING, page_no INT, "
-    "fetched_at TIMESTAMP, http_status INT, body STRING"
-)
+PAYLOAD_SCHEMA = SCHEMAS[ROAMING_PAYLOADS]
 
 
 def refresh_days(spark: SparkSession, landed_dir: str, snapshot_dir: str, touched: DataFrame) -> None:
