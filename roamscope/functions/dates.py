@@ -39,3 +39,17 @@ def split_minutes(total: Column | str) -> dict[str, Column]:
         "hours": F.floor((rest % MINUTES_PER_DAY) / 60).cast("bigint"),
         "minutes": (rest % 60).cast("bigint"),
     }
+
+
+def window_bounds(as_of: Column | str, days: int) -> dict[str, Column]:
+    """Trailing window of ``days`` days ending at timestamp ``as_of``: its
+    start and end as timestamps and as epoch milliseconds, the form a
+    telemetry service takes in its request."""
+    end = _col(as_of).cast("timestamp")
+    start = end - F.make_dt_interval(F.lit(days))
+    return {
+        "window_start": start,
+        "window_end": end,
+        "from_ms": F.unix_millis(start),
+        "to_ms": F.unix_millis(end),
+    }

@@ -36,3 +36,8 @@ def read_per_key(spark: SparkSession, folder: str, key: str = "slug") -> DataFra
         .csv(folder)
         .withColumn(key, F.col(key).cast("string"))
     )
+
+
+def normalise_headers(df: DataFrame) -> DataFrame:
+    """Column names trimmed and lower-cased, as written by other tools."""
+    return df.toDF(*[c.strip().lower() for c in df.columns])

@@ -149,3 +149,20 @@ def test_percent_text_round_trip(spark):
     assert [r[0] for r in df.select(parse_percent("v")).collect()] == [99.9, None, None, 88.7]
     df2 = spark.createDataFrame([(99.94,), (100.0,), (4.16,)], "v double")
     assert [r[0] for r in df2.select(format_percent("v")).collect()] == ["99.9%", "100.0%", "4.2%"]
+
+
+def test_window_bounds_in_epoch_millis(spark):
+    from roamscope.functions.dates import window_bounds
+
+    df = spark.createDataFrame([(dt.datetime(2025, 1, 11, 12, 0),)], "t timestamp")
+    parts = window_bounds("t", 10)
+    row = df.select(*[c.alias(k) for k, c in parts.items()]).first()
+    assert row["window_start"] == dt.datetime(2025, 1, 1, 12, 0)
+    assert row["to_ms"] - row["from_ms"] == 10 * 24 * 3600 * 1000
+
+
+def test_normalise_headers(spark):
+    from roamscope.sources.files import normalise_headers
+
+    df = spark.createDataFrame([(1, 2)], "` Adapter ` long, `Good Roaming Calculation (%)` long")
+    assert normalise_headers(df).columns == ["adapter", "good roaming calculation (%)"]
