@@ -57,10 +57,14 @@ def latest_usable_pages(payloads: DataFrame, metric_type: str = ROAMING) -> Data
     parsing then runs in every shuffle partition rather than once per input
     split.
     """
+    # A fixed partition count: adaptive execution would merge these
+    # partitions by byte size, but parsing costs CPU per byte and should
+    # stay spread over the cluster.
+    partitions = int(payloads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     landed = (
         payloads.where((F.col("metric_type") == metric_type) & (F.col("http_status") == 200))
         .select(*PAGE_KEY, "fetched_at", "fetch_id", "body")
-        .repartition(*PAGE_KEY)
+        .repartition(partitions, *PAGE_KEY)
     )
     # Jackson reads each entry of ``results`` straight into a VARIANT value;
     # a body that is not a JSON object with a ``results`` array gives null.
