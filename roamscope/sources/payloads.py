@@ -8,7 +8,7 @@ flatten it:
 
 ``results[]`` entries -> ``types[]`` elements -> one observation each.
 
-Missing fields follow the service's contract: an absent provider or
+Missing fields follow the service's conventions: an absent provider or
 version reads ``Unknown`` and an absent counter reads 0, while an
 explicit JSON ``null`` provider or version leaves the value missing, so
 the row drops out of every grouping on it.  Raw bodies are parsed as

@@ -1,4 +1,8 @@
-"""Choosing the latest usable fetch of each page and flattening it."""
+"""Choosing the latest usable fetch of each page and flattening it.
+
+Every response body here is made up for the tests, including the failed,
+truncated and error responses.
+"""
 
 from __future__ import annotations
 
