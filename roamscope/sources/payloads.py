@@ -41,44 +41,16 @@ OBSERVATION_COLUMNS = (
 )
 
 
-def latest_usable_pages(payloads: DataFrame, metric_type: str = ROAMING) -> DataFrame:
-    """One row per (account, observed day, page): the latest usable response.
+def _spread_thin_input(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the input has fewer splits.
 
-    Usable means HTTP 200 and a JSON object whose ``results`` is an array
-    (possibly empty; a key given twice counts with its last value).  Among usable attempts the latest ``fetched_at`` wins,
-    then the highest ``fetch_id``, so verbatim copies and same-instant
-    re-fetches resolve the same way on every run.  Result column
-    ``results`` is ``array<variant>``.
-
-    The status and metric filters reach the Parquet scan.  Raw rows are
-    hash-partitioned by page before the JSON is parsed: the pick needs that
-    exchange anyway (most pages have a single attempt, so combining on the
-    map side would save little), the aggregate reuses the partitioning, and
-    parsing then runs in every shuffle partition rather than once per input
-    split.
+    A table held in a few large Parquet row groups reads as a few tasks;
+    parsing is CPU-bound, so such input is dealt round-robin to all cores
+    first.  An input with at least as many splits as cores (any large
+    store) is left as read, with no extra exchange.
     """
-    # A fixed partition count: adaptive execution would merge these
-    # partitions by byte size, but parsing costs CPU per byte and should
-    # stay spread over the cluster.
-    partitions = int(payloads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    landed = (
-        payloads.where((F.col("metric_type") == metric_type) & (F.col("http_status") == 200))
-        .select(*PAGE_KEY, "fetched_at", "fetch_id", "body")
-        .repartition(partitions, *PAGE_KEY)
-    )
-    # Jackson reads each entry of ``results`` straight into a VARIANT value;
-    # a body that is not a JSON object with a ``results`` array gives null.
-    results = F.from_json(F.col("body"), RESPONSE_SCHEMA)["results"]
-    parsed = landed.select(
-        *PAGE_KEY, "fetched_at", "fetch_id", results.alias("results"), results.isNotNull().alias("usable")
-    )
-    # Usable attempts outrank failed ones; a page with none keeps a null
-    # and is dropped after the pick.  Filtering after the aggregate keeps
-    # the parse from being pushed below the exchange.
-    picked = parsed.groupBy(*PAGE_KEY).agg(
-        F.max_by("results", F.struct("usable", "fetched_at", "fetch_id")).alias("results")
-    )
-    return picked.where(F.col("results").isNotNull())
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def _text_field(obj: Column, name: str) -> Column:
@@ -92,6 +64,38 @@ def _counter(obj: Column, name: str) -> Column:
     return F.coalesce(F.try_variant_get(obj, f"$.{name}", "bigint"), F.lit(0).cast("bigint"))
 
 
+def latest_usable_pages(payloads: DataFrame, metric_type: str = ROAMING) -> DataFrame:
+    """One row per (account, observed day, page): the entries of its latest
+    usable response, as ``results`` (``array<variant>``).
+
+    Usable means HTTP 200 and a JSON object whose ``results`` is an array
+    (possibly empty; a key given twice counts with its last value).  Among
+    usable attempts the latest ``fetched_at`` wins, then the highest
+    ``fetch_id``, so verbatim copies and same-instant re-fetches resolve
+    the same way on every run.
+
+    The status and metric filters reach the Parquet scan.  Each attempt is
+    parsed where it is read and the pick is a ``max_by`` that combines on
+    the map side: however often one page is re-fetched, its attempts are
+    reduced to one per task before the exchange.
+    """
+    landed = payloads.where((F.col("metric_type") == metric_type) & (F.col("http_status") == 200)).select(
+        *PAGE_KEY, "fetched_at", "fetch_id", "body"
+    )
+    # Jackson reads each entry of ``results`` straight into a VARIANT value;
+    # a body that is not a JSON object with a ``results`` array gives null.
+    results = F.from_json(F.col("body"), RESPONSE_SCHEMA)["results"]
+    parsed = _spread_thin_input(landed).select(*PAGE_KEY, "fetched_at", "fetch_id", results.alias("results"))
+    # Usable attempts outrank failed ones; a page with none keeps a null
+    # and is dropped after the pick.
+    picked = parsed.groupBy(*PAGE_KEY).agg(
+        F.max_by("results", F.struct(F.col("results").isNotNull().alias("usable"), "fetched_at", "fetch_id")).alias(
+            "results"
+        )
+    )
+    return picked.where(F.col("results").isNotNull())
+
+
 def observations(pages: DataFrame) -> DataFrame:
     """Flatten ``results[].types[]`` into one row per counter element.
 
@@ -100,9 +104,7 @@ def observations(pages: DataFrame) -> DataFrame:
     """
     entries = pages.select("account_id", "observed_date", F.explode("results").alias("entry"))
     entry = F.col("entry")
-    types = F.coalesce(
-        F.try_variant_get(entry, "$.types", "array<variant>"), F.array().cast("array<variant>")
-    )
+    types = F.coalesce(F.try_variant_get(entry, "$.types", "array<variant>"), F.array().cast("array<variant>"))
     elements = entries.select(
         "account_id",
         "observed_date",
