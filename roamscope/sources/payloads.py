@@ -17,7 +17,7 @@ VARIANT because a typed JSON schema cannot tell absent from null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROAMING = "ROAMING"
@@ -145,9 +145,10 @@ def fetch_audit(payloads: DataFrame, metric_type: str = ROAMING) -> DataFrame:
     later usable fetch of the same page is used); null when used.
     ``copies`` counts how often the attempt landed verbatim.
 
-    Bodies are parsed where they are read and dropped at once; the copy
-    count groups only the fetch metadata, and the pick per page is a
-    window over that page's few attempts.
+    Bodies are parsed where they are read and dropped at once.  The copy
+    count and the pick per page are aggregates that combine on the map
+    side; the pick is joined back to the attempts, and adaptive execution
+    splits the join for a page with a great many attempts.
     """
     landed = payloads.where(F.col("metric_type") == metric_type)
     doc = F.try_parse_json(F.col("body"))
@@ -157,13 +158,18 @@ def fetch_audit(payloads: DataFrame, metric_type: str = ROAMING) -> DataFrame:
         .when(doc.isNull(), F.lit("invalid_json"))
         .when(F.try_variant_get(doc, "$.results", "array<variant>").isNull(), F.lit("no_results_array"))
     )
-    attempts = landed.select(*PAGE_KEY, "fetch_id", "fetched_at", "http_status", reason.alias("failure"))
+    attempts = _spread_thin_input(landed).select(
+        *PAGE_KEY, "fetch_id", "fetched_at", "http_status", reason.alias("failure")
+    )
     distinct = attempts.groupBy(*PAGE_KEY, "fetch_id", "fetched_at", "http_status", "failure").agg(
         F.count(F.lit(1)).alias("copies")
     )
     usable = F.col("failure").isNull()
-    picked = F.max(F.struct(usable.alias("usable"), "fetched_at", "fetch_id")).over(Window.partitionBy(*PAGE_KEY))
-    used = usable & (F.col("fetch_id") == picked["fetch_id"])
+    picks = distinct.groupBy(*PAGE_KEY).agg(
+        F.max(F.struct(usable.alias("usable"), "fetched_at", "fetch_id"))["fetch_id"].alias("picked_id")
+    )
+    distinct = distinct.join(picks, list(PAGE_KEY))
+    used = usable & (F.col("fetch_id") == F.col("picked_id"))
     return distinct.select(
         "fetch_id",
         *PAGE_KEY,
