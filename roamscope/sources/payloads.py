@@ -11,8 +11,8 @@ flatten it:
 Missing fields follow the service's conventions: an absent provider or
 version reads ``Unknown`` and an absent counter reads 0, while an
 explicit JSON ``null`` provider or version leaves the value missing, so
-the row drops out of every grouping on it.  Raw bodies are parsed as
-VARIANT because a typed JSON schema cannot tell absent from null.
+the row drops out of every grouping on it.  Response entries are read as
+VARIANT values because a typed JSON schema cannot tell absent from null.
 """
 
 from __future__ import annotations

@@ -80,3 +80,12 @@ def test_reads_are_pruned(plans):
     assert "roaming_payloads" not in plans["legacy_file_rejects"]
     assert "ReadSchema: struct<path:string,content:string>" in plans["legacy_file_rejects"]
     assert "modified_at" not in plans["legacy_duplicate_dates"]
+
+
+@pytest.mark.parametrize("name", ["daily_snapshots", "payload_fetch_audit"])
+def test_page_level_work_combines_before_the_exchange(plans, name):
+    # A page fetched a great many times is reduced on the map side.
+    text = plans[name]
+    assert "partial_max" in text
+    if name == "payload_fetch_audit":
+        assert "partial_count" in text
