@@ -1,8 +1,10 @@
 """Command line: ``python -m roamscope.plans.cli <job> --tables DIR --out DIR``.
 
-Jobs: ``snapshots`` (daily snapshot partitions), ``dashboard`` (scorecard
-and dashboard figures), ``accounts`` (per-account reports; run after
-``dashboard`` with the same ``--out``).
+Jobs: ``snapshots`` (daily snapshot partitions), ``legacy`` (validate and
+import legacy snapshot files, quarantine rejected ones), ``dashboard``
+(scorecard and dashboard figures), ``release-notes`` (release notes CSV),
+``accounts`` (per-account reports; run after ``dashboard`` with the same
+``--out``).
 """
 
 from __future__ import annotations
@@ -10,28 +12,36 @@ from __future__ import annotations
 import argparse
 import os
 
+from pyspark.sql import SparkSession
+
 from roamscope.plans import runners
 from roamscope.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="roamscope")
-    parser.add_argument("job", choices=["snapshots", "dashboard", "accounts"])
+    parser.add_argument("job", choices=["snapshots", "legacy", "dashboard", "release-notes", "accounts"])
     parser.add_argument("--tables", required=True, help="folder holding the input Parquet tables")
     parser.add_argument("--out", required=True, help="output folder")
     parser.add_argument("--as-of", default=None, help="report day for the account job (yyyy-MM-dd)")
     parser.add_argument("--master", default=None, help="Spark master; leave unset under spark-submit")
     parser.add_argument("--replace", action="store_true", help="replace outputs of an earlier run")
     args = parser.parse_args(argv)
+    already_running = SparkSession.getActiveSession() is not None
     spark = build_session(args.master)
     if args.job == "snapshots":
         runners.run_daily_snapshots(spark, args.tables, os.path.join(args.out, "snapshots"), args.replace)
+    elif args.job == "legacy":
+        runners.run_legacy_import(spark, args.tables, args.out, args.replace)
     elif args.job == "dashboard":
         runners.run_dashboard(spark, args.tables, args.out, args.replace)
+    elif args.job == "release-notes":
+        runners.run_release_notes(spark, args.tables, os.path.join(args.out, "release_notes"), args.replace)
     else:
         enriched = os.path.join(args.out, "_stages", "enriched")
         runners.run_account_reports(spark, args.tables, args.out, enriched, args.as_of, args.replace)
-    spark.stop()
+    if not already_running:
+        spark.stop()
 
 
 if __name__ == "__main__":

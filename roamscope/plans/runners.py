@@ -20,7 +20,8 @@ from roamscope.operators.vintages import catalog_vintages, latest_hit_dates
 from roamscope.plans import jobs
 from roamscope.sinks import writers
 from roamscope.sources import html_elements as html
-from roamscope.sources.tables import CATALOG_PAGES, read_deny_list, read_roster, read_table
+from roamscope.sources import legacy
+from roamscope.sources.tables import CATALOG_PAGES, LEGACY_SNAPSHOT_FILES, read_deny_list, read_roster, read_table
 
 
 def _stage(spark: SparkSession, df: DataFrame, out_dir: str, name: str, replace: bool) -> DataFrame:
@@ -36,6 +37,37 @@ def run_daily_snapshots(spark: SparkSession, tables_dir: str, snapshot_dir: str,
     writers.write_snapshots(jobs.daily_snapshots(spark, tables_dir), snapshot_dir, replace=replace)
 
 
+def run_legacy_import(spark: SparkSession, tables_dir: str, out_dir: str, replace: bool = False) -> dict[str, str]:
+    """Validate every legacy snapshot file, then write the typed rows of the
+    readable ones (by day), the per-file report, and the rejected files
+    whole with their reason (quarantine).
+
+    Validation runs once; its result is staged and the three outputs read
+    it back.
+    """
+    files = read_table(spark, tables_dir, LEGACY_SNAPSHOT_FILES)
+    validated = _stage(spark, legacy.validated_snapshot_files(files), out_dir, "legacy_validated", replace)
+    paths = {name: os.path.join(out_dir, name) for name in ("legacy_snapshots", "legacy_rejects", "legacy_quarantine")}
+    readable = validated.where(F.col("reason").isNull() | (F.col("reason") == legacy.MISSING_PERCENT))
+    (
+        legacy.snapshot_rows(readable)
+        .write.mode("overwrite" if replace else "errorifexists")
+        .partitionBy("snapshot_date")
+        .parquet(paths["legacy_snapshots"])
+    )
+    report = validated.select("path", "snapshot_date", "status", "reason", "data_rows")
+    writers.write_csv(report, paths["legacy_rejects"], single_file=True, order=["path"], replace=replace)
+    legacy.quarantined_files(validated).write.mode("overwrite" if replace else "errorifexists").parquet(
+        paths["legacy_quarantine"]
+    )
+    return paths
+
+
+def run_release_notes(spark: SparkSession, tables_dir: str, path: str, replace: bool = False) -> None:
+    """Write the release notes of every captured release page as one CSV."""
+    writers.write_csv(jobs.release_notes(spark, tables_dir), path, single_file=True, order=["page_id"], replace=replace)
+
+
 def run_dashboard(spark: SparkSession, tables_dir: str, out_dir: str, replace: bool = False) -> dict[str, str]:
     """Scorecard, release dates, shares, totals, critical time and release
     notes, written under ``out_dir`` (replacing earlier outputs only with

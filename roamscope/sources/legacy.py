@@ -226,6 +226,13 @@ def legacy_snapshot_import(files: DataFrame) -> DataFrame:
     return snapshot_rows(validated)
 
 
+def quarantined_files(validated: DataFrame) -> DataFrame:
+    """Rejected snapshot files, whole, with the reason they were rejected."""
+    return validated.where(F.col("status") == REJECTED).select(
+        "path", "snapshot_date", "reason", "data_rows", "modified_at", "content"
+    )
+
+
 def legacy_file_rejects(files: DataFrame) -> DataFrame:
     """File-level validation report: one row per snapshot file."""
     return validated_snapshot_files(files).select("path", "snapshot_date", "status", "reason", "data_rows")
