@@ -37,6 +37,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from roamscope.sources.tables import spread_thin_input
+
 # Elements that never have content (HTML void elements).
 VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input keygen link menuitem meta param source track wbr "
@@ -176,7 +178,7 @@ def _explode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def html_elements(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
     """Explode ``pages`` (a key column and an HTML column) into elements."""
     source = pages.select(pages[id_col].cast("bigint").alias("page_id"), pages[html_col].alias("html"))
-    return source.mapInArrow(_explode_batches, ELEMENT_SCHEMA)
+    return spread_thin_input(source).mapInArrow(_explode_batches, ELEMENT_SCHEMA)
 
 
 def _ship_by_value() -> None:

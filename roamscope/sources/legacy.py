@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamscope.functions.text import NULL_TOKENS
+from roamscope.sources.tables import spread_thin_input
 
 # File names the snapshot readers accept: a prefix and a suffix.
 SNAPSHOT_PREFIX = "roaming_data"
@@ -144,7 +145,7 @@ def validated_snapshot_files(files: DataFrame) -> DataFrame:
     is not a number once ``%`` is removed.  Blank lines are not data rows.
     """
     lines = F.split(F.col("content"), _LINE_BREAK, -1)
-    parsed = named_snapshot_files(files).select(
+    parsed = spread_thin_input(named_snapshot_files(files)).select(
         "path",
         "modified_at",
         "content",

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roamscope.sources.tables import spread_thin_input
+
 ROAMING = "ROAMING"
 UNKNOWN = "Unknown"
 
@@ -41,18 +43,6 @@ OBSERVATION_COLUMNS = (
 )
 
 
-def _spread_thin_input(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the input has fewer splits.
-
-    A table held in a few large Parquet row groups reads as a few tasks;
-    parsing is CPU-bound, so such input is dealt round-robin to all cores
-    first.  An input with at least as many splits as cores (any large
-    store) is left as read, with no extra exchange.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def _text_field(obj: Column, name: str) -> Column:
     """Text field with the ``Unknown`` default for an absent key only."""
     present = F.variant_get(obj, f"$.{name}", "variant").isNotNull()
@@ -85,7 +75,7 @@ def latest_usable_pages(payloads: DataFrame, metric_type: str = ROAMING) -> Data
     # Jackson reads each entry of ``results`` straight into a VARIANT value;
     # a body that is not a JSON object with a ``results`` array gives null.
     results = F.from_json(F.col("body"), RESPONSE_SCHEMA)["results"]
-    parsed = _spread_thin_input(landed).select(*PAGE_KEY, "fetched_at", "fetch_id", results.alias("results"))
+    parsed = spread_thin_input(landed).select(*PAGE_KEY, "fetched_at", "fetch_id", results.alias("results"))
     # Usable attempts outrank failed ones; a page with none keeps a null
     # and is dropped after the pick.
     picked = parsed.groupBy(*PAGE_KEY).agg(
@@ -158,7 +148,7 @@ def fetch_audit(payloads: DataFrame, metric_type: str = ROAMING) -> DataFrame:
         .when(doc.isNull(), F.lit("invalid_json"))
         .when(F.try_variant_get(doc, "$.results", "array<variant>").isNull(), F.lit("no_results_array"))
     )
-    attempts = _spread_thin_input(landed).select(
+    attempts = spread_thin_input(landed).select(
         *PAGE_KEY, "fetch_id", "fetched_at", "http_status", reason.alias("failure")
     )
     distinct = attempts.groupBy(*PAGE_KEY, "fetch_id", "fetched_at", "http_status", "failure").agg(

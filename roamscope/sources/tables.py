@@ -48,3 +48,16 @@ def read_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_deny_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys and versions the fleet scorecard excludes, as column ``value``."""
     return read_table(spark, tables_dir, DENY_LIST).select("value")
+
+
+def spread_thin_input(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the input has fewer splits.
+
+    A table held in a few large Parquet row groups reads as a few tasks.
+    Parsing (JSON bodies, CSV files, HTML pages) is CPU-bound, so such
+    input is dealt round-robin to all cores first.  An input with at least
+    as many splits as cores (any large store) is left as read, with no
+    extra exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
