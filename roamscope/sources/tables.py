@@ -59,5 +59,10 @@ def spread_thin_input(df: DataFrame) -> DataFrame:
     as many splits as cores (any large store) is left as read, with no
     extra exchange.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except NotImplementedError:
+        # Sessions without RDD access (Spark Connect) read the input as is.
+        return df
+    return df.repartition(cores) if splits < cores else df
