@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "release-notes":
         runners.run_release_notes(spark, args.tables, os.path.join(args.out, "release_notes"), args.replace)
     else:
-        enriched = os.path.join(args.out, "_stages", "enriched")
+        enriched = os.path.join(args.out, "enriched")
         runners.run_account_reports(spark, args.tables, args.out, enriched, args.as_of, args.replace)
     if not already_running:
         spark.stop()

@@ -1,15 +1,18 @@
-"""Jobs that write their results: the daily snapshot, the dashboard
-refresh and the account reports.
-
-Shared intermediate results are written once as Parquet under the output
-folder and read back, which cuts the lineage: later steps never recompute
-the payload parsing, and a lost executor only repeats the step it was in.
+"""Jobs that write their results: the daily snapshot, the legacy import,
+the dashboard refresh, release notes and the account reports.
+
+Shared intermediate results are written once as Parquet and read back,
+which cuts the lineage: later steps never recompute the payload parsing,
+and a lost executor only repeats the step it was in.  They go to a new
+folder per run inside the shared folder the cluster names in
+``spark.checkpoint.dir`` (under the output folder where that is unset).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,16 +21,23 @@ from roamscope.operators import accounts as acct
 from roamscope.operators import scorecard as sc
 from roamscope.operators.vintages import catalog_vintages, latest_hit_dates
 from roamscope.plans import jobs
+from roamscope.session import checkpoint_dir
 from roamscope.sinks import writers
 from roamscope.sources import html_elements as html
 from roamscope.sources import legacy
 from roamscope.sources.tables import CATALOG_PAGES, LEGACY_SNAPSHOT_FILES, read_deny_list, read_roster, read_table
 
 
-def _stage(spark: SparkSession, df: DataFrame, out_dir: str, name: str, replace: bool) -> DataFrame:
-    """Write ``df`` as Parquet under ``out_dir`` and read it back."""
-    path = os.path.join(out_dir, "_stages", name)
-    df.write.mode("overwrite" if replace else "errorifexists").parquet(path)
+def _stage_root(spark: SparkSession, out_dir: str) -> str:
+    """A new folder for this run's intermediate tables."""
+    shared = checkpoint_dir(spark, fallback=os.path.join(out_dir, "_stages"))
+    return f"{shared.rstrip('/')}/roamscope-{uuid.uuid4().hex}"
+
+
+def _stage(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under this run's stage folder and read it back."""
+    path = f"{root}/{name}"
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -46,7 +56,7 @@ def run_legacy_import(spark: SparkSession, tables_dir: str, out_dir: str, replac
     it back.
     """
     files = read_table(spark, tables_dir, LEGACY_SNAPSHOT_FILES)
-    validated = _stage(spark, legacy.validated_snapshot_files(files), out_dir, "legacy_validated", replace)
+    validated = _stage(spark, legacy.validated_snapshot_files(files), _stage_root(spark, out_dir), "legacy_validated")
     paths = {name: os.path.join(out_dir, name) for name in ("legacy_snapshots", "legacy_rejects", "legacy_quarantine")}
     readable = validated.where(F.col("reason").isNull() | (F.col("reason") == legacy.MISSING_PERCENT))
     (
@@ -72,19 +82,21 @@ def run_dashboard(spark: SparkSession, tables_dir: str, out_dir: str, replace: b
     """Scorecard, release dates, shares, totals, critical time and release
     notes, written under ``out_dir`` (replacing earlier outputs only with
     ``replace``).  Returns the output paths."""
+    root = _stage_root(spark, out_dir)
     deny = read_deny_list(spark, tables_dir)
-    card = _stage(spark, sc.fleet_scorecard(jobs.scorecard_history(spark, tables_dir), deny), out_dir, "scorecard", replace)
+    card = _stage(spark, sc.fleet_scorecard(jobs.scorecard_history(spark, tables_dir), deny), root, "scorecard")
     if card.isEmpty():
         # No history at all: write nothing, so earlier dashboard outputs stay.
         return {}
     captures = read_table(spark, tables_dir, CATALOG_PAGES)
     elements = html.html_elements(captures, "capture_id")
     vintages = catalog_vintages(card, captures, elements)
-    enriched = _stage(spark, sc.with_vintage(card, latest_hit_dates(captures, elements)), out_dir, "enriched", replace)
+    enriched = _stage(spark, sc.with_vintage(card, latest_hit_dates(captures, elements)), root, "enriched")
     order = ["score_pct", "adapter_driver"]
     paths = {name: os.path.join(out_dir, name) for name in (
-        "scorecard", "vintages", "enriched_csv", "enriched_json", "manufacturers", "total_samples",
+        "scorecard", "vintages", "enriched", "enriched_csv", "enriched_json", "manufacturers", "total_samples",
         "critical_time", "release_notes")}
+    enriched.write.mode("overwrite" if replace else "errorifexists").parquet(paths["enriched"])
     writers.write_csv(writers.with_display_headers(card), paths["scorecard"], single_file=True,
                       order=["Good Roaming Calculation (%)", "Adapter-Driver"], replace=replace)
     writers.write_csv(vintages, paths["vintages"], single_file=True, order=["adapter_driver"], replace=replace)
@@ -110,15 +122,17 @@ def run_account_reports(
 ) -> dict[str, str]:
     """Poor drivers and impact reports, one folder per account slug.
 
-    ``enriched_dir`` holds the enriched scorecard staged by
-    :func:`run_dashboard`.  Accounts that recovered leave no stale output,
+    ``enriched_dir`` holds the enriched scorecard written by
+    :func:`run_dashboard` (its ``enriched`` output).  Accounts that recovered leave no stale output,
     and accounts whose names share a slug share a folder without losing
     rows (the real name is a column).
     """
     day = as_of if as_of is not None else jobs.latest_report_day(spark, tables_dir)
     roster = read_roster(spark, tables_dir)
     slugs = acct.account_slugs(roster).select("account_id", "slug")
-    poor = _stage(spark, acct.poor_drivers(jobs.roaming_observations(spark, tables_dir), roster, day), out_dir, "poor", replace)
+    poor = _stage(
+        spark, acct.poor_drivers(jobs.roaming_observations(spark, tables_dir), roster, day), _stage_root(spark, out_dir), "poor"
+    )
     enriched = spark.read.parquet(enriched_dir)
     report = acct.impact_report(poor, enriched)
     paths = {"poor_drivers": os.path.join(out_dir, "poor_drivers"), "impact_reports": os.path.join(out_dir, "impact_reports")}

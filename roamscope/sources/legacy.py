@@ -42,7 +42,6 @@ HEADER_COLUMNS = (
 )
 PERCENT_HEADER = "Good Roaming Calculation (%)"
 CRITICAL_HEADER = "Critical Sum"
-TEXT_COLUMNS = ("adapter", "driver", "adapter_driver")
 COUNTER_COLUMNS = ("good_sum", "critical_sum", "warning_sum", "client_count", "total_sum")
 
 SNAPSHOT_COLUMNS = (

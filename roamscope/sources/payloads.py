@@ -31,16 +31,6 @@ PAGE_KEY = ("account_id", "observed_date", "page_no")
 # that an absent field and an explicit null stay apart.
 RESPONSE_SCHEMA = "results array<variant>"
 
-OBSERVATION_COLUMNS = (
-    "account_id",
-    "observed_date",
-    "provider",
-    "version",
-    "good",
-    "critical",
-    "warning",
-    "clients",
-)
 
 
 def _text_field(obj: Column, name: str) -> Column:

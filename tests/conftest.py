@@ -15,14 +15,16 @@ from roamscope.session import build_session, checkpoint_dir
 
 @pytest.fixture(scope="session")
 def spark():
+    # Tests name their own shared folder, as a cluster does in its settings.
+    shared = tempfile.mkdtemp(prefix="roamscope-ckpt-")
     session = build_session(
         "local[8]",
         app_name="roamscope-tests",
         shuffle_partitions=8,
-        extra_conf={"spark.driver.memory": "8g"},
+        extra_conf={"spark.driver.memory": "8g", "spark.checkpoint.dir": shared},
     )
     session.sparkContext.setLogLevel("ERROR")
-    checkpoint_dir(session, tempfile.mkdtemp(prefix="roamscope-ckpt-"))
+    checkpoint_dir(session)
     yield session
     session.stop()
 

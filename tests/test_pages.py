@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from roamscope.operators.release_notes import release_notes
+from roamscope.operators.release_notes import RELEASE_NOTE_COLUMNS, release_notes
 from roamscope.operators.vintages import catalog_vintages, first_hit_dates
 from roamscope.sources.html_elements import html_elements, parse_elements
 from roamscope.sources.tables import read_table
@@ -101,6 +101,8 @@ def test_raw_web_pages_parse(spark, small_dir):
 
 def test_release_pages_table(spark, data_root):
     pages = read_table(spark, os.path.join(data_root, "odd"), "release_pages")
-    got = release_notes(pages, html_elements(pages)).collect()
+    notes = release_notes(pages, html_elements(pages))
+    assert tuple(notes.columns) == RELEASE_NOTE_COLUMNS
+    got = notes.collect()
     assert len(got) == pages.count()
     assert all(len(r["supported_adapters"]) <= 325 for r in got)
