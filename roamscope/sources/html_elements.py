@@ -157,22 +157,33 @@ def parse_elements(html: str | None) -> list[list]:
     return collector.finish()
 
 
+# Output rows gathered before a batch is handed back to Spark; keeps the
+# Python worker's memory bounded however many elements the pages hold.
+OUTPUT_BATCH_ROWS = 50_000
+
+
+def _to_batch(columns: list[list]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(values, type=field.type) for values, field in zip(columns, _ARROW_SCHEMA)],
+        schema=_ARROW_SCHEMA,
+    )
+
+
 def _explode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    columns: list[list] = [[] for _ in _ARROW_SCHEMA]
     for batch in batches:
-        ids = batch.column(0).to_pylist()
-        pages = batch.column(1).to_pylist()
-        columns: list[list] = [[] for _ in _ARROW_SCHEMA]
-        for page_id, html in zip(ids, pages):
+        for page_id, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             if page_id is None:
                 continue
             for row in parse_elements(html):
                 columns[0].append(page_id)
                 for i, value in enumerate(row):
                     columns[i + 1].append(value)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(values, type=field.type) for values, field in zip(columns, _ARROW_SCHEMA)],
-            schema=_ARROW_SCHEMA,
-        )
+            if len(columns[0]) >= OUTPUT_BATCH_ROWS:
+                yield _to_batch(columns)
+                columns = [[] for _ in _ARROW_SCHEMA]
+    if columns[0]:
+        yield _to_batch(columns)
 
 
 def html_elements(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
