@@ -76,6 +76,32 @@ def latest_usable_pages(payloads: DataFrame, metric_type: str = ROAMING) -> Data
     return picked.where(F.col("results").isNotNull())
 
 
+# Counters of a ``types`` element, read in one cast per entry.
+_TYPED_COUNTERS = "array<struct<goodSum:bigint,criticalSum:bigint,warningSum:bigint>>"
+
+
+def _counter_elements(entry: Column) -> Column:
+    """The entry's ``types`` elements as typed counter structs.
+
+    The whole array is cast at once; only when that cast fails (an element
+    that is not an object, a counter that is not a number) is each element
+    read on its own, so such an element still counts with zeros.  An
+    absent, null or non-array ``types`` gives no elements.
+    """
+    elements = F.try_variant_get(entry, "$.types", "array<variant>")
+    one_by_one = F.transform(
+        elements,
+        lambda t: F.struct(
+            F.try_variant_get(t, "$.goodSum", "bigint").alias("goodSum"),
+            F.try_variant_get(t, "$.criticalSum", "bigint").alias("criticalSum"),
+            F.try_variant_get(t, "$.warningSum", "bigint").alias("warningSum"),
+        ),
+    )
+    return F.coalesce(
+        F.try_variant_get(entry, "$.types", _TYPED_COUNTERS), one_by_one, F.array().cast(_TYPED_COUNTERS)
+    )
+
+
 def observations(pages: DataFrame) -> DataFrame:
     """Flatten ``results[].types[]`` into one row per counter element.
 
@@ -84,24 +110,23 @@ def observations(pages: DataFrame) -> DataFrame:
     """
     entries = pages.select("account_id", "observed_date", F.explode("results").alias("entry"))
     entry = F.col("entry")
-    types = F.coalesce(F.try_variant_get(entry, "$.types", "array<variant>"), F.array().cast("array<variant>"))
     elements = entries.select(
         "account_id",
         "observed_date",
         _text_field(entry, "driverProvider").alias("provider"),
         _text_field(entry, "driverVersion").alias("version"),
         _counter(entry, "clientCount").alias("clients"),
-        F.explode(types).alias("t"),
+        F.explode(_counter_elements(entry)).alias("t"),
     )
-    t = F.col("t")
+    zero = F.lit(0).cast("bigint")
     return elements.select(
         "account_id",
         "observed_date",
         "provider",
         "version",
-        _counter(t, "goodSum").alias("good"),
-        _counter(t, "criticalSum").alias("critical"),
-        _counter(t, "warningSum").alias("warning"),
+        F.coalesce(F.col("t.goodSum"), zero).alias("good"),
+        F.coalesce(F.col("t.criticalSum"), zero).alias("critical"),
+        F.coalesce(F.col("t.warningSum"), zero).alias("warning"),
         "clients",
     )
 

@@ -126,3 +126,17 @@ def test_fetch_audit_explains_every_attempt(spark):
         6: ("rejected", "no_results_array", 1),
         7: ("rejected", "empty_body", 1),
     }
+
+
+def test_untidy_counter_elements_still_count(spark):
+    # Made-up entries: a non-object element, a text counter and a null element.
+    doc = {"results": [
+        {"driverProvider": "A - X", "driverVersion": "1", "clientCount": 2,
+         "types": [{"goodSum": "7", "criticalSum": 1}, 4, None]},
+        {"driverProvider": "A - X", "driverVersion": "2", "types": [{"goodSum": 2.5, "extra": True}]},
+    ]}
+    got = observed(spark, [row(1, 1, 200, json.dumps(doc))])
+    assert got == sorted(
+        [("A - X", "1", 7, 1, 0, 2), ("A - X", "1", 0, 0, 0, 2), ("A - X", "1", 0, 0, 0, 2), ("A - X", "2", 2, 0, 0, 0)],
+        key=_key,
+    )
