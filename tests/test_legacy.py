@@ -10,6 +10,9 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from roamscope.sources import legacy
 from tests import example_data as ex
@@ -156,3 +159,26 @@ def test_real_tables(spark, data_root, folder):
     table = pq.read_table(path).to_pylist()
     files = [(r["path"], r["modified_at"], r["content"]) for r in table]
     check(spark, files)
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(
+        st.lists(st.text(alphabet=st.characters(blacklist_characters="\r\n", blacklist_categories=("Cs",)), max_size=12),
+                 min_size=1, max_size=9),
+        min_size=1,
+        max_size=40,
+    )
+)
+def test_cell_split_round_trips_csv_writer_lines(spark, rows):
+    import io
+
+    lines = []
+    for cells in rows:
+        out = io.StringIO()
+        csv.writer(out, lineterminator="").writerow(cells)
+        lines.append(out.getvalue())
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    got = {r["i"]: r["cells"] for r in df.select("i", legacy.split_csv_line(F.col("line")).alias("cells")).collect()}
+    for i, cells in enumerate(rows):
+        assert got[i] == cells, (lines[i], got[i], cells)
