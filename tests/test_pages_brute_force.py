@@ -12,6 +12,8 @@ from html.parser import HTMLParser
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from roamscope.operators.release_notes import release_notes
 from roamscope.operators.vintages import first_hit_dates
@@ -133,3 +135,30 @@ def test_release_note_rules_on_untidy_web_pages(spark, small_dir):
     got = {r[0]: tuple(r[1:]) for r in release_notes(pages, html_elements(pages)).collect()}
     rows = pq.read_table(os.path.join(small_dir, "pages.parquet"), columns=["page_id", "html"]).to_pylist()
     assert got == {r["page_id"]: notes_by_walk(r["html"] or "") for r in rows}
+
+
+def _fragment():
+    leaf = st.sampled_from(["Purpose", "alpha", "beta &amp; co", " gamma ", "Purposeful", "x"])
+    tags = st.sampled_from(["p", "ul", "li", "b", "div", "option", "select", "span"])
+
+    def node(children):
+        return st.builds(
+            lambda tag, kids, close, sel_id: f"<{tag}{' id=\"version-driver-select\"' if tag == 'select' and sel_id else ''}>"
+            + "".join(kids)
+            + (f"</{tag}>" if close else ""),
+            tags,
+            st.lists(children, max_size=4),
+            st.booleans(),
+            st.booleans(),
+        )
+
+    return st.recursive(leaf, node, max_leaves=25)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.lists(_fragment(), min_size=1, max_size=6).map("".join), min_size=1, max_size=5))
+def test_generated_pages_match_tree_walk(spark, documents):
+    # Made-up page fragments with random nesting and unclosed tags.
+    pages = spark.createDataFrame(list(enumerate(documents)), "page_id long, html string")
+    got = {r[0]: tuple(r[1:]) for r in release_notes(pages, html_elements(pages)).collect()}
+    assert got == {i: notes_by_walk(html) for i, html in enumerate(documents)}
