@@ -22,10 +22,11 @@ joined with no separator, with entities decoded; text inside ``script``,
 open until an enclosing element closes; a stray end tag is ignored; void
 elements (``br``, ``img``, ``input`` ...) never hold children.
 
-With the table in hand, extraction is relational: select elements by tag
-and id, relate them by ``pos`` / ``end_pos`` / ``ancestors``, and rank
-them with windows.  Parsing runs in ``mapInArrow`` over Arrow batches of
-pages; a page is parsed whole by one task and pages never meet.
+With the table in hand, extraction is Spark expressions: select elements
+by tag and id, gather a page's relevant elements into one ordered array,
+and relate them by ``pos`` / ``parent_pos`` / ``ancestors`` with array
+functions.  Parsing runs in ``mapInArrow`` over Arrow batches of pages; a
+page is parsed whole by one task and pages never meet.
 """
 
 from __future__ import annotations
