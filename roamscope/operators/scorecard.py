@@ -59,7 +59,9 @@ def fleet_scorecard(history: DataFrame, deny: DataFrame, min_total: int = MIN_TO
         driver.alias("driver"),
         *_SUMS,
     )
-    denied = deny.select(F.col("value").alias("_denied")).distinct()
+    # Anti-joins drop a row once whatever the number of matches, so repeated
+    # deny values need no de-duplication.
+    denied = deny.select(F.col("value").alias("_denied"))
     rows = (
         rows.join(denied, rows["adapter_driver"] == denied["_denied"], "left_anti")
         .join(denied, rows["driver"] == denied["_denied"], "left_anti")
