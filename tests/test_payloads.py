@@ -140,3 +140,20 @@ def test_untidy_counter_elements_still_count(spark):
         [("A - X", "1", 7, 1, 0, 2), ("A - X", "1", 0, 0, 0, 2), ("A - X", "1", 0, 0, 0, 2), ("A - X", "2", 2, 0, 0, 0)],
         key=_key,
     )
+
+
+def test_hot_page_with_a_third_of_all_attempts(spark):
+    # Made-up landing: page 1 of account 7 is fetched 600 times (a third of all
+    # rows), the rest are single fetches of other pages; rows arrive shuffled.
+    import random
+
+    rng = random.Random(7)
+    rows = [row(i, 1 + i % 20, 200 if i % 3 else 503, body("A - X", "1", i, 1) if i % 3 else None) for i in range(1, 601)]
+    rows += [row(1000 + i, 1, 200, body("B - Y", "2", 10, 0), page=2 + i) for i in range(1200)]
+    rng.shuffle(rows)
+    df = ex.payloads(spark, rows).repartition(6)
+    hot = roaming_observations(df).where("provider = 'A - X'").collect()
+    # The latest usable attempt: greatest fetched_at, then greatest fetch_id, among status 200.
+    latest = max((r for r in rows if r[4] == 1 and r[6] == 200), key=lambda r: (r[5], r[0]))
+    assert [r["good"] for r in hot] == [json.loads(latest[7])["results"][0]["types"][0]["goodSum"]]
+    assert roaming_observations(df).count() == 1 + 1200
