@@ -79,9 +79,10 @@ def run_release_notes(spark: SparkSession, tables_dir: str, path: str, replace:
 
 
 def run_dashboard(spark: SparkSession, tables_dir: str, out_dir: str, replace: bool = False) -> dict[str, str]:
-    """Scorecard, release dates, shares, totals, critical time and release
-    notes, written under ``out_dir`` (replacing earlier outputs only with
-    ``replace``).  Returns the output paths."""
+    """Scorecard, release dates, enriched scorecard, shares, totals and
+    critical time, written under ``out_dir`` (replacing earlier outputs only
+    with ``replace``).  Returns the output paths.  Release notes are their
+    own job (:func:`run_release_notes`)."""
     root = _stage_root(spark, out_dir)
     deny = read_deny_list(spark, tables_dir)
     card = _stage(spark, sc.fleet_scorecard(jobs.scorecard_history(spark, tables_dir), deny), root, "scorecard")
@@ -95,7 +96,7 @@ def run_dashboard(spark: SparkSession, tables_dir: str, out_dir: str, replace: b
     order = ["score_pct", "adapter_driver"]
     paths = {name: os.path.join(out_dir, name) for name in (
         "scorecard", "vintages", "enriched", "enriched_csv", "enriched_json", "manufacturers", "total_samples",
-        "critical_time", "release_notes")}
+        "critical_time")}
     enriched.write.mode("overwrite" if replace else "errorifexists").parquet(paths["enriched"])
     writers.write_csv(writers.with_display_headers(card), paths["scorecard"], single_file=True,
                       order=["Good Roaming Calculation (%)", "Adapter-Driver"], replace=replace)
@@ -107,8 +108,6 @@ def run_dashboard(spark: SparkSession, tables_dir: str, out_dir: str, replace: b
                       order=[F.desc("percentage"), "manufacturer"], replace=replace)
     writers.write_csv(sc.total_samples(enriched), paths["total_samples"], single_file=True, replace=replace)
     writers.write_json_object(sc.critical_time(jobs.critical_history(spark, tables_dir)), paths["critical_time"], replace=replace)
-    writers.write_csv(jobs.release_notes(spark, tables_dir), paths["release_notes"], single_file=True,
-                      order=["page_id"], replace=replace)
     return paths
 
 
