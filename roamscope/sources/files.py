@@ -13,10 +13,9 @@ def read_page_dir(spark: SparkSession, folder: str, glob: str = "*.html") -> Dat
     across runs.
     """
     return (
-        spark.read.option("wholetext", "true")
-        .option("pathGlobFilter", glob)
+        spark.read.option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
-        .text(folder)
+        .text(folder, wholetext=True)
         .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("html"))
         .select(F.xxhash64("path").alias("page_id"), "path", "html")
     )

@@ -77,10 +77,9 @@ def read_snapshot_dir(spark: SparkSession, folder: str, glob: str = SNAPSHOT_GLO
     skipped by the file listing.
     """
     return (
-        spark.read.option("wholetext", "true")
-        .option("pathGlobFilter", glob)
+        spark.read.option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
-        .text(folder)
+        .text(folder, wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_modification_time").alias("modified_at"),

@@ -182,3 +182,27 @@ def test_cell_split_round_trips_csv_writer_lines(spark, rows):
     got = {r["i"]: r["cells"] for r in df.select("i", legacy.split_csv_line(F.col("line")).alias("cells")).collect()}
     for i, cells in enumerate(rows):
         assert got[i] == cells, (lines[i], got[i], cells)
+
+
+def test_snapshot_folder_reader(spark):
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="roamscope-legacy-")
+    os.makedirs(os.path.join(folder, "collector-a"))
+    # Invented exports and a note, as a collector folder holds them.
+    files = {
+        "collector-a/roaming_data_2025-01-01.csv": ex.DAY_ONE,
+        "collector-a/roaming_data_2025-01-02.csv": ex.DAY_TWO,
+        "collector-a/README.txt": "notes",
+        "aggregated_critical_roaming_minutes.csv": "Total Critical Minutes\n5\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            f.write(text)
+    table = legacy.read_snapshot_dir(spark, folder)
+    names = sorted(r["path"].rsplit("/", 1)[-1] for r in table.collect())
+    assert names == ["roaming_data_2025-01-01.csv", "roaming_data_2025-01-02.csv"]
+    rows = legacy.legacy_snapshot_import(table)
+    assert rows.count() == 9
+    expected, _ = brute_force([(r["path"], r["modified_at"], r["content"]) for r in table.collect()])
+    assert _sorted(tuple(r) for r in rows.collect()) == _sorted(expected)
