@@ -32,7 +32,6 @@ def cut_points(data: np.ndarray) -> np.ndarray:
     for shift in (1, 2, 4, 8):
         # After each step the hash covers twice as many bytes.
         gear[shift:] += gear[:-shift] << np.uint32(shift)
-    # Of equal hashes within reach, only the first is a cut.
     size = len(gear)
     padded = np.zeros(size + 2 * REACH, np.uint32)
     padded[REACH : REACH + size] = gear
@@ -42,9 +41,17 @@ def cut_points(data: np.ndarray) -> np.ndarray:
         width *= 2
     # Two overlapping windows of ``width`` span the REACH bytes on one side.
     side = np.maximum(highest[: len(highest) - REACH + width], highest[REACH - width :])
-    top = (gear > side[:size]) & (gear >= side[REACH + 1 : REACH + 1 + size])
-    inner = np.flatnonzero(top)
-    return np.unique(np.concatenate(([0], inner[inner >= 16], [size])))
+    top = np.flatnonzero((gear >= side[:size]) & (gear >= side[REACH + 1 : REACH + 1 + size]))
+    top = top[top >= 16]
+    if (np.diff(top) <= REACH).any():
+        # Equal maxima within reach: the same few words over and over.  Cut
+        # such a stretch evenly from where it starts.
+        spaced = [top[0]]
+        for point in top[1:].tolist():
+            if point - spaced[-1] > REACH:
+                spaced.append(point)
+        top = np.array(spaced)
+    return np.unique(np.concatenate(([0], top, [size])))
 
 
 def chunks(documents: DataFrame) -> DataFrame:
