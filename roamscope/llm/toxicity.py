@@ -2,14 +2,16 @@
 
 The features say how densely a text uses words of a lexicon, how close these
 stand to words that address the reader, and how much it shouts, punctuates and
-disguises words.  The lexicon is a short public list plus the words that the
-labelled texts themselves mark.  Boosted trees rank the texts; an isotonic
+disguises words.  The lexicon is a short public list plus the words and word
+stems that the labelled texts themselves mark; stems catch inflected forms and
+compounds.  Boosted trees rank the texts; an isotonic
 regression on other labelled texts turns their output into probabilities.
 """
 
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,14 +38,26 @@ DISGUISES = str.maketrans("@4301$5!7", "aaeoissit")
 WORD = re.compile(r"[^\W\d_]+")
 DISGUISED = re.compile(r"[^\W_]*[^\W\d_][@4301$5!7][@4301$5!7\w]*[^\W\d_]")
 NEAR = 5
+STEM = 4
 
 
-def text_features(text: str, lexicon: frozenset[str]) -> list[float]:
+class Lexicon(NamedTuple):
+    """Words, and stems: the first STEM letters of longer words."""
+
+    words: frozenset[str] = INSULTS
+    stems: frozenset[str] = frozenset()
+
+    def has(self, word: str) -> bool:
+        return word in self.words or word[:STEM] in self.stems
+
+
+def text_features(text: str, lexicon: Lexicon) -> list[float]:
     """Dense features of one text; all are 0 for an empty one."""
     if not text:
         return [0.0] * 9
     words = WORD.findall(text.lower())
-    hits = [i for i, word in enumerate(words) if word in lexicon]
+    listed, stems = lexicon
+    hits = [i for i, word in enumerate(words) if word in listed or word[:STEM] in stems]
     addressed = sum(not SECOND_PERSON.isdisjoint(words[max(0, i - NEAR) : i + NEAR + 1]) for i in hits)
     disguised = [w.translate(DISGUISES) for w in DISGUISED.findall(text.lower())] if any(c in text for c in "@$!013457") else []
     data = np.frombuffer(text.encode(), np.uint8)
@@ -54,7 +68,7 @@ def text_features(text: str, lexicon: frozenset[str]) -> list[float]:
         float(len(hits)),
         float(len({words[i] for i in hits})),
         addressed / max(1, len(hits)),
-        sum(w in lexicon for w in disguised) / count,
+        sum(map(lexicon.has, disguised)) / count,
         len(disguised) / count,
         *kinds[1:4].tolist(),
     ]
@@ -68,7 +82,7 @@ KIND[list(b"!?")] = 2
 KIND[ord("A") : ord("Z") + 1] = 1
 
 
-def featured(documents: DataFrame, lexicon: frozenset[str]) -> DataFrame:
+def featured(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``doc_id`` and ``features`` of every whole text."""
 
     def compute(batch: pa.RecordBatch) -> list:
@@ -77,22 +91,26 @@ def featured(documents: DataFrame, lexicon: frozenset[str]) -> DataFrame:
     return over_batches(documents.select("doc_id", "text"), "doc_id BIGINT, features ARRAY<DOUBLE>", compute)
 
 
-def marked_words(labelled: DataFrame, share: float = 0.04, ratio: float = 8.0, most: int = 1000) -> frozenset[str]:
-    """Words in at least ``share`` of the toxic texts and ``ratio`` times as
-    often there as in others; the ``most`` frequent of them."""
+def marked_lexicon(labelled: DataFrame, share: float = 0.04, ratio: float = 8.0, most: int = 1000) -> Lexicon:
+    """The public list with the words and stems that stand in at least
+    ``share`` of the toxic texts and ``ratio`` times as often there as in
+    others; the ``most`` frequent of them."""
     toxic, clean = labelled.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
-    if not toxic or not clean:
-        return frozenset()
-    words = F.array_distinct(F.expr(r"regexp_extract_all(lower(text), '\\p{L}+', 0)"))
+    words = F.expr(r"array_distinct(regexp_extract_all(lower(text), '\\p{L}+', 0))")
+    stems = F.expr(f"array_distinct(transform(filter(words, w -> length(w) > {STEM}), w -> left(w, {STEM}) || '-'))")
     found = (
-        labelled.select("toxic", F.explode(words).alias("word"))
+        labelled.select("toxic", words.alias("words"))
+        .select("toxic", F.explode(F.concat("words", stems)).alias("word"))
         .groupBy("word")
         .agg((F.count_if(F.col("toxic") == 1) / toxic).alias("in_toxic"), (F.count_if(F.col("toxic") == 0) / clean).alias("in_clean"))
         .where((F.col("in_toxic") >= max(share, 3 / toxic)) & (F.col("in_toxic") >= ratio * F.col("in_clean")))
         .orderBy(F.desc("in_toxic"), "word")
         .limit(most)
     )
-    return frozenset(row.word for row in found.collect())
+    marked = [row.word for row in found.collect()]
+    return Lexicon(
+        INSULTS.union(w for w in marked if not w.endswith("-")), frozenset(w[:-1] for w in marked if w.endswith("-"))
+    )
 
 
 def toxicity_scores(documents: DataFrame, labelled: DataFrame, most_labelled: int = 12_000) -> DataFrame:
@@ -103,12 +121,12 @@ def toxicity_scores(documents: DataFrame, labelled: DataFrame, most_labelled: in
     from.  Returns ``doc_id`` and ``score``, one row for each input row; a null
     text scores as an empty one.  Without labels of both kinds, all score 0.
     """
-    labelled = labelled.where("toxic IS NOT NULL AND doc_id IS NOT NULL")
+    labelled = labelled.where("toxic IN (0, 1) AND doc_id IS NOT NULL")
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     chosen = staged(labelled.where(place < most_labelled / max(1, labelled.count())), "labelled")
     if chosen.select("toxic").distinct().count() < 2:
         return documents.select("doc_id", F.lit(0.0).alias("score"))
-    lexicon = INSULTS | marked_words(chosen)
+    lexicon = marked_lexicon(chosen)
     examples = featured(chosen, lexicon).join(chosen.select("doc_id", F.col("toxic").cast("double").alias("label")), "doc_id")
     examples = staged(examples.withColumn("features", array_to_vector("features")), "examples")
     calibrating = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0
