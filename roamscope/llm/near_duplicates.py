@@ -9,10 +9,12 @@ those that no other document has count against it, and of the others all but
 values is skipped.  Very common values are thereby met only by documents that
 agree with the crowd almost everywhere.
 
-Emitting all pairs of a list would grow with its square, so lists are first
-compared with one hub each, which joins most of a large group to one
-component.  Only members that lie in different components afterwards are
-compared with each other.  Every link is confirmed on full shingle sets.
+Documents that lists connect are a family, which holds every candidate pair.
+A large family of near copies has too many pairs to emit.  Its sets are
+therefore compared by what sets them apart: their differences from the set of
+shingles that most of the family share.  These are few, and counting the ones
+two documents have in common gives their exact similarity.  Only the links of
+a spanning forest leave a task.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ COORDINATES = 64
 AGREEING = 38
 FACTORS = np.random.default_rng(64).integers(1, 1 << 63, (COORDINATES, 1), dtype=np.uint64) | np.uint64(1)
 BLOCK = 8192
+GROUP_SHINGLES = 1 << 22
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -83,13 +86,66 @@ def prefix_lists(representatives: DataFrame, agreeing: int) -> DataFrame:
     )
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full sets are similar enough."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - common
-    return pairs.join(left, "a").join(right, "b").where(100 * common >= percent * union).select("a", "b")
+def exact_links(group: pa.Table, percent: int) -> pa.Table:
+    """Links (``a``, ``b``) that join all documents of a group which pairs of
+    ``percent`` similarity or more connect: a spanning forest, found by a walk
+    that compares each document with all others once."""
+    ids = group["doc_id"].to_numpy()
+    sets = group["shingles"].combine_chunks()
+    sizes = sets.value_lengths().to_numpy()
+    count = len(ids)
+    owners = np.repeat(np.arange(count), sizes)
+    _, shingles, spread = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    shared = 2 * spread > count
+    lacks = np.ones((count, int(shared.sum())), bool)
+    within = shared[shingles]
+    lacks[owners[within], (np.cumsum(shared) - 1)[shingles[within]]] = False
+    lacking = lacks.sum(1)
+    missing_by, missing = np.nonzero(lacks)
+    # Differences: shingles beside the shared ones, then shared ones missing.
+    marks = np.concatenate([shingles[~within], len(spread) + missing])
+    owners = np.concatenate([owners[~within], missing_by])
+    by_mark, by_owner = np.argsort(marks, kind="stable"), np.argsort(owners, kind="stable")
+    having = owners[by_mark]
+    starts, stops = (np.searchsorted(marks[by_mark], marks[by_owner], side) for side in ("left", "right"))
+    first = np.searchsorted(owners[by_owner], np.arange(count + 1))
+
+    unseen, links = np.ones(count, bool), []
+    for root in range(count):
+        waiting = [root] if unseen[root] else []
+        unseen[root] = False
+        while waiting:
+            at = waiting.pop()
+            lists = [having[i:j] for i, j in zip(starts[first[at] : first[at + 1]], stops[first[at] : first[at + 1]])]
+            alike = np.bincount(np.concatenate(lists), minlength=count) if lists else 0
+            common = lacks.shape[1] - lacking[at] - lacking + alike
+            near = np.flatnonzero(unseen & (100 * common >= percent * (sizes[at] + sizes - common)))
+            unseen[near] = False
+            waiting += near.tolist()
+            links += [(ids[at], ids[i]) for i in near]
+    return pa.table({name: pa.array([link[i] for link in links], pa.int64()) for i, name in enumerate("ab")})
+
+
+def family_links(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Exact links within each family (``component_id``).
+
+    A family of more than GROUP_SHINGLES shingles is split into blocks, and
+    every two blocks are compared in a task of their own.
+    """
+    placed = staged(families.join(sets, "doc_id"), "families")
+    blocks = placed.groupBy("component_id").agg(
+        F.ceil(F.sum(F.size("shingles")) / GROUP_SHINGLES).cast("int").alias("blocks"), F.count("*").alias("members")
+    )
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: (i != F.col("block")) | (F.col("blocks") == 1))
+    return (
+        placed.join(blocks.where("members > 1"), "component_id")
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+        .withColumn("other", F.explode(others))
+        # One key for a pair of blocks: a family's pairs spread over many tasks.
+        .withColumn("pair", F.struct("component_id", F.least("block", "other"), F.greatest("block", "other")))
+        .groupBy("pair")
+        .applyInArrow(lambda group: exact_links(group, percent), "a BIGINT, b BIGINT")
+    )
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -98,6 +154,7 @@ def components(links: DataFrame) -> DataFrame:
     Every document takes the smallest label among its neighbours, then that
     label's own label, until nothing changes; chains shorten by half each time.
     """
+    links = staged(links.distinct(), "links")
     both = links.select("a", "b").union(links.select("b", "a")).union(links.select("a", "a")).union(links.select("b", "b"))
     edges = staged(both.distinct(), "edges")
     labels = staged(edges.groupBy("a").agg(F.min("b").alias("label")), "labels")
@@ -110,40 +167,11 @@ def components(links: DataFrame) -> DataFrame:
     return labels.select(F.col("a").alias("doc_id"), F.col("label").alias("component_id"))
 
 
-def hub_pairs(lists: DataFrame, seed: int) -> DataFrame:
-    """For each document, the hub it meets in most lists.
-
-    A list's hub is the member with the lowest hash under ``seed``; members
-    of the hub's own component need no comparison.
-    """
-    order = F.xxhash64("doc_id", F.lit(seed))
-    hubs = lists.groupBy("key").agg(F.min(F.struct(order.alias("order"), "doc_id", "component_id")).alias("hub"))
-    return (
-        lists.join(hubs, "key")
-        .where("component_id != hub.component_id")
-        .groupBy(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"))
-        .agg(F.count("*").alias("met"))
-        .groupBy("a")
-        .agg(F.max(F.struct("met", "b")).alias("best"))
-        .select("a", "best.b")
-    )
-
-
-def remaining_pairs(lists: DataFrame) -> DataFrame:
-    """Members of one list that still lie in different components."""
-    split = lists.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
-    open_lists = lists.join(split.where("low != high").select("key"), "key")
-    left = open_lists.select("key", F.col("doc_id").alias("a"), F.col("component_id").alias("of_a"))
-    right = open_lists.select("key", F.col("doc_id").alias("b"), F.col("component_id").alias("of_b"))
-    return left.join(right, "key").where("of_a < of_b").select("a", "b").distinct()
-
-
 def near_duplicates(
     documents: DataFrame,
     words: int = 5,
     percent: int = 80,
     agreeing: int = AGREEING,
-    hub_rounds: int = 2,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -167,25 +195,11 @@ def near_duplicates(
         "classes",
     )
     lists = staged(prefix_lists(classes, agreeing), "lists")
-    members = staged(lists.select("doc_id").distinct(), "members")
-    chosen = texts.join(sized(members), "doc_id", "left_semi")
-    sets = staged(shingle_sets(chosen, words).dropDuplicates(["doc_id"]), "sets")
-
-    links, joined = None, members.withColumn("component_id", F.col("doc_id"))
-    for seed in range(hub_rounds + 1):
-        placed = lists.join(joined, "doc_id")
-        pairs = hub_pairs(placed, seed) if seed < hub_rounds else remaining_pairs(placed)
-        found = staged(confirmed(pairs, sets, percent), "links")
-        links = found if links is None else links.union(found)
-        if found.isEmpty() and seed < hub_rounds:
-            continue
-        grouped = components(links)
-        joined = staged(
-            members.join(grouped, "doc_id", "left").select(
-                "doc_id", F.coalesce("component_id", "doc_id").alias("component_id")
-            ),
-            "components",
-        )
+    hubs = lists.groupBy("key").agg(F.min("doc_id").alias("b"))
+    families = components(lists.join(hubs, "key").select(F.col("doc_id").alias("a"), "b"))
+    chosen = texts.join(sized(families.select("doc_id")), "doc_id", "left_semi")
+    sets = shingle_sets(chosen, words).dropDuplicates(["doc_id"])
+    joined = components(family_links(families, sets, percent))
 
     of_class = classes.select("digest", F.col("doc_id").alias("first"))
     of_first = joined.select(F.col("doc_id").alias("first"), "component_id")
