@@ -79,7 +79,7 @@ class PieceIds(dict):
     """The ids of pieces as little-endian unsigned 32-bit integers; pieces met
     before are remembered, up to ``most`` of them at a time."""
 
-    def __init__(self, ranks: dict[bytes, int], most: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int], most: int = 200_000):
         super().__init__()
         self.ranks, self.most = ranks, most
 

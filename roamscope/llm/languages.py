@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import math
 import re
+import uuid
 from collections import defaultdict
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -49,41 +51,67 @@ def cuts(word: str, pieces) -> list[tuple[int, int, str]]:
     ]
 
 
+class WordScores(dict):
+    """Log-probabilities of words in each language, by the forward algorithm;
+    up to ``most`` of them are remembered at a time."""
+
+    def __init__(self, pieces: dict[str, list[float] | None], languages: int, most: int = 120_000):
+        super().__init__()
+        self.pieces, self.languages, self.most = pieces, languages, most
+
+    def __missing__(self, word: str) -> tuple[float, ...]:
+        if len(self) >= self.most:
+            self.clear()
+        scores = self[word] = self._forward("▁" + word)
+        return scores
+
+    def _forward(self, word: str) -> tuple[float, ...]:
+        every, size, pieces = range(self.languages), len(word), self.pieces
+        reached = [[0.0] * len(every) for _ in range(size + 1)]
+        reached[0] = [1.0] * len(every)
+        for start in range(size):
+            before = reached[start]
+            for end in range(start + 1, size + 1):
+                part = word[start:end]
+                chance = pieces.get(part)
+                if chance is None:
+                    if end == start + 1:
+                        chance = [UNSEEN] * len(every)
+                    elif part in pieces:
+                        continue
+                    else:
+                        break
+                reached[end] = [a + b * c for a, b, c in zip(reached[end], before, chance)]
+        return tuple(map(math.log, reached[-1]))
+
+
+@lru_cache(maxsize=1)
+def _process_scores(name: str) -> list[WordScores]:
+    """Where a process keeps the scores for the models ``name`` over tasks."""
+    return []
+
+
 @dataclass
 class LanguageModels:
-    """``pieces``: for each piece its probability in each of ``languages``."""
+    """``pieces``: for each piece its probability in each of ``languages``,
+    and None for what only begins a piece."""
 
     languages: list[str]
-    pieces: dict[str, list[float]]
-    most: int = 400_000
-    known: dict[str, tuple[float, ...]] = field(default_factory=dict)
-
-    def __getstate__(self) -> dict:
-        return {**self.__dict__, "known": {}}
-
-    def word_scores(self, word: str) -> tuple[float, ...]:
-        """Log-probability of a word in each language (forward algorithm)."""
-        scores = self.known.get(word)
-        if scores is None:
-            every = range(len(self.languages))
-            unseen = [UNSEEN] * len(every)
-            reached = [[0.0] * len(every) for _ in range(len(word) + 2)]
-            reached[0] = [1.0] * len(every)
-            for i, j, piece in cuts(word, self.pieces):
-                before, after, chance = reached[i], reached[j], self.pieces.get(piece, unseen)
-                for k in every:
-                    after[k] += before[k] * chance[k]
-            if len(self.known) >= self.most:
-                self.known.clear()
-            scores = self.known[word] = tuple(map(math.log, reached[-1]))
-        return scores
+    pieces: dict[str, list[float] | None]
+    name: str = field(default_factory=lambda: uuid.uuid4().hex)
+
+    def word_scores(self) -> WordScores:
+        kept = _process_scores(self.name)
+        if not kept:
+            kept.append(WordScores(self.pieces, len(self.languages)))
+        return kept[0]
 
     def identify(self, text: str) -> tuple[str, float]:
         """The likeliest language and its probability against the others."""
         words = WORD.findall(text.lower())
         if not words or not self.languages:
             return UNDETERMINED, 0.0
-        totals = [math.fsum(column) for column in zip(*map(self.word_scores, words))]
+        totals = list(map(sum, zip(*map(self.word_scores().__getitem__, words))))
         best = max(totals)
         return self.languages[totals.index(best)], 1 / math.fsum(math.exp(t - best) for t in totals)
 
@@ -130,7 +158,8 @@ def train_models(labelled: DataFrame, pieces: frozenset[str], documents_per_lang
         words[lang][word] = count
     fitted = {lang: piece_probabilities(words[lang], pieces) for lang in sorted(words)}
     every = {piece for of_language in fitted.values() for piece in of_language}
-    return LanguageModels(list(fitted), {p: [of.get(p, UNSEEN) for of in fitted.values()] for p in every})
+    beginnings = dict.fromkeys(piece[:i] for piece in every for i in range(1, len(piece)))
+    return LanguageModels(list(fitted), beginnings | {p: [of.get(p, UNSEEN) for of in fitted.values()] for p in every})
 
 
 def held_out(identifier) -> F.Column:

@@ -44,7 +44,7 @@ class PieceCounts(dict):
     reach ``most`` entries, which bounds the memory and changes no result.
     """
 
-    def __init__(self, content: bytes, most: int = 400_000):
+    def __init__(self, content: bytes, most: int = 200_000):
         super().__init__()
         self.tokens, self.merges, self.special = read_merges(content)
         self.growing = {token[:i] for token in self.tokens for i in range(len(token))}
