@@ -1,4 +1,4 @@
-"""roamscope: Wi-Fi roaming quality analytics on Apache Spark.
+"""roamscope: Wi-Fi connection quality analytics on Apache Spark.
 
 The package turns landed per-account telemetry responses, legacy snapshot
 exports and captured web pages into fleet-wide scorecards and per-account

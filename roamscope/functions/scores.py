@@ -1,4 +1,4 @@
-"""Roaming quality scores and the two rounding rules.
+"""Connection quality scores and the two rounding rules.
 
 Two scores exist and both are kept on purpose:
 

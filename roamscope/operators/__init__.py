@@ -1 +1 @@
-"""DataFrame-to-DataFrame operators of the roaming quality jobs."""
+"""DataFrame-to-DataFrame operators of the connection quality jobs."""

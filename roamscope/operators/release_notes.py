@@ -32,10 +32,6 @@ NOT_FOUND = "Not Found"
 NO_PURPOSE = "Purpose section not found."
 ITEM_SEPARATOR = "<br>"
 ADAPTERS_MAX_CHARS = 325
-# Every list item after the first adds at least the separator's four
-# characters, so the first 83 items always fill the 325 characters kept:
-# later items can never reach the output.
-_ITEMS_NEEDED = ADAPTERS_MAX_CHARS // len(ITEM_SEPARATOR) + 2
 
 RELEASE_NOTE_COLUMNS = (
     "page_id",
@@ -111,9 +107,9 @@ def _list_items(els: Column) -> Column:
 def _adapters_text(anchor_pos: Column, items: Column) -> Column:
     per_anchor = F.transform(
         anchor_pos,
-        lambda a: F.slice(F.filter(items, lambda it: it["ul_pos"] > a), 1, _ITEMS_NEEDED),
+        lambda a: F.filter(items, lambda it: it["ul_pos"] > a),
     )
-    texts = F.transform(F.slice(F.flatten(per_anchor), 1, _ITEMS_NEEDED), lambda it: it["text"])
+    texts = F.transform(F.flatten(per_anchor), lambda it: it["text"])
     return F.substring(F.array_join(texts, ITEM_SEPARATOR), 1, ADAPTERS_MAX_CHARS)
 
 

@@ -107,12 +107,12 @@ def with_vintage(scorecard: DataFrame, vintages: DataFrame) -> DataFrame:
 def manufacturer_share(enriched: DataFrame) -> DataFrame:
     """Percentage of scorecard rows per manufacturer, unrounded.
 
-    The manufacturer is the ``manufacturer`` column when there is one,
-    else the key's first word without trademark marks.  Rows are counted,
+    The manufacturer is the first word, without trademark marks, of the
+    ``manufacturer`` column when there is one, else of the key.  Rows are counted,
     not weighted by minutes or clients.
     """
     if "manufacturer" in enriched.columns:
-        maker = F.col("manufacturer")
+        maker = manufacturer("manufacturer")
     elif "adapter_driver" in enriched.columns:
         maker = manufacturer("adapter_driver")
     else:
@@ -154,7 +154,6 @@ SCORECARD_CTES = (
     + " FROM snapshots\n    UNION ALL\n    SELECT "
     + _HISTORY_COLUMNS
     + r""" FROM legacy_scorecard_rows l
-    WHERE NOT EXISTS (SELECT 1 FROM snapshots s WHERE s.snapshot_date = l.snapshot_date)
 ),
 cleaned AS (
     SELECT snapshot_date, coalesce(adapter_driver, 'nan') AS adapter_driver, coalesce(adapter, 'nan') AS adapter,
@@ -214,7 +213,6 @@ critical_history AS (
     SELECT snapshot_date, critical_sum FROM snapshots
     UNION ALL
     SELECT snapshot_date, critical_sum FROM legacy_critical_rows l
-    WHERE NOT EXISTS (SELECT 1 FROM snapshots s WHERE s.snapshot_date = l.snapshot_date)
 ),
 total AS (SELECT coalesce(sum(critical_sum), 0)::BIGINT AS total_minutes FROM critical_history)
 SELECT total_minutes,

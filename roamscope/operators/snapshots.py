@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamscope.functions.scores import not_critical_score, round_by_format, total_minutes
@@ -61,20 +61,11 @@ def daily_snapshot(observations: DataFrame) -> DataFrame:
 
 
 def snapshot_history(current: DataFrame, legacy: DataFrame) -> DataFrame:
-    """All snapshot days: current snapshots, plus legacy rows for days the
-    current snapshots do not cover.
+    """All snapshot rows: those of the telemetry and those of legacy files.
 
     Both inputs carry :data:`SNAPSHOT_COLUMNS`; extra columns are dropped.
-    Each input is read once: rows are unioned with their origin and a
-    window per day tells whether the day has current rows.  A day holds
-    one row per raw adapter and version, so the window stays small.
     """
-    cols = list(SNAPSHOT_COLUMNS)
-    both = current.select(*cols, F.lit(True).alias("_current")).unionByName(
-        legacy.select(*cols, F.lit(False).alias("_current"))
-    )
-    flagged = both.withColumn("_day_current", F.max("_current").over(Window.partitionBy("snapshot_date")))
-    return flagged.where(F.col("_current") | ~F.col("_day_current")).select(*cols)
+    return current.select(*SNAPSHOT_COLUMNS).unionByName(legacy.select(*SNAPSHOT_COLUMNS))
 
 
 # Reference SQL (DuckDB) for the daily snapshot over table roaming_payloads.

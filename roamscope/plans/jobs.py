@@ -20,12 +20,12 @@ from roamscope.operators.snapshots import daily_snapshot, snapshot_history
 from roamscope.operators.vintages import catalog_vintages, latest_hit_dates
 from roamscope.sources import legacy
 from roamscope.sources import html_elements as html
-from roamscope.sources.payloads import ROAMING, fetch_audit, latest_usable_pages, observations
+from roamscope.sources.payloads import METRIC, fetch_audit, latest_usable_pages, observations
 from roamscope.sources.tables import (
     CATALOG_PAGES,
     LEGACY_SNAPSHOT_FILES,
     RELEASE_PAGES,
-    ROAMING_PAYLOADS,
+    PAYLOADS,
     read_deny_list,
     read_roster,
     read_table,
@@ -35,14 +35,14 @@ from roamscope.sources.tables import (
 # ---------------------------------------------------------------- inputs
 
 
-def roaming_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flat roaming observations from the latest usable fetch of each page."""
-    return observations(latest_usable_pages(read_table(spark, tables_dir, ROAMING_PAYLOADS)))
+def client_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat observations from the latest usable fetch of each page."""
+    return observations(latest_usable_pages(read_table(spark, tables_dir, PAYLOADS)))
 
 
 def payload_fetch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every roaming fetch attempt: used for its page, or rejected and why."""
-    return fetch_audit(read_table(spark, tables_dir, ROAMING_PAYLOADS))
+    """Every fetch attempt: used for its page, or rejected and why."""
+    return fetch_audit(read_table(spark, tables_dir, PAYLOADS))
 
 
 def _legacy_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,12 +72,12 @@ def legacy_duplicate_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fleet snapshot rows for every day the telemetry covers."""
-    return daily_snapshot(roaming_observations(spark, tables_dir))
+    return daily_snapshot(client_observations(spark, tables_dir))
 
 
 def scorecard_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Snapshot rows the scorecard sums: telemetry days, plus accepted
-    legacy files (one per day) for days the telemetry does not cover."""
+    """Snapshot rows the scorecard sums: all telemetry days and all
+    accepted legacy files, verbatim copies left out."""
     return snapshot_history(
         daily_snapshots(spark, tables_dir),
         legacy.legacy_scorecard_history(_legacy_files(spark, tables_dir)),
@@ -136,7 +136,7 @@ def total_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def critical_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Critical roaming minutes over the whole history."""
+    """Critical minutes over the whole history."""
     return sc.critical_time(critical_history(spark, tables_dir))
 
 
@@ -149,18 +149,18 @@ def account_slugs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_report_day(spark: SparkSession, tables_dir: str) -> dt.date | None:
-    """The default report day: the latest day a successful roaming fetch
+    """The default report day: the latest day a successful fetch
     describes.  Reads two metadata columns only."""
-    landed = read_table(spark, tables_dir, ROAMING_PAYLOADS).where(
-        (F.col("metric_type") == ROAMING) & (F.col("http_status") == 200)
+    landed = read_table(spark, tables_dir, PAYLOADS).where(
+        (F.col("metric_type") == METRIC) & (F.col("http_status") == 200)
     )
     return landed.agg(F.max("observed_date")).first()[0]
 
 
 def poor_drivers(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
-    """Per account, versions roaming poorly over the 10 days up to ``as_of``
+    """Per account, poor versions over the 10 days up to ``as_of``
     (default: :func:`latest_report_day`)."""
-    observed = roaming_observations(spark, tables_dir)
+    observed = client_observations(spark, tables_dir)
     day = as_of if as_of is not None else latest_report_day(spark, tables_dir)
     return acct.poor_drivers(observed, read_roster(spark, tables_dir), day)
 

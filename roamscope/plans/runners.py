@@ -5,7 +5,7 @@ Shared intermediate results are written once as Parquet and read back,
 which cuts the lineage: later steps never recompute the payload parsing,
 and a lost executor only repeats the step it was in.  They go to a new
 folder per run inside the shared folder the cluster names in
-``spark.checkpoint.dir`` (under the output folder where that is unset).
+``spark.checkpoint.dir``; the jobs fail where that is unset.
 """
 
 from __future__ import annotations
@@ -25,12 +25,12 @@ from roamscope.session import checkpoint_dir
 from roamscope.sinks import writers
 from roamscope.sources import html_elements as html
 from roamscope.sources import legacy
-from roamscope.sources.tables import CATALOG_PAGES, LEGACY_SNAPSHOT_FILES, read_deny_list, read_roster, read_table
+from roamscope.sources.tables import CATALOG_PAGES, LEGACY_SNAPSHOT_FILES, PERCENT_HEADER, read_deny_list, read_roster, read_table
 
 
-def _stage_root(spark: SparkSession, out_dir: str) -> str:
+def _stage_root(spark: SparkSession) -> str:
     """A new folder for this run's intermediate tables."""
-    shared = checkpoint_dir(spark, fallback=os.path.join(out_dir, "_stages"))
+    shared = checkpoint_dir(spark)
     return f"{shared.rstrip('/')}/roamscope-{uuid.uuid4().hex}"
 
 
@@ -56,7 +56,7 @@ def run_legacy_import(spark: SparkSession, tables_dir: str, out_dir: str, replac
     it back.
     """
     files = read_table(spark, tables_dir, LEGACY_SNAPSHOT_FILES)
-    validated = _stage(spark, legacy.validated_snapshot_files(files), _stage_root(spark, out_dir), "legacy_validated")
+    validated = _stage(spark, legacy.validated_snapshot_files(files), _stage_root(spark), "legacy_validated")
     paths = {name: os.path.join(out_dir, name) for name in ("legacy_snapshots", "legacy_rejects", "legacy_quarantine")}
     readable = validated.where(F.col("reason").isNull() | (F.col("reason") == legacy.MISSING_PERCENT))
     (
@@ -83,7 +83,7 @@ def run_dashboard(spark: SparkSession, tables_dir: str, out_dir: str, replace: b
     critical time, written under ``out_dir`` (replacing earlier outputs only
     with ``replace``).  Returns the output paths.  Release notes are their
     own job (:func:`run_release_notes`)."""
-    root = _stage_root(spark, out_dir)
+    root = _stage_root(spark)
     deny = read_deny_list(spark, tables_dir)
     card = _stage(spark, sc.fleet_scorecard(jobs.scorecard_history(spark, tables_dir), deny), root, "scorecard")
     if card.isEmpty():
@@ -99,10 +99,10 @@ def run_dashboard(spark: SparkSession, tables_dir: str, out_dir: str, replace: b
         "critical_time")}
     enriched.write.mode("overwrite" if replace else "errorifexists").parquet(paths["enriched"])
     writers.write_csv(writers.with_display_headers(card), paths["scorecard"], single_file=True,
-                      order=["Good Roaming Calculation (%)", "Adapter-Driver"], replace=replace)
+                      order=[PERCENT_HEADER, "Adapter-Driver"], replace=replace)
     writers.write_csv(vintages, paths["vintages"], single_file=True, order=["adapter_driver"], replace=replace)
     writers.write_csv(writers.with_display_headers(enriched), paths["enriched_csv"], single_file=True,
-                      order=["Good Roaming Calculation (%)", "Adapter-Driver"], replace=replace)
+                      order=[PERCENT_HEADER, "Adapter-Driver"], replace=replace)
     writers.write_json_records(enriched.orderBy(*order), paths["enriched_json"], single_file=True, replace=replace)
     writers.write_csv(sc.manufacturer_share(enriched), paths["manufacturers"], single_file=True,
                       order=[F.desc("percentage"), "manufacturer"], replace=replace)
@@ -130,7 +130,7 @@ def run_account_reports(
     roster = read_roster(spark, tables_dir)
     slugs = acct.account_slugs(roster).select("account_id", "slug")
     poor = _stage(
-        spark, acct.poor_drivers(jobs.roaming_observations(spark, tables_dir), roster, day), _stage_root(spark, out_dir), "poor"
+        spark, acct.poor_drivers(jobs.client_observations(spark, tables_dir), roster, day), _stage_root(spark), "poor"
     )
     enriched = spark.read.parquet(enriched_dir)
     report = acct.impact_report(poor, enriched)

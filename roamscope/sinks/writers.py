@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamscope.functions.text import format_percent, thousands
+from roamscope.sources.tables import PERCENT_HEADER
 
 # Display headers of snapshot and scorecard exports.
 LEGACY_HEADERS = {
@@ -33,7 +34,7 @@ LEGACY_HEADERS = {
     "warning_sum": "Warning Sum",
     "client_count": "Client Count",
     "total_sum": "Total Sum",
-    "score_pct": "Good Roaming Calculation (%)",
+    "score_pct": PERCENT_HEADER,
     "driver_vintage": "Driver Vintage",
 }
 
@@ -76,7 +77,7 @@ def report_display(report: DataFrame) -> DataFrame:
         thousands("client_count").alias("Client Count"),
         thousands("critical_minutes").alias("Critical Minutes"),
         thousands("total_samples").alias("Total Samples"),
-        format_percent("score_pct").alias("Good Roaming Calculation (%)"),
+        format_percent("score_pct").alias(PERCENT_HEADER),
         F.date_format("driver_vintage", "yyyy-MM-dd").alias("Driver Vintage"),
     )
 

@@ -19,14 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamscope.functions.text import NULL_TOKENS
-from roamscope.sources.tables import spread_thin_input
+from roamscope.sources.tables import PERCENT_HEADER, SNAPSHOT_PREFIX
 
 # File names the snapshot readers accept: a prefix and a suffix.
-SNAPSHOT_PREFIX = "roaming_data"
 SNAPSHOT_SUFFIX = ".csv"
-SNAPSHOT_GLOB = "roaming_data*.csv"
+SNAPSHOT_GLOB = SNAPSHOT_PREFIX + "*.csv"
 # The day a file describes follows the prefix.
-DATE_IN_NAME = r"^roaming_data_(\d{4}-\d{2}-\d{2})"
+DATE_IN_NAME = "^" + SNAPSHOT_PREFIX + r"_(\d{4}-\d{2}-\d{2})"
 
 # Legacy header text and the column each becomes.
 HEADER_COLUMNS = (
@@ -38,9 +37,8 @@ HEADER_COLUMNS = (
     ("Warning Sum", "warning_sum"),
     ("Client Count", "client_count"),
     ("Total Sum", "total_sum"),
-    ("Good Roaming Calculation (%)", "score_pct"),
+    (PERCENT_HEADER, "score_pct"),
 )
-PERCENT_HEADER = "Good Roaming Calculation (%)"
 CRITICAL_HEADER = "Critical Sum"
 COUNTER_COLUMNS = ("good_sum", "critical_sum", "warning_sum", "client_count", "total_sum")
 
@@ -66,7 +64,8 @@ BAD_PERCENT = "bad_percent"
 # One cell, introduced by a comma: a double-quoted text (with "" for a
 # quote) or anything up to the next comma.  Matching cells rather than
 # splitting on "commas outside quotes" keeps parsing linear in the line.
-_CELL = r',("(?:[^"]|"")*"|[^,]*)'
+# Possessive loops also keep long quoted cells off the stack.
+_CELL = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 _LINE_BREAK = r"\r?\n"
 
 
@@ -129,7 +128,15 @@ def _cell(cells: Column, header: Column, name: str) -> Column:
 
 
 def _parse_percent(cell: Column) -> Column:
-    return F.regexp_replace(cell, "%", "").try_cast("double")
+    """The number in a percent cell.  A cast alone would also take suffixes
+    like ``99.9d`` and hexadecimal numbers."""
+    text = F.trim(F.regexp_replace(cell, "%", ""))
+    return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
+
+
+def _parse_counter(cell: Column) -> Column:
+    """A whole number; tools write ``12.0`` where a column has gaps."""
+    return F.regexp_replace(F.trim(cell), r"^([+-]?\d+)\.0*$", "$1").try_cast("bigint")
 
 
 def validated_snapshot_files(files: DataFrame) -> DataFrame:
@@ -143,7 +150,7 @@ def validated_snapshot_files(files: DataFrame) -> DataFrame:
     is not a number once ``%`` is removed.  Blank lines are not data rows.
     """
     lines = F.split(F.col("content"), _LINE_BREAK, -1)
-    parsed = spread_thin_input(named_snapshot_files(files)).select(
+    parsed = named_snapshot_files(files).select(
         "path",
         "modified_at",
         "content",
@@ -188,26 +195,23 @@ def snapshot_rows(validated: DataFrame) -> DataFrame:
     for text, name in HEADER_COLUMNS:
         value = _cell(row, header, text)
         if name in COUNTER_COLUMNS:
-            value = value.try_cast("bigint")
+            value = _parse_counter(value)
         elif name == "score_pct":
             value = _parse_percent(value)
         columns.append(value.alias(name))
     return cells.select("path", "snapshot_date", *columns)
 
 
-def one_file_per_day(validated: DataFrame) -> DataFrame:
-    """Keep, for each snapshot day, the most recently modified file.
+def without_copies(validated: DataFrame) -> DataFrame:
+    """Drop verbatim copies: files of the same day, or without one, that hold
+    the same text.  Of these the smallest path stays.
 
-    Several collectors may export the same day, and stray copies of a file
-    exist; counting each would double the day's minutes.  Ties on the
-    modification time go to the greatest path.  The pick is a ``max_by``
-    aggregate that runs on the map side first, so at most one parsed file
-    per day and task is shuffled, and each file is parsed once.
+    Files of one day that differ all count: collectors export their own share.
     """
     kept = ("path", "snapshot_date", "header", "data_lines")
     return (
-        validated.groupBy("snapshot_date")
-        .agg(F.max_by(F.struct(*kept), F.struct("modified_at", "path")).alias("f"))
+        validated.groupBy("snapshot_date", F.sha2("content", 256).alias("digest"))
+        .agg(F.min_by(F.struct(*kept), "path").alias("f"))
         .select(*[F.col("f")[c].alias(c) for c in kept])
     )
 
@@ -240,7 +244,7 @@ def legacy_file_rejects(files: DataFrame) -> DataFrame:
 def legacy_duplicate_dates(files: DataFrame) -> DataFrame:
     """Snapshot days claimed by two or more files, and whether they agree.
 
-    ``distinct_contents`` compares whole file texts exactly; ``paths`` is
+    ``distinct_contents`` compares whole file texts by their SHA-256; ``paths`` is
     sorted.
     """
     named = named_snapshot_files(files).where(F.col("snapshot_date").isNotNull())
@@ -248,31 +252,27 @@ def legacy_duplicate_dates(files: DataFrame) -> DataFrame:
         named.groupBy("snapshot_date")
         .agg(
             F.count(F.lit(1)).alias("files"),
-            F.countDistinct("content").alias("distinct_contents"),
+            F.countDistinct(F.sha2("content", 256)).alias("distinct_contents"),
             F.sort_array(F.collect_list("path")).alias("paths"),
         )
         .where(F.col("files") >= 2)
     )
 
 
-def legacy_scorecard_history(files: DataFrame, one_per_day: bool = True) -> DataFrame:
+def legacy_scorecard_history(files: DataFrame) -> DataFrame:
     """Snapshot rows the fleet scorecard sums: accepted files only."""
     accepted = validated_snapshot_files(files).where(F.col("status") == ACCEPTED)
-    if one_per_day:
-        accepted = one_file_per_day(accepted)
-    return snapshot_rows(accepted).drop("path")
+    return snapshot_rows(without_copies(accepted)).drop("path")
 
 
-def legacy_critical_history(files: DataFrame, one_per_day: bool = True) -> DataFrame:
+def legacy_critical_history(files: DataFrame) -> DataFrame:
     """Snapshot rows that count toward total critical time.
 
     Every snapshot file with a critical column counts, whatever its
     percent column holds.
     """
     counted = validated_snapshot_files(files).where(F.array_contains("header", CRITICAL_HEADER))
-    if one_per_day:
-        counted = one_file_per_day(counted)
-    return snapshot_rows(counted).drop("path")
+    return snapshot_rows(without_copies(counted)).drop("path")
 
 
 # Reference SQL (DuckDB) for the legacy readers, over table
@@ -367,13 +367,13 @@ LEGACY_DUPLICATE_DATES_SQL = (
     "FROM dated WHERE snapshot_date IS NOT NULL GROUP BY snapshot_date HAVING count(*) >= 2"
 )
 
-# Scorecard history: accepted files, the latest modified one per day.
+# Scorecard history: accepted files without verbatim copies.
 LEGACY_SCORECARD_CTES = (
     LEGACY_FILE_CTES
     + """,
 legacy_accepted AS (
     SELECT * FROM (
-        SELECT *, row_number() OVER (PARTITION BY snapshot_date ORDER BY modified_at DESC, path DESC) AS pick
+        SELECT *, row_number() OVER (PARTITION BY snapshot_date, content ORDER BY path) AS pick
         FROM verdict WHERE reason IS NULL)
     WHERE pick = 1
 ),
@@ -381,13 +381,13 @@ legacy_accepted AS (
     + _duck_rows_cte("legacy_scorecard_rows", "legacy_accepted")
 )
 
-# Critical-time history: every file with a critical column, latest per day.
+# Critical-time history: every file with a critical column, without verbatim copies.
 LEGACY_CRITICAL_CTES = (
     LEGACY_FILE_CTES
     + """,
 legacy_counted AS (
     SELECT * FROM (
-        SELECT *, row_number() OVER (PARTITION BY snapshot_date ORDER BY modified_at DESC, path DESC) AS pick
+        SELECT *, row_number() OVER (PARTITION BY snapshot_date, content ORDER BY path) AS pick
         FROM verdict WHERE list_contains(header, '"""
     + CRITICAL_HEADER
     + """'))

@@ -20,9 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roamscope.sources.tables import spread_thin_input
+from roamscope.sources.tables import METRIC
 
-ROAMING = "ROAMING"
 UNKNOWN = "Unknown"
 
 PAGE_KEY = ("account_id", "observed_date", "page_no")
@@ -44,7 +43,7 @@ def _counter(obj: Column, name: str) -> Column:
     return F.coalesce(F.try_variant_get(obj, f"$.{name}", "bigint"), F.lit(0).cast("bigint"))
 
 
-def latest_usable_pages(payloads: DataFrame, metric_type: str = ROAMING) -> DataFrame:
+def latest_usable_pages(payloads: DataFrame, metric_type: str = METRIC) -> DataFrame:
     """One row per (account, observed day, page): the entries of its latest
     usable response, as ``results`` (``array<variant>``).
 
@@ -65,7 +64,7 @@ def latest_usable_pages(payloads: DataFrame, metric_type: str = ROAMING) -> Data
     # Jackson reads each entry of ``results`` straight into a VARIANT value;
     # a body that is not a JSON object with a ``results`` array gives null.
     results = F.from_json(F.col("body"), RESPONSE_SCHEMA)["results"]
-    parsed = spread_thin_input(landed).select(*PAGE_KEY, "fetched_at", "fetch_id", results.alias("results"))
+    parsed = landed.select(*PAGE_KEY, "fetched_at", "fetch_id", results.alias("results"))
     # Usable attempts outrank failed ones; a page with none keeps a null
     # and is dropped after the pick.
     picked = parsed.groupBy(*PAGE_KEY).agg(
@@ -131,7 +130,7 @@ def observations(pages: DataFrame) -> DataFrame:
     )
 
 
-def roaming_observations(payloads: DataFrame, metric_type: str = ROAMING) -> DataFrame:
+def client_observations(payloads: DataFrame, metric_type: str = METRIC) -> DataFrame:
     """Payload table to observations, keeping the latest usable page fetches."""
     return observations(latest_usable_pages(payloads, metric_type))
 
@@ -140,7 +139,7 @@ USED = "used"
 REJECTED = "rejected"
 
 
-def fetch_audit(payloads: DataFrame, metric_type: str = ROAMING) -> DataFrame:
+def fetch_audit(payloads: DataFrame, metric_type: str = METRIC) -> DataFrame:
     """One row per fetch attempt of the metric: whether its response is the
     one used for its page, and why not otherwise.
 
@@ -163,7 +162,7 @@ def fetch_audit(payloads: DataFrame, metric_type: str = ROAMING) -> DataFrame:
         .when(doc.isNull(), F.lit("invalid_json"))
         .when(F.try_variant_get(doc, "$.results", "array<variant>").isNull(), F.lit("no_results_array"))
     )
-    attempts = spread_thin_input(landed).select(
+    attempts = landed.select(
         *PAGE_KEY, "fetch_id", "fetched_at", "http_status", reason.alias("failure")
     )
     distinct = attempts.groupBy(*PAGE_KEY, "fetch_id", "fetched_at", "http_status", "failure").agg(
@@ -232,7 +231,7 @@ observations AS (
     FROM elements
 )"""
 
-ROAMING_OBSERVATIONS_SQL = "WITH " + OBSERVATIONS_CTES + "\nSELECT * FROM observations"
+OBSERVATIONS_SQL = "WITH " + OBSERVATIONS_CTES + "\nSELECT * FROM observations"
 
 FETCH_AUDIT_SQL = r"""
 WITH attempts AS (

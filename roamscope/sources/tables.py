@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 # Input tables a data folder holds, one Parquet dataset each.
-ROAMING_PAYLOADS = "roaming_payloads"
+PAYLOADS = "roaming_payloads"
+# The metric that the jobs read, as payloads name it.
+METRIC = "ROAMING"
+# How snapshot exports name their files and their percent column.
+SNAPSHOT_PREFIX = "roaming_data"
+PERCENT_HEADER = "Good Roaming Calculation (%)"
 ACCOUNTS = "accounts"
 LEGACY_SNAPSHOT_FILES = "legacy_snapshot_files"
 CATALOG_PAGES = "catalog_pages"
@@ -17,7 +22,7 @@ DENY_LIST = "deny_list"
 # skips schema inference (a footer-reading job per table), which matters
 # when a table spans thousands of files.
 SCHEMAS = {
-    ROAMING_PAYLOADS: (
+    PAYLOADS: (
         "fetch_id BIGINT, account_id BIGINT, observed_date DATE, metric_type STRING, page_no INT, "
         "fetched_at TIMESTAMP, http_status INT, body STRING"
     ),
@@ -48,21 +53,3 @@ def read_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_deny_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys and versions the fleet scorecard excludes, as column ``value``."""
     return read_table(spark, tables_dir, DENY_LIST).select("value")
-
-
-def spread_thin_input(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the input has fewer splits.
-
-    A table held in a few large Parquet row groups reads as a few tasks.
-    Parsing (JSON bodies, CSV files, HTML pages) is CPU-bound, so such
-    input is dealt round-robin to all cores first.  An input with at least
-    as many splits as cores (any large store) is left as read, with no
-    extra exchange.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except NotImplementedError:
-        # Sessions without RDD access (Spark Connect) read the input as is.
-        return df
-    return df.repartition(cores) if splits < cores else df

@@ -23,10 +23,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roamscope.operators.snapshots import daily_snapshot
 from roamscope.sinks.writers import write_snapshots
-from roamscope.sources.payloads import ROAMING, roaming_observations
-from roamscope.sources.tables import ROAMING_PAYLOADS, SCHEMAS
+from roamscope.sources.payloads import METRIC, client_observations
+from roamscope.sources.tables import PAYLOADS, SCHEMAS
 
-PAYLOAD_SCHEMA = SCHEMAS[ROAMING_PAYLOADS]
+PAYLOAD_SCHEMA = SCHEMAS[PAYLOADS]
 
 
 def refresh_days(spark: SparkSession, landed_dir: str, snapshot_dir: str, touched: DataFrame) -> None:
@@ -34,9 +34,8 @@ def refresh_days(spark: SparkSession, landed_dir: str, snapshot_dir: str, touche
     (column ``observed_date``) from everything landed for those days."""
     days = touched.select("observed_date").distinct()
     landed = spark.read.schema(PAYLOAD_SCHEMA).parquet(landed_dir)
-    # The day list is one row per day, so the semi-join is broadcast.
-    relevant = landed.join(F.broadcast(days), "observed_date", "left_semi")
-    write_snapshots(daily_snapshot(roaming_observations(relevant)), snapshot_dir, replace=True)
+    relevant = landed.join(days, "observed_date", "left_semi")
+    write_snapshots(daily_snapshot(client_observations(relevant)), snapshot_dir, replace=True)
 
 
 def start_snapshot_stream(
@@ -52,7 +51,7 @@ def start_snapshot_stream(
     reader = spark.readStream.schema(PAYLOAD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    arrivals = reader.parquet(landed_dir).where(F.col("metric_type") == ROAMING).select("observed_date")
+    arrivals = reader.parquet(landed_dir).where(F.col("metric_type") == METRIC).select("observed_date")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():

@@ -101,5 +101,5 @@ PAYLOAD_SCHEMA = (
 
 def payloads(spark, rows=None):
     if rows is None:
-        rows = [(1, ACCOUNT_ID, PAYLOAD_DAY, "ROAMING", 1, ts(PAYLOAD_DAY, 25 - 24), 200, json.dumps(PAYLOAD))]
+        rows = [(1, ACCOUNT_ID, PAYLOAD_DAY, "ROAMING", 1, ts(PAYLOAD_DAY, 1), 200, json.dumps(PAYLOAD))]
     return spark.createDataFrame(rows, PAYLOAD_SCHEMA)

@@ -8,7 +8,7 @@ from roamscope.operators import accounts as acct
 from roamscope.operators import scorecard as sc
 from roamscope.operators.snapshots import daily_snapshot
 from roamscope.sources import legacy
-from roamscope.sources.payloads import roaming_observations
+from roamscope.sources.payloads import client_observations
 from tests import example_data as ex
 
 
@@ -56,7 +56,7 @@ def test_critical_time_counts_unfiltered_history(spark):
 
 
 def test_daily_snapshot_of_the_payload(spark):
-    obs = roaming_observations(ex.payloads(spark))
+    obs = client_observations(ex.payloads(spark))
     rows = {r["adapter_driver"]: r for r in daily_snapshot(obs).collect()}
     assert set(rows) == {"Acme(R) W6 - 1.0", "Borel X1 - 7.2", "Acme(R) W6 - 2.0", "3.0"}
     unknown = rows["3.0"]
@@ -71,7 +71,7 @@ def test_daily_snapshot_of_the_payload(spark):
 
 
 def test_poor_better_and_report(spark):
-    obs = roaming_observations(ex.payloads(spark))
+    obs = client_observations(ex.payloads(spark))
     poor = acct.poor_drivers(obs, ex.accounts(spark), ex.PAYLOAD_DAY)
     got = sorted(
         (r["adapter_driver"], r["critical_minutes"], r["client_count"], r["total_minutes"], r["score_pct"], r["adapter"])
@@ -97,7 +97,7 @@ def test_poor_better_and_report(spark):
 
 
 def test_report_window_edges(spark):
-    obs = roaming_observations(ex.payloads(spark))
+    obs = client_observations(ex.payloads(spark))
     inside = acct.poor_drivers(obs, ex.accounts(spark), ex.PAYLOAD_DAY + dt.timedelta(days=9))
     outside = acct.poor_drivers(obs, ex.accounts(spark), ex.PAYLOAD_DAY + dt.timedelta(days=10))
     before = acct.poor_drivers(obs, ex.accounts(spark), ex.PAYLOAD_DAY - dt.timedelta(days=1))
@@ -105,7 +105,7 @@ def test_report_window_edges(spark):
 
 
 def test_report_placeholder_when_no_better_version(spark):
-    obs = roaming_observations(ex.payloads(spark))
+    obs = client_observations(ex.payloads(spark))
     poor = acct.poor_drivers(obs, ex.accounts(spark), ex.PAYLOAD_DAY)
     vintages = spark.createDataFrame([], "adapter_driver string, vintage_text string")
     enriched = sc.with_vintage(scorecard(spark), vintages).where("score_pct < 99")

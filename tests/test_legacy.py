@@ -141,16 +141,35 @@ def test_edge_files(spark):
     assert dupes[dt.date(2025, 2, 7)]["paths"] == sorted(p for p, _ in EDGE_FILES if "2025-02-07" in p)
 
 
-def test_one_file_per_day_prefers_latest(spark):
-    older = ex.ts(dt.date(2025, 2, 8))
-    newer = ex.ts(dt.date(2025, 2, 9))
+def test_every_differing_file_of_a_day_counts_once(spark):
+    day = "roaming_data_2025-02-07"
+    line = lambda name, minutes: f"{ex.HEADER}\n{name},1,{name} - 1,{minutes},0,0,1,{minutes},100.0%\n"
     files = [
-        ("legacy/a/roaming_data_2025-02-07.csv", older, ex.HEADER + "\nA,1,A - 1,1,0,0,1,1,100.0%\n"),
-        ("legacy/b/roaming_data_2025-02-07.csv", newer, ex.HEADER + "\nB,1,B - 1,2,0,0,1,2,100.0%\n"),
+        (f"legacy/a/{day}.csv", line("A", 1)),
+        (f"legacy/b/{day}.csv", line("B", 2)),
+        (f"legacy/c/{day}.csv", line("A", 4)),
+        (f"legacy/c/{day} - Copy.csv", line("A", 4)),
+        ("legacy/a/roaming_data.csv", line("A", 8)),
+        ("legacy/b/roaming_data.csv", line("B", 16)),
     ]
-    df = spark.createDataFrame(files, "path string, modified_at timestamp, content string")
-    assert [r["adapter"] for r in legacy.legacy_scorecard_history(df).collect()] == ["B"]
-    assert sorted(r["adapter"] for r in legacy.legacy_scorecard_history(df, one_per_day=False).collect()) == ["A", "B"]
+    modified = ex.ts(dt.date(2025, 2, 8))
+    df = spark.createDataFrame([(p, modified, c) for p, c in files], "path string, modified_at timestamp, content string")
+    for history in (legacy.legacy_scorecard_history(df), legacy.legacy_critical_history(df)):
+        assert sorted(r["good_sum"] for r in history.collect()) == [1, 2, 4, 8, 16]
+
+
+def test_long_quoted_cells_and_number_forms(spark):
+    name = "x," * 100_000
+    content = f'{ex.HEADER}\n"{name}",1,A - 1,12.0,0,0,1,12,100.0%\n'
+    number = lambda cell: f"{ex.HEADER}\nA,1,A - 1,1,0,0,1,1,{cell}\n"
+    files = [("legacy/a/roaming_data_2025-02-07.csv", content)]
+    files += [(f"legacy/a/roaming_data_2025-02-0{i}.csv", number(c)) for i, c in enumerate(("99.9d", "1f", "0x1p3", " 5.5 %"), 1)]
+    modified = ex.ts(dt.date(2025, 2, 8))
+    df = spark.createDataFrame([(p, modified, c) for p, c in files], "path string, modified_at timestamp, content string")
+    row = legacy.legacy_snapshot_import(df).where("good_sum = 12").first()
+    assert row["adapter"] == name
+    status = {r["path"][-5]: r["status"] for r in legacy.legacy_file_rejects(df).collect()}
+    assert status == {"7": "accepted", "1": "rejected", "2": "rejected", "3": "rejected", "4": "accepted"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])

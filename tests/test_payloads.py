@@ -10,7 +10,7 @@ import datetime as dt
 import json
 
 from roamscope.operators.snapshots import daily_snapshot
-from roamscope.sources.payloads import fetch_audit, latest_usable_pages, roaming_observations
+from roamscope.sources.payloads import fetch_audit, latest_usable_pages, client_observations
 from tests import example_data as ex
 
 DAY = dt.date(2025, 3, 1)
@@ -35,7 +35,7 @@ def _key(values):
 
 
 def observed(spark, rows):
-    flat = roaming_observations(ex.payloads(spark, rows)).drop("account_id", "observed_date")
+    flat = client_observations(ex.payloads(spark, rows)).drop("account_id", "observed_date")
     return sorted((tuple(r) for r in flat.collect()), key=_key)
 
 
@@ -95,7 +95,7 @@ def test_absent_null_and_multi_element_fields(spark):
         ],
         key=_key,
     )
-    snap = {r["adapter_driver"]: r for r in daily_snapshot(roaming_observations(ex.payloads(spark, [row(1, 1, 200, json.dumps(doc))]))).collect()}
+    snap = {r["adapter_driver"]: r for r in daily_snapshot(client_observations(ex.payloads(spark, [row(1, 1, 200, json.dumps(doc))]))).collect()}
     assert set(snap) == {"1", "X - Unknown", "X - 3"}
     assert snap["X - 3"]["client_count"] == 8
 
@@ -152,8 +152,8 @@ def test_hot_page_with_a_third_of_all_attempts(spark):
     rows += [row(1000 + i, 1, 200, body("B - Y", "2", 10, 0), page=2 + i) for i in range(1200)]
     rng.shuffle(rows)
     df = ex.payloads(spark, rows).repartition(6)
-    hot = roaming_observations(df).where("provider = 'A - X'").collect()
+    hot = client_observations(df).where("provider = 'A - X'").collect()
     # The latest usable attempt: greatest fetched_at, then greatest fetch_id, among status 200.
     latest = max((r for r in rows if r[4] == 1 and r[6] == 200), key=lambda r: (r[5], r[0]))
     assert [r["good"] for r in hot] == [json.loads(latest[7])["results"][0]["types"][0]["goodSum"]]
-    assert roaming_observations(df).count() == 1 + 1200
+    assert client_observations(df).count() == 1 + 1200

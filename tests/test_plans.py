@@ -17,7 +17,7 @@ QUERIES = [
     "legacy_snapshot_import",
     "legacy_file_rejects",
     "legacy_duplicate_dates",
-    "roaming_observations",
+    "client_observations",
     "payload_fetch_audit",
     "daily_snapshots",
     "fleet_scorecard",
@@ -64,7 +64,7 @@ def test_pages_parsed_once_and_only_where_needed(plans, name):
         assert parses == 0
 
 
-@pytest.mark.parametrize("name", ["daily_snapshots", "fleet_scorecard", "poor_drivers", "roaming_observations"])
+@pytest.mark.parametrize("name", ["daily_snapshots", "fleet_scorecard", "poor_drivers", "client_observations"])
 def test_payload_filters_reach_the_scan(plans, name):
     text = plans[name]
     assert "EqualTo(metric_type,ROAMING)" in text

@@ -18,7 +18,7 @@ from roamscope.plans import jobs
 
 
 def test_minutes_are_conserved_from_observations_to_snapshots(spark, small_dir):
-    obs = jobs.roaming_observations(spark, small_dir).where("provider is not null and version is not null")
+    obs = jobs.client_observations(spark, small_dir).where("provider is not null and version is not null")
     snaps = daily_snapshot(obs)
     a = obs.agg(F.sum("good"), F.sum("critical"), F.sum("warning"), F.sum("clients")).first()
     b = snaps.agg(F.sum("good_sum"), F.sum("critical_sum"), F.sum("warning_sum"), F.sum("client_count")).first()

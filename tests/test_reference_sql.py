@@ -18,7 +18,7 @@ from roamscope.sources.legacy import (
     LEGACY_FILE_REJECTS_SQL,
     LEGACY_SNAPSHOT_IMPORT_SQL,
 )
-from roamscope.sources.payloads import FETCH_AUDIT_SQL, ROAMING_OBSERVATIONS_SQL
+from roamscope.sources.payloads import FETCH_AUDIT_SQL, OBSERVATIONS_SQL
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -26,7 +26,7 @@ CASES = [
     ("legacy_snapshot_import", jobs.legacy_snapshot_import, LEGACY_SNAPSHOT_IMPORT_SQL),
     ("legacy_file_rejects", jobs.legacy_file_rejects, LEGACY_FILE_REJECTS_SQL),
     ("legacy_duplicate_dates", jobs.legacy_duplicate_dates, LEGACY_DUPLICATE_DATES_SQL),
-    ("roaming_observations", jobs.roaming_observations, ROAMING_OBSERVATIONS_SQL),
+    ("client_observations", jobs.client_observations, OBSERVATIONS_SQL),
     ("payload_fetch_audit", jobs.payload_fetch_audit, FETCH_AUDIT_SQL),
     ("daily_snapshots", jobs.daily_snapshots, DAILY_SNAPSHOTS_SQL),
     ("fleet_scorecard", jobs.fleet_scorecard, FLEET_SCORECARD_SQL),
