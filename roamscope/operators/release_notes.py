@@ -16,7 +16,7 @@ Per page:
   nested list appear for each enclosing list), joined with ``<br>`` and cut
   to its first 325 characters.
 
-All of it runs over the element table, one group per page.
+All of it is array work inside the row of a parsed page.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamscope.functions.arrays import bind
+from roamscope.sources.html_elements import element_text
 
 VERSION_SELECT_ID = "version-driver-select"
 ANCHOR_TEXT = "Purpose"
@@ -43,109 +44,64 @@ RELEASE_NOTE_COLUMNS = (
 )
 
 
-def _page_parts(elements: DataFrame) -> DataFrame:
-    """Per page, its selects, options, paragraphs, lists and list items as
-    one array in document order: a single pass over the element table."""
-    parts = elements.where(F.col("tag").isin("select", "option", "p", "ul", "li")).select(
-        "page_id", F.struct("pos", "tag", "elem_id", "text", "ancestors").alias("e")
-    )
-    return parts.groupBy("page_id").agg(F.sort_array(F.collect_list("e")).alias("els"))
+def _of_tag(tag: str) -> Column:
+    return F.filter("elements", lambda e: e["tag"] == tag)
 
 
-def _latest_version(els: Column) -> Column:
-    select = F.get(
-        F.filter(els, lambda e: (e["tag"] == "select") & (e["elem_id"] == VERSION_SELECT_ID)), 0
-    )
-    return bind(
-        select["pos"],
-        lambda sel: F.get(
-            F.filter(els, lambda e: (e["tag"] == "option") & F.array_contains(e["ancestors"], sel)), 0
-        )["text"],
-    )
+def _inside(inner: Column, outer: Column) -> Column:
+    return (inner["pos"] > outer["pos"]) & (inner["pos"] <= outer["end_pos"])
+
+
+def _latest_version() -> Column:
+    selects = F.filter("elements", lambda e: (e["tag"] == "select") & (e["elem_id"] == VERSION_SELECT_ID))
+    first_option = lambda select: F.get(F.filter("elements", lambda e: (e["tag"] == "option") & _inside(e, select)), 0)
+    return bind(F.get(selects, 0), lambda select: bind(first_option(select), element_text))
 
 
 def _anchor_indexes(paragraphs: Column) -> Column:
     """0-based indexes of the anchor paragraphs."""
     n = F.size(paragraphs)
     every = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    return F.filter(every, lambda i: F.get(paragraphs, i)["text"].contains(ANCHOR_TEXT))
-
-
-def _purpose(paragraphs: Column, anchors: Column) -> Column:
-    with_next = F.filter(anchors, lambda i: i + 1 < F.size(paragraphs))
-    return F.try_element_at(F.transform(with_next, lambda i: F.get(paragraphs, i + 1)["text"]), F.lit(-1))
-
-
-def _extra_info(paragraphs: Column, anchors: Column) -> Column:
-    """Second and third paragraphs after each anchor, where they exist."""
-    return F.flatten(
-        F.transform(anchors, lambda i: F.transform(F.slice(paragraphs, i + 3, 2), lambda p: p["text"]))
-    )
+    return F.filter(every, lambda i: element_text(F.get(paragraphs, i)).contains(ANCHOR_TEXT))
 
 
-def _list_items(els: Column) -> Column:
-    """Every (list, item inside it) pair in document order."""
-    lists = F.transform(F.filter(els, lambda e: e["tag"] == "ul"), lambda e: e["pos"])
-    return bind(
-        lists,
-        lambda ul_pos: F.sort_array(
-            F.flatten(
-                F.transform(
-                    F.filter(els, lambda e: e["tag"] == "li"),
-                    lambda li: F.transform(
-                        F.filter(li["ancestors"], lambda a: F.array_contains(ul_pos, a)),
-                        lambda u: F.struct(
-                            u.alias("ul_pos"), li["pos"].alias("li_pos"), li["text"].alias("text")
-                        ),
-                    ),
-                )
-            )
-        ),
-    )
+def _after_anchors(paragraphs: Column, anchors: Column, first: int, count: int) -> Column:
+    """For each anchor in order, up to ``count`` paragraphs from the
+    ``first`` one after it on."""
+    return F.flatten(F.transform(anchors, lambda i: F.slice(paragraphs, i + 1 + first, count)))
 
 
-def _adapters_text(anchor_pos: Column, items: Column) -> Column:
-    per_anchor = F.transform(
-        anchor_pos,
-        lambda a: F.filter(items, lambda it: it["ul_pos"] > a),
-    )
-    texts = F.transform(F.flatten(per_anchor), lambda it: it["text"])
+def _adapters_text(anchors: Column, lists: Column) -> Column:
+    after = F.flatten(F.transform(anchors, lambda anchor: F.filter(lists, lambda ul: ul["pos"] > anchor)))
+    texts = F.transform(F.flatten(F.transform(after, lambda ul: ul["items"])), element_text)
     return F.substring(F.array_join(texts, ITEM_SEPARATOR), 1, ADAPTERS_MAX_CHARS)
 
 
-def release_notes(pages: DataFrame, elements: DataFrame) -> DataFrame:
-    """One row per page of ``pages`` (column ``page_id``) from its element table.
-
-    The element table is read once and grouped by page; everything else is
-    array work inside each page's row, so pages never meet and no page is
-    parsed twice.
-    """
-    parts = _page_parts(elements)
-    els = F.col("els")
-    paragraphs = F.filter(els, lambda e: e["tag"] == "p")
-    staged = parts.select(
-        "page_id",
-        _latest_version(els).alias("version"),
-        paragraphs.alias("paragraphs"),
-        _list_items(els).alias("items"),
-    ).select("page_id", "version", "paragraphs", "items", _anchor_indexes(F.col("paragraphs")).alias("anchors"))
-    paras, anchors = F.col("paragraphs"), F.col("anchors")
-    extracted = staged.select(
-        "page_id",
-        "version",
-        _purpose(paras, anchors).alias("purpose"),
-        _extra_info(paras, anchors).alias("extra"),
-        _adapters_text(F.transform(anchors, lambda i: F.get(paras, i)["pos"]), F.col("items")).alias("adapters"),
-    )
-    return (
-        pages.select("page_id")
-        .join(extracted, "page_id", "left")
-        .select(
+def release_notes(pages: DataFrame) -> DataFrame:
+    """One row per page of ``pages``, which
+    :func:`roamscope.sources.html_elements.parsed_pages` has parsed."""
+    items = lambda ul: F.filter("list_items", lambda li: _inside(li, ul))
+    parts = (
+        pages.select(
             "page_id",
-            F.coalesce("version", F.lit(NOT_FOUND)).alias("latest_driver_version"),
-            F.coalesce("purpose", F.lit(NO_PURPOSE)).alias("purpose"),
-            F.coalesce(F.get("extra", 0), F.lit("")).alias("additional_info_1"),
-            F.coalesce(F.get("extra", 1), F.lit("")).alias("additional_info_2"),
-            F.coalesce("adapters", F.lit("")).alias("supported_adapters"),
+            "page_text",
+            _latest_version().alias("version"),
+            _of_tag("p").alias("paragraphs"),
+            _of_tag("ul").alias("lists"),
+            _of_tag("li").alias("list_items"),
         )
+        .withColumn("anchors", _anchor_indexes(F.col("paragraphs")))
+        .withColumn("lists", F.transform("lists", lambda ul: F.struct(ul["pos"].alias("pos"), items(ul).alias("items"))))
+    )
+    paragraphs, anchors = F.col("paragraphs"), F.col("anchors")
+    purpose = F.try_element_at(_after_anchors(paragraphs, anchors, 1, 1), F.lit(-1))
+    extra = _after_anchors(paragraphs, anchors, 2, 2)
+    anchor_positions = F.transform(anchors, lambda i: F.get(paragraphs, i)["pos"])
+    return parts.select(
+        "page_id",
+        F.coalesce("version", F.lit(NOT_FOUND)).alias("latest_driver_version"),
+        F.coalesce(bind(purpose, element_text), F.lit(NO_PURPOSE)).alias("purpose"),
+        F.coalesce(bind(F.get(extra, F.lit(0)), element_text), F.lit("")).alias("additional_info_1"),
+        F.coalesce(bind(F.get(extra, F.lit(1)), element_text), F.lit("")).alias("additional_info_2"),
+        _adapters_text(anchor_positions, F.col("lists")).alias("supported_adapters"),
     )

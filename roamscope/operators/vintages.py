@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamscope.functions.arrays import bind
+from roamscope.sources.html_elements import element_text
 
 NOT_FOUND = "Not Found"
 RESULTS_GRID_ID = "resultsGrid"
@@ -16,81 +17,51 @@ LAST_UPDATED_CELL = 5
 _ROW_GROUPS = ("tbody", "thead", "tfoot")
 
 
-def first_hit_dates(elements: DataFrame) -> DataFrame:
-    """Per captured page, the "Last Updated" text of its first search hit.
+def first_hit_dates(captures: DataFrame) -> DataFrame:
+    """Captured pages with a search hit, and the "Last Updated" text of the
+    first one as ``vintage_text``.
 
-    ``elements`` is the element table of the catalog pages.  The table,
-    row and cell elements of each page are gathered into one ordered array
-    (a single pass over the element table, grouped by page) and searched
-    there: the first table with the results-grid id, its second row
-    (directly inside it or inside a row group), that row's fifth cell.
-    Pages with no grid, a header-only grid or no fifth cell give no row.
+    ``captures`` are parsed pages (``html_elements.parsed_pages``) and keep
+    their other columns.  The date is found in the first table with the
+    results-grid id, its second row (directly inside it or inside a row
+    group), that row's fifth cell.  Pages with no grid, a header-only grid or
+    no fifth cell give no row.
     """
-    cells = elements.where(F.col("tag").isin("table", "tr", "td")).select(
-        "page_id",
-        F.struct(
-            "pos",
-            "tag",
-            "elem_id",
-            "parent_pos",
-            "parent_tag",
-            F.try_element_at("ancestors", F.lit(-2)).alias("grandparent_pos"),
-            "sibling_no",
-            "text",
-        ).alias("e"),
-    )
-    pages = cells.groupBy("page_id").agg(F.sort_array(F.collect_list("e")).alias("els"))
-    els = F.col("els")
 
-    def in_grid(grid_pos: Column) -> Column:
-        rows = F.filter(
-            els,
-            lambda e: (e["tag"] == "tr")
-            & (
-                (e["parent_pos"] == grid_pos)
-                | (e["parent_tag"].isin(*_ROW_GROUPS) & (e["grandparent_pos"] == grid_pos))
-            ),
-        )
-        return bind(
-            F.get(rows, FIRST_HIT_ROW - 1)["pos"],
-            lambda row_pos: F.get(
-                F.filter(
-                    els,
-                    lambda e: (e["tag"] == "td")
-                    & (e["parent_pos"] == row_pos)
-                    & (e["sibling_no"] == LAST_UPDATED_CELL),
-                ),
-                0,
-            )["text"],
-        )
+    def grid_rows(grid: Column) -> Column:
+        in_group = lambda e: e["parent_tag"].isin(*_ROW_GROUPS) & (F.get("elements", e["parent_pos"] - 1)["parent_pos"] == grid)
+        return F.filter("elements", lambda e: (e["tag"] == "tr") & ((e["parent_pos"] == grid) | in_group(e)))
+
+    def date_cell(row: Column) -> Column:
+        is_date = lambda e: (e["tag"] == "td") & (e["parent_pos"] == row) & (e["sibling_no"] == LAST_UPDATED_CELL)
+        return F.get(F.filter("elements", is_date), 0)
 
-    grid = F.get(F.filter(els, lambda e: (e["tag"] == "table") & (e["elem_id"] == RESULTS_GRID_ID)), 0)
-    hit = pages.select("page_id", F.trim(bind(grid["pos"], in_grid)).alias("vintage_text"))
-    return hit.where(F.col("vintage_text").isNotNull())
+    grid = F.get(F.filter("elements", lambda e: (e["tag"] == "table") & (e["elem_id"] == RESULTS_GRID_ID)), 0)["pos"]
+    row = bind(grid, lambda pos: F.get(grid_rows(pos), FIRST_HIT_ROW - 1)["pos"])
+    text = bind(bind(row, date_cell), element_text)
+    return captures.withColumn("vintage_text", F.trim(text)).drop("page_text", "elements").where("vintage_text IS NOT NULL")
 
 
-def latest_hit_dates(captures: DataFrame, elements: DataFrame) -> DataFrame:
+def latest_hit_dates(captures: DataFrame) -> DataFrame:
     """Per searched key: ``adapter_driver`` and the first-hit date text of
     its latest capture that has a hit (ties go to the greater capture id).
 
-    ``captures`` has ``capture_id``, ``search_text`` and ``captured_at``;
-    ``elements`` is their element table keyed by ``capture_id``.  Keys
-    whose captures never had a hit are absent.
+    ``captures`` are parsed pages with ``capture_id``, ``search_text`` and
+    ``captured_at``.  Keys whose captures never had a hit are absent.
     """
-    hits = captures.select(
-        F.col("capture_id").alias("page_id"), F.col("search_text").alias("adapter_driver"), "captured_at"
-    ).join(first_hit_dates(elements), "page_id")
-    return hits.groupBy("adapter_driver").agg(
-        F.max_by("vintage_text", F.struct("captured_at", "page_id")).alias("vintage_text")
+    return (
+        first_hit_dates(captures)
+        .groupBy(F.col("search_text").alias("adapter_driver"))
+        .agg(F.max_by("vintage_text", F.struct("captured_at", "capture_id")).alias("vintage_text"))
     )
 
 
-def catalog_vintages(keys: DataFrame, captures: DataFrame, elements: DataFrame) -> DataFrame:
+def catalog_vintages(keys: DataFrame, dates: DataFrame) -> DataFrame:
     """One row per key of ``keys``: ``adapter_driver`` and ``vintage_text``,
-    ``Not Found`` for keys without a hit (see :func:`latest_hit_dates`)."""
+    ``Not Found`` for keys without a hit in ``dates`` (:func:`latest_hit_dates`)."""
     return (
         keys.select("adapter_driver")
         .distinct()
-        .join(latest_hit_dates(captures, elements), "adapter_driver", "left")
+        .join(dates, "adapter_driver", "left")
         .select("adapter_driver", F.coalesce("vintage_text", F.lit(NOT_FOUND)).alias("vintage_text"))
     )

@@ -105,16 +105,14 @@ def fleet_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sc.fleet_scorecard(scorecard_history(spark, tables_dir), read_deny_list(spark, tables_dir))
 
 
-def _hit_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    captures = read_table(spark, tables_dir, CATALOG_PAGES)
-    return latest_hit_dates(captures, html.html_elements(captures, "capture_id"))
+def catalog_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Release-date text of every searched key with a catalog hit."""
+    return latest_hit_dates(html.parsed_pages(read_table(spark, tables_dir, CATALOG_PAGES)))
 
 
 def driver_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Release-date text of every scorecard key, ``Not Found`` when unknown."""
-    captures = read_table(spark, tables_dir, CATALOG_PAGES)
-    elements = html.html_elements(captures, "capture_id")
-    return catalog_vintages(fleet_scorecard(spark, tables_dir), captures, elements)
+    return catalog_vintages(fleet_scorecard(spark, tables_dir), catalog_dates(spark, tables_dir))
 
 
 def enriched_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +120,7 @@ def enriched_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Release dates are looked up for every searched key rather than for the
     scorecard's keys, so the scorecard is computed once, not twice."""
-    return sc.with_vintage(fleet_scorecard(spark, tables_dir), _hit_dates(spark, tables_dir))
+    return sc.with_vintage(fleet_scorecard(spark, tables_dir), catalog_dates(spark, tables_dir))
 
 
 def manufacturer_share(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,15 +180,11 @@ def html_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Element table of all captured pages; ``source`` names the page table."""
     release = read_table(spark, tables_dir, RELEASE_PAGES)
     catalog = read_table(spark, tables_dir, CATALOG_PAGES)
-    return (
-        html.html_elements(release, "page_id")
-        .withColumn("source", F.lit(RELEASE_PAGES))
-        .unionByName(html.html_elements(catalog, "capture_id").withColumn("source", F.lit(CATALOG_PAGES)))
-        .select("source", *html.ELEMENT_SCHEMA.fieldNames())
+    return html.html_elements(release, "page_id").select(F.lit(RELEASE_PAGES).alias("source"), "*").unionByName(
+        html.html_elements(catalog, "capture_id").select(F.lit(CATALOG_PAGES).alias("source"), "*")
     )
 
 
 def release_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Release notes of every captured release page."""
-    pages = read_table(spark, tables_dir, RELEASE_PAGES)
-    return notes.release_notes(pages, html.html_elements(pages, "page_id"))
+    return notes.release_notes(html.parsed_pages(read_table(spark, tables_dir, RELEASE_PAGES).select("page_id", "html")))

@@ -1,32 +1,33 @@
-"""Captured web pages exploded into an element table.
-
-Each page becomes one row per element, in document order:
-
-==============  =====================================================
-``page_id``     page key
-``pos``         1-based position of the element's start tag
-``end_pos``     position of its last descendant (``pos`` if it has none)
-``depth``       nesting depth, 0 for top-level elements
-``parent_pos``  position of the enclosing element, null at the top
-``parent_tag``  tag of the enclosing element, null at the top
-``ancestors``   positions of all enclosing elements, outermost first
-``tag``         lower-case tag name
-``elem_id``     value of the ``id`` attribute, or null
-``sibling_no``  1-based index among the parent's children of this tag
-``text``        the element's text (see below)
-==============  =====================================================
+"""Captured web pages parsed into their elements.
+
+Each page stays one row: ``page_text`` holds all its text and ``elements``
+one struct per element, in document order (the element at ``pos`` is item
+``pos`` of the array):
+
+===============  ====================================================
+``pos``          1-based position of the element's start tag
+``end_pos``      position of its last descendant (``pos`` if it has none)
+``depth``        nesting depth, 0 for top-level elements
+``parent_pos``   position of the enclosing element, null at the top
+``parent_tag``   tag of the enclosing element, null at the top
+``tag``          lower-case tag name
+``elem_id``      value of the ``id`` attribute, or null
+``sibling_no``   1-based index among the parent's children of this tag
+``text_start``   where the element's text starts in ``page_text``, from 0
+``text_length``  its length in characters
+===============  ====================================================
 
 An element's text is its text nodes, each stripped of white space and
 joined with no separator, with entities decoded; text inside ``script``,
-``style`` and ``template`` and comments do not count.  Unclosed tags stay
-open until an enclosing element closes; a stray end tag is ignored; void
-elements (``br``, ``img``, ``input`` ...) never hold children.
-
-With the table in hand, extraction is Spark expressions: select elements
-by tag and id, gather a page's relevant elements into one ordered array,
-and relate them by ``pos`` / ``parent_pos`` / ``ancestors`` with array
-functions.  Parsing runs in ``mapInArrow`` over Arrow batches of pages; a
-page is parsed whole by one task and pages never meet.
+``style`` and ``template`` and comments do not count.  It is one stretch of
+the page's text, so a page takes memory in proportion to its size, however
+deeply it nests.  Unclosed tags stay open until an enclosing element closes;
+a stray end tag is ignored; void elements (``br``, ``img``, ``input`` ...)
+never hold children.
+
+Extraction is Spark expressions over the row's array: an element lies inside
+another if its ``pos`` is in that one's (``pos``, ``end_pos``].  Nothing is
+shuffled between parsing and extraction.
 """
 
 from __future__ import annotations
@@ -35,10 +36,10 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
 # Elements that never have content (HTML void elements).
 VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input keygen link menuitem meta param source track wbr "
@@ -47,37 +48,19 @@ VOID_ELEMENTS = frozenset(
 # Elements whose text is not part of the visible text.
 HIDDEN_TEXT_ELEMENTS = frozenset(("script", "style", "template"))
 
-ELEMENT_SCHEMA = T.StructType(
-    [
-        T.StructField("page_id", T.LongType(), False),
-        T.StructField("pos", T.IntegerType(), False),
-        T.StructField("end_pos", T.IntegerType(), False),
-        T.StructField("depth", T.IntegerType(), False),
-        T.StructField("parent_pos", T.IntegerType(), True),
-        T.StructField("parent_tag", T.StringType(), True),
-        T.StructField("ancestors", T.ArrayType(T.IntegerType(), False), False),
-        T.StructField("tag", T.StringType(), False),
-        T.StructField("elem_id", T.StringType(), True),
-        T.StructField("sibling_no", T.IntegerType(), False),
-        T.StructField("text", T.StringType(), False),
-    ]
-)
-
-_ARROW_SCHEMA = pa.schema(
-    [
-        pa.field("page_id", pa.int64(), False),
-        pa.field("pos", pa.int32(), False),
-        pa.field("end_pos", pa.int32(), False),
-        pa.field("depth", pa.int32(), False),
-        pa.field("parent_pos", pa.int32(), True),
-        pa.field("parent_tag", pa.string(), True),
-        pa.field("ancestors", pa.list_(pa.field("element", pa.int32(), False)), False),
-        pa.field("tag", pa.string(), False),
-        pa.field("elem_id", pa.string(), True),
-        pa.field("sibling_no", pa.int32(), False),
-        pa.field("text", pa.string(), False),
-    ]
-)
+ELEMENT_FIELDS = {
+    "pos": "INT",
+    "end_pos": "INT",
+    "depth": "INT",
+    "parent_pos": "INT",
+    "parent_tag": "STRING",
+    "tag": "STRING",
+    "elem_id": "STRING",
+    "sibling_no": "INT",
+    "text_start": "INT",
+    "text_length": "INT",
+}
+PARSED_SCHEMA = "page_text STRING, elements ARRAY<STRUCT<" + ", ".join(f"{n}: {t}" for n, t in ELEMENT_FIELDS.items()) + ">>"
 
 
 class _ElementCollector(HTMLParser):
@@ -85,34 +68,31 @@ class _ElementCollector(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        # Open elements: (tag, row index, first text node index, child tag counts).
-        self.stack: list[tuple[str, int, int, dict[str, int]]] = []
+        # Open elements: (tag, row index, child tag counts).
+        self.stack: list[tuple[str, int, dict[str, int]]] = []
         self.top_counts: dict[str, int] = {}
         self.rows: list[list] = []
         self.texts: list[str] = []
+        self.length = 0
         self.hidden = 0
 
     def _open(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
-        counts = self.stack[-1][3] if self.stack else self.top_counts
+        counts = self.stack[-1][2] if self.stack else self.top_counts
         counts[tag] = counts.get(tag, 0) + 1
         elem_id = None
         for name, value in attrs:
             if name == "id":
                 elem_id = value if value is not None else ""
         pos = len(self.rows) + 1
-        ancestors = [self.rows[entry[1]][0] for entry in self.stack]
-        parent_tag = self.stack[-1][0] if self.stack else None
-        self.rows.append(
-            [pos, pos, len(self.stack), ancestors[-1] if ancestors else None, parent_tag, ancestors, tag, elem_id,
-             counts[tag], ""]
-        )
+        parent_tag, parent_pos = (self.stack[-1][0], self.stack[-1][1] + 1) if self.stack else (None, None)
+        self.rows.append([pos, pos, len(self.stack), parent_pos, parent_tag, tag, elem_id, counts[tag], self.length, 0])
         return len(self.rows) - 1
 
-    def _close(self, entry: tuple[str, int, int, dict[str, int]]) -> None:
-        tag, index, first_text, _ = entry
+    def _close(self, entry: tuple[str, int, dict[str, int]]) -> None:
+        tag, index, _ = entry
         row = self.rows[index]
         row[1] = len(self.rows)
-        row[9] = "".join(self.texts[first_text:])
+        row[9] = self.length - row[8]
         if tag in HIDDEN_TEXT_ELEMENTS:
             self.hidden -= 1
 
@@ -122,7 +102,7 @@ class _ElementCollector(HTMLParser):
             return
         if tag in HIDDEN_TEXT_ELEMENTS:
             self.hidden += 1
-        self.stack.append((tag, index, len(self.texts), {}))
+        self.stack.append((tag, index, {}))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self._open(tag, attrs)
@@ -140,56 +120,80 @@ class _ElementCollector(HTMLParser):
         text = data.strip()
         if text:
             self.texts.append(text)
+            self.length += len(text)
 
-    def finish(self) -> list[list]:
+    def finish(self) -> tuple[str, list[list]]:
         self.close()
         while self.stack:
             self._close(self.stack.pop())
-        return self.rows
+        return "".join(self.texts), self.rows
 
 
-def parse_elements(html: str | None) -> list[list]:
-    """Element rows of one page (without the page key)."""
+def parse_elements(html: str | None) -> tuple[str, list[list]]:
+    """A page's text and its elements, each a list of ELEMENT_FIELDS."""
     if not html:
-        return []
+        return "", []
     collector = _ElementCollector()
     collector.feed(html)
     return collector.finish()
 
 
-# Output rows gathered before a batch is handed back to Spark; keeps the
-# Python worker's memory bounded however many elements the pages hold.
-OUTPUT_BATCH_ROWS = 50_000
+# Elements gathered before a batch is handed back to Spark; keeps the Python
+# worker's memory bounded however many elements the pages hold.
+OUTPUT_BATCH_ELEMENTS = 50_000
 
 
-def _to_batch(columns: list[list]) -> pa.RecordBatch:
+def _with_elements(batch: pa.RecordBatch, texts: list[str], offsets: list[int], elements: list[list]) -> pa.RecordBatch:
+    """The batch's columns but the last, with the parsed columns."""
+    kinds = [pa.int32() if kind == "INT" else pa.string() for kind in ELEMENT_FIELDS.values()]
+    columns = list(zip(*elements)) or [()] * len(kinds)
+    structs = pa.StructArray.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], list(ELEMENT_FIELDS))
+    lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), structs)
+    kept = batch.num_columns - 1
     return pa.RecordBatch.from_arrays(
-        [pa.array(values, type=field.type) for values, field in zip(columns, _ARROW_SCHEMA)],
-        schema=_ARROW_SCHEMA,
+        [*batch.columns[:kept], pa.array(texts, pa.string()), lists], [*batch.schema.names[:kept], "page_text", "elements"]
     )
 
 
-def _explode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    columns: list[list] = [[] for _ in _ARROW_SCHEMA]
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for page_id, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            if page_id is None:
-                continue
-            for row in parse_elements(html):
-                columns[0].append(page_id)
-                for i, value in enumerate(row):
-                    columns[i + 1].append(value)
-            if len(columns[0]) >= OUTPUT_BATCH_ROWS:
-                yield _to_batch(columns)
-                columns = [[] for _ in _ARROW_SCHEMA]
-    if columns[0]:
-        yield _to_batch(columns)
+        start, texts, offsets, elements = 0, [], [0], []
+        for html in batch.column(batch.num_columns - 1):
+            text, rows = parse_elements(html.as_py())
+            texts.append(text)
+            elements += rows
+            offsets.append(len(elements))
+            if len(elements) >= OUTPUT_BATCH_ELEMENTS:
+                yield _with_elements(batch.slice(start, len(texts)), texts, offsets, elements)
+                start, texts, offsets, elements = start + len(texts), [], [0], []
+        if texts:
+            yield _with_elements(batch.slice(start), texts, offsets, elements)
+
+
+def parsed_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
+    """``pages`` with ``page_text`` and ``elements`` in place of the HTML
+    column.  A page without HTML has no elements."""
+    kept = [c for c in pages.columns if c != html_col]
+    schema = T.StructType([*pages.select(*kept).schema, *T.StructType.fromDDL(PARSED_SCHEMA)])
+    return pages.select(*kept, html_col).mapInArrow(_parse_batches, schema)
+
+
+def element_text(element: Column) -> Column:
+    """The text of an element of the row's page."""
+    return F.col("page_text").substr(element["text_start"] + 1, element["text_length"])
 
 
 def html_elements(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
-    """Explode ``pages`` (a key column and an HTML column) into elements."""
+    """One row per element of ``pages``: ``page_id``, the element's place in
+    its page and its ``text``."""
     source = pages.select(pages[id_col].cast("bigint").alias("page_id"), pages[html_col].alias("html"))
-    return source.mapInArrow(_explode_batches, ELEMENT_SCHEMA)
+    element = F.col("element")
+    places = [element[name].alias(name) for name in ELEMENT_FIELDS if not name.startswith("text_")]
+    return (
+        parsed_pages(source.where("page_id IS NOT NULL"))
+        .select("page_id", "page_text", F.explode("elements").alias("element"))
+        .select("page_id", *places, element_text(element).alias("text"))
+    )
 
 
 def _ship_by_value() -> None:

@@ -5,8 +5,8 @@ from __future__ import annotations
 import os
 
 from roamscope.operators.release_notes import RELEASE_NOTE_COLUMNS, release_notes
-from roamscope.operators.vintages import catalog_vintages, first_hit_dates
-from roamscope.sources.html_elements import html_elements, parse_elements
+from roamscope.operators.vintages import catalog_vintages, first_hit_dates, latest_hit_dates
+from roamscope.sources.html_elements import html_elements, parse_elements, parsed_pages
 from roamscope.sources.tables import read_table
 
 # All pages below are invented for the tests.
@@ -14,8 +14,8 @@ NESTED = "<div id='a'><p>one <b>two</b><p>three</div><br><script>var p = '</p>';
 
 
 def test_parser_nesting_text_and_ids():
-    rows = parse_elements(NESTED)
-    by_tag = [(r[6], r[0], r[1], r[3], r[9]) for r in rows]
+    text, rows = parse_elements(NESTED)
+    by_tag = [(r[5], r[0], r[1], r[3], text[r[8] : r[8] + r[9]]) for r in rows]
     assert by_tag == [
         ("div", 1, 4, None, "onetwothree"),
         ("p", 2, 4, 1, "onetwothree"),
@@ -25,12 +25,12 @@ def test_parser_nesting_text_and_ids():
         ("script", 6, 6, None, ""),
         ("p", 7, 7, None, "x & y"),
     ]
-    assert rows[0][7] == "a" and rows[1][5] == [1]
+    assert rows[0][6] == "a" and rows[1][4] == "div"
 
 
 def test_parser_ignores_stray_end_tags_and_counts_siblings():
-    rows = parse_elements("<table><tr><td>a</td></span><td>b</td><td>c</tr></table>")
-    cells = [(r[6], r[8], r[9]) for r in rows if r[6] == "td"]
+    text, rows = parse_elements("<table><tr><td>a</td></span><td>b</td><td>c</tr></table>")
+    cells = [(r[5], r[7], text[r[8] : r[8] + r[9]]) for r in rows if r[5] == "td"]
     assert cells == [("td", 1, "a"), ("td", 2, "b"), ("td", 3, "c")]
 
 
@@ -47,7 +47,7 @@ LONG_LIST_PAGE = "<p>Purpose</p><p>p</p><ul>" + "".join(f"<li>Adapter {i:03d}</l
 
 def notes(spark, pages):
     df = spark.createDataFrame(pages, "page_id long, html string")
-    return {r["page_id"]: r for r in release_notes(df, html_elements(df)).collect()}
+    return {r["page_id"]: r for r in release_notes(parsed_pages(df)).collect()}
 
 
 def test_release_notes_rules(spark):
@@ -66,6 +66,15 @@ def test_release_notes_rules(spark):
     assert got[4]["supported_adapters"] == expected and len(expected) == 325
 
 
+def test_thousands_of_unclosed_tags(spark):
+    # Made up for the test: each paragraph holds all that follow it.
+    page = "".join(f"<p>{i} " for i in range(9_999)) + "<p>Purposeless"
+    got = notes(spark, [(1, page)])[1]
+    assert got["purpose"] == "Purposeless"
+    assert got["additional_info_1"] == "".join(map(str, range(2, 9_999))) + "Purposeless"
+    assert got["supported_adapters"] == ""
+
+
 CATALOG = """<html><body><div><table class="layout"><tr><td>Results 1 - 2</td></tr></table>
 <table id="resultsGrid"><tbody><tr><td></td><td>Title</td><td>P</td><td>C</td><td>Last Updated</td></tr>
 <tr><td></td><td>t</td><td>p</td><td>c</td><td>
@@ -84,11 +93,11 @@ def test_first_hit_dates_and_vintages(spark):
         (5, "Borel - 1", dt.datetime(2025, 7, 3), "<table id='resultsGrid'><tr><td>Last Updated</td></tr></table>"),
     ]
     captures = spark.createDataFrame(pages, "capture_id long, search_text string, captured_at timestamp, html string")
-    elements = html_elements(captures, "capture_id")
-    hits = {r[0]: r[1] for r in first_hit_dates(elements).collect()}
+    parsed = parsed_pages(captures)
+    hits = {r["capture_id"]: r["vintage_text"] for r in first_hit_dates(parsed).collect()}
     assert hits == {1: "8/6/2025", 3: "2019-11-27", 4: "n/a"}
     keys = spark.createDataFrame([("Acme W6 - 1.0",), ("Acme W6 - 2.0",), ("Borel - 1",), ("Nope",)], "adapter_driver string")
-    got = {r[0]: r[1] for r in catalog_vintages(keys, captures, elements).collect()}
+    got = {r[0]: r[1] for r in catalog_vintages(keys, latest_hit_dates(parsed)).collect()}
     assert got == {"Acme W6 - 1.0": "8/6/2025", "Acme W6 - 2.0": "n/a", "Borel - 1": "Not Found", "Nope": "Not Found"}
 
 
@@ -101,7 +110,7 @@ def test_raw_web_pages_parse(spark, small_dir):
 
 def test_release_pages_table(spark, data_root):
     pages = read_table(spark, os.path.join(data_root, "odd"), "release_pages")
-    notes = release_notes(pages, html_elements(pages))
+    notes = release_notes(parsed_pages(pages))
     assert tuple(notes.columns) == RELEASE_NOTE_COLUMNS
     got = notes.collect()
     assert len(got) == pages.count()

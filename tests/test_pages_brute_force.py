@@ -17,7 +17,7 @@ from hypothesis import strategies as st
 
 from roamscope.operators.release_notes import release_notes
 from roamscope.operators.vintages import first_hit_dates
-from roamscope.sources.html_elements import VOID_ELEMENTS, html_elements
+from roamscope.sources.html_elements import VOID_ELEMENTS, parsed_pages
 from roamscope.sources.tables import read_table
 
 
@@ -115,7 +115,7 @@ def hit_by_walk(html):
 def test_release_notes_match_tree_walk(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
     pages = read_table(spark, tables, "release_pages")
-    got = {r[0]: tuple(r[1:]) for r in release_notes(pages, html_elements(pages)).collect()}
+    got = {r[0]: tuple(r[1:]) for r in release_notes(parsed_pages(pages)).collect()}
     rows = pq.read_table(os.path.join(tables, "release_pages.parquet")).to_pylist()
     assert got == {r["page_id"]: notes_by_walk(r["html"]) for r in rows}
 
@@ -124,7 +124,7 @@ def test_release_notes_match_tree_walk(spark, data_root, folder):
 def test_first_hits_match_tree_walk(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
     captures = read_table(spark, tables, "catalog_pages")
-    got = {r[0]: r[1] for r in first_hit_dates(html_elements(captures, "capture_id")).collect()}
+    got = {r["capture_id"]: r["vintage_text"] for r in first_hit_dates(parsed_pages(captures)).collect()}
     rows = pq.read_table(os.path.join(tables, "catalog_pages.parquet")).to_pylist()
     expected = {r["capture_id"]: hit_by_walk(r["html"]) for r in rows}
     assert got == {k: v for k, v in expected.items() if v is not None}
@@ -132,7 +132,7 @@ def test_first_hits_match_tree_walk(spark, data_root, folder):
 
 def test_release_note_rules_on_untidy_web_pages(spark, small_dir):
     pages = read_table(spark, small_dir, "pages").select("page_id", "html")
-    got = {r[0]: tuple(r[1:]) for r in release_notes(pages, html_elements(pages)).collect()}
+    got = {r[0]: tuple(r[1:]) for r in release_notes(parsed_pages(pages)).collect()}
     rows = pq.read_table(os.path.join(small_dir, "pages.parquet"), columns=["page_id", "html"]).to_pylist()
     assert got == {r["page_id"]: notes_by_walk(r["html"] or "") for r in rows}
 
@@ -160,5 +160,5 @@ def _fragment():
 def test_generated_pages_match_tree_walk(spark, documents):
     # Made-up page fragments with random nesting and unclosed tags.
     pages = spark.createDataFrame(list(enumerate(documents)), "page_id long, html string")
-    got = {r[0]: tuple(r[1:]) for r in release_notes(pages, html_elements(pages)).collect()}
+    got = {r[0]: tuple(r[1:]) for r in release_notes(parsed_pages(pages)).collect()}
     assert got == {i: notes_by_walk(html) for i, html in enumerate(documents)}
