@@ -113,10 +113,10 @@ def impact_report(poor: DataFrame, enriched: DataFrame, above: float = GOOD_ABOV
     undated last), or a placeholder line when there are none.
 
     ``line_no`` numbers the lines within each account.  The plan is one
-    pipeline over ``poor``: poor lines are gathered per account (a list
-    bounded by the number of keys, not by raw rows), the account's
-    adapters are matched with the scorecard, and the lines are laid out
-    from arrays, so ``poor`` is computed once and no window is needed.
+    pipeline over ``poor``, which is computed once: an account's poor lines
+    are gathered (bounded by the number of keys, not by raw rows) and travel
+    in a row of their own beside one row for each adapter, which meets the
+    scorecard.
     """
     gathered = poor.groupBy("account_id", "account_name").agg(
         F.sort_array(
@@ -147,11 +147,17 @@ def impact_report(poor: DataFrame, enriched: DataFrame, above: float = GOOD_ABOV
             "driver_vintage",
         ).alias("g"),
     )
-    per_adapter = gathered.select(
-        "account_id", "account_name", "bad", "total_clients", "total_critical", F.explode("adapters").alias("_adapter")
-    ).join(good, "_adapter", "left")
-    accounts = per_adapter.groupBy("account_id", "account_name", "bad", "total_clients", "total_critical").agg(
-        F.sort_array(F.collect_list("g")).alias("good")
+    # Place 0 has no adapter and carries the account's own lines.
+    places = gathered.select("*", F.posexplode(F.concat(F.array(F.lit(None).cast("string")), "adapters")).alias("place", "_adapter"))
+    own = [F.when(F.col("place") == 0, F.col(c)).alias(c) for c in ("bad", "total_clients", "total_critical")]
+    accounts = (
+        places.select("account_id", "account_name", "_adapter", *own)
+        .join(good, "_adapter", "left")
+        .groupBy("account_id", "account_name")
+        .agg(
+            *[F.first(c, ignorenulls=True).alias(c) for c in ("bad", "total_clients", "total_critical")],
+            F.sort_array(F.collect_list("g")).alias("good"),
+        )
     )
     line = "struct<section:string,label:string,client_count:bigint,critical_minutes:bigint," \
         "total_samples:bigint,score_pct:double,driver_vintage:date>"

@@ -2,7 +2,8 @@
 
 Jobs: ``snapshots`` (daily snapshot partitions), ``legacy`` (validate and
 import legacy snapshot files, quarantine rejected ones), ``dashboard``
-(scorecard and dashboard figures), ``release-notes`` (release notes CSV),
+(scorecard and dashboard figures; run after ``snapshots`` with the same
+``--out``), ``release-notes`` (release notes CSV),
 ``accounts`` (per-account reports; run after ``dashboard`` with the same
 ``--out``).
 """
@@ -34,7 +35,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "legacy":
         runners.run_legacy_import(spark, args.tables, args.out, args.replace)
     elif args.job == "dashboard":
-        runners.run_dashboard(spark, args.tables, args.out, args.replace)
+        runners.run_dashboard(spark, args.tables, args.out, os.path.join(args.out, "snapshots"), args.replace)
     elif args.job == "release-notes":
         runners.run_release_notes(spark, args.tables, os.path.join(args.out, "release_notes"), args.replace)
     else:

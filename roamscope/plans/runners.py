@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 
 from roamscope.operators import accounts as acct
 from roamscope.operators import scorecard as sc
-from roamscope.operators.vintages import catalog_vintages, latest_hit_dates
+from roamscope.operators.snapshots import snapshot_history
+from roamscope.operators.vintages import catalog_vintages
 from roamscope.plans import jobs
 from roamscope.session import checkpoint_dir
 from roamscope.sinks import writers
-from roamscope.sources import html_elements as html
 from roamscope.sources import legacy
-from roamscope.sources.tables import CATALOG_PAGES, LEGACY_SNAPSHOT_FILES, PERCENT_HEADER, read_deny_list, read_roster, read_table
+from roamscope.sources.tables import LEGACY_SNAPSHOT_FILES, PERCENT_HEADER, read_deny_list, read_roster, read_table
 
 
 def _stage_root(spark: SparkSession) -> str:
@@ -53,10 +53,13 @@ def run_legacy_import(spark: SparkSession, tables_dir: str, out_dir: str, replac
     whole with their reason (quarantine).
 
     Validation runs once; its result is staged and the three outputs read
-    it back.
+    it back.  Without any snapshot file nothing is written, so that earlier
+    outputs stay.
     """
     files = read_table(spark, tables_dir, LEGACY_SNAPSHOT_FILES)
     validated = _stage(spark, legacy.validated_snapshot_files(files), _stage_root(spark), "legacy_validated")
+    if validated.isEmpty():
+        return {}
     paths = {name: os.path.join(out_dir, name) for name in ("legacy_snapshots", "legacy_rejects", "legacy_quarantine")}
     readable = validated.where(F.col("reason").isNull() | (F.col("reason") == legacy.MISSING_PERCENT))
     (
@@ -78,25 +81,32 @@ def run_release_notes(spark: SparkSession, tables_dir: str, path: str, replace:
     writers.write_csv(jobs.release_notes(spark, tables_dir), path, single_file=True, order=["page_id"], replace=replace)
 
 
-def run_dashboard(spark: SparkSession, tables_dir: str, out_dir: str, replace: bool = False) -> dict[str, str]:
+def run_dashboard(
+    spark: SparkSession, tables_dir: str, out_dir: str, snapshot_dir: str, replace: bool = False
+) -> dict[str, str]:
     """Scorecard, release dates, enriched scorecard, shares, totals and
     critical time, written under ``out_dir`` (replacing earlier outputs only
-    with ``replace``).  Returns the output paths.  Release notes are their
-    own job (:func:`run_release_notes`)."""
+    with ``replace``).  Returns the output paths.
+
+    Telemetry comes from the daily snapshots that :func:`run_daily_snapshots`
+    or the stream keeps in ``snapshot_dir``; no payload is parsed again.
+    Without any history nothing is written, so that earlier outputs stay.
+    """
     root = _stage_root(spark)
-    deny = read_deny_list(spark, tables_dir)
-    card = _stage(spark, sc.fleet_scorecard(jobs.scorecard_history(spark, tables_dir), deny), root, "scorecard")
-    if card.isEmpty():
-        # No history at all: write nothing, so earlier dashboard outputs stay.
+    snapshots = writers.read_snapshots(spark, snapshot_dir)
+    files = read_table(spark, tables_dir, LEGACY_SNAPSHOT_FILES)
+    everything = _stage(spark, snapshot_history(snapshots, legacy.legacy_critical_history(files)), root, "history")
+    if everything.isEmpty():
         return {}
-    captures = read_table(spark, tables_dir, CATALOG_PAGES)
-    elements = html.html_elements(captures, "capture_id")
-    vintages = catalog_vintages(card, captures, elements)
-    enriched = _stage(spark, sc.with_vintage(card, latest_hit_dates(captures, elements)), root, "enriched")
+    history = snapshot_history(snapshots, legacy.legacy_scorecard_history(files))
+    card = _stage(spark, sc.fleet_scorecard(history, read_deny_list(spark, tables_dir)), root, "scorecard")
+    dates = _stage(spark, jobs.catalog_dates(spark, tables_dir), root, "catalog_dates")
+    vintages = catalog_vintages(card, dates)
+    enriched = _stage(spark, sc.with_vintage(card, dates), root, "enriched")
     order = ["score_pct", "adapter_driver"]
     paths = {name: os.path.join(out_dir, name) for name in (
-        "scorecard", "vintages", "enriched", "enriched_csv", "enriched_json", "manufacturers", "total_samples",
-        "critical_time")}
+        "scorecard", "vintages", "enriched", "enriched_csv", "enriched_json", "enriched_array", "manufacturers",
+        "total_samples", "critical_time")}
     enriched.write.mode("overwrite" if replace else "errorifexists").parquet(paths["enriched"])
     writers.write_csv(writers.with_display_headers(card), paths["scorecard"], single_file=True,
                       order=[PERCENT_HEADER, "Adapter-Driver"], replace=replace)
@@ -104,10 +114,11 @@ def run_dashboard(spark: SparkSession, tables_dir: str, out_dir: str, replace: b
     writers.write_csv(writers.with_display_headers(enriched), paths["enriched_csv"], single_file=True,
                       order=[PERCENT_HEADER, "Adapter-Driver"], replace=replace)
     writers.write_json_records(enriched.orderBy(*order), paths["enriched_json"], single_file=True, replace=replace)
+    writers.write_json_array(enriched, paths["enriched_array"], order=order, replace=replace)
     writers.write_csv(sc.manufacturer_share(enriched), paths["manufacturers"], single_file=True,
                       order=[F.desc("percentage"), "manufacturer"], replace=replace)
     writers.write_csv(sc.total_samples(enriched), paths["total_samples"], single_file=True, replace=replace)
-    writers.write_json_object(sc.critical_time(jobs.critical_history(spark, tables_dir)), paths["critical_time"], replace=replace)
+    writers.write_json_object(sc.critical_time(everything), paths["critical_time"], replace=replace)
     return paths
 
 

@@ -4,7 +4,8 @@
   ``replace=True`` a rerun replaces only the days it carries, and an empty
   input changes nothing.
 * :func:`write_csv` and :func:`write_json_records` export tables with a
-  header / one object per line.  ``single_file`` gathers the rows into one
+  header / one object per line, :func:`write_json_array` as one array.
+  ``single_file`` gathers the rows into one
   part file and is meant only for results bounded by the number of keys
   (scorecards, shares, release notes), never for raw data.
 * :func:`write_json_object` writes a one-row result as one indented object.
@@ -18,7 +19,7 @@ is passed: replacing is always the caller's explicit choice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamscope.functions.text import format_percent, thousands
@@ -107,6 +108,12 @@ def write_snapshots(
     )
 
 
+def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """The stored daily snapshots, without the rows that only mark a day as
+    empty: these have no driver."""
+    return spark.read.parquet(path).where("driver IS NOT NULL")
+
+
 def write_csv(
     df: DataFrame,
     path: str,
@@ -127,6 +134,19 @@ def write_json_records(df: DataFrame, path: str, single_file: bool = False, repl
     out.write.mode(_mode(replace)).option("ignoreNullFields", "false").json(path)
 
 
+def write_json_array(df: DataFrame, *paths: str, order: list[str], replace: bool = False) -> None:
+    """All rows as one indented JSON array, written to every path.
+
+    For exports bounded by the number of keys: the array is one value.  Rows
+    are sorted by the columns ``order``; null fields are written.
+    """
+    ordered = F.sort_array(F.collect_list(F.struct(F.struct(*order).alias("place"), F.struct(*df.columns).alias("record"))))
+    records = F.transform(ordered, lambda row: row["record"])
+    array = df.agg(F.to_json(records, {"pretty": "true", "ignoreNullFields": "false"}).alias("value"))
+    for path in paths:
+        array.coalesce(1).write.mode(_mode(replace)).text(path)
+
+
 def write_json_object(one_row: DataFrame, path: str, replace: bool = False) -> None:
     """A one-row result as one indented JSON object."""
     text = one_row.select(F.to_json(F.struct(*one_row.columns), {"pretty": "true"}).alias("value"))

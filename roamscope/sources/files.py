@@ -37,6 +37,22 @@ def read_per_key(spark: SparkSession, folder: str, key: str = "slug") -> DataFra
     )
 
 
+def read_account_files(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
+    """Per-account CSV exports named ``<prefix><slug>.csv``, as one table.
+
+    ``slug``, the account's file-safe name, comes from the file name; all
+    columns are text.  The files share one header.
+    """
+    name = F.url_decode(F.element_at(F.split("_metadata.file_path", "/"), -1))
+    return (
+        spark.read.option("header", "true")
+        .option("escape", '"')
+        .option("pathGlobFilter", f"{prefix}*.csv")
+        .csv(folder)
+        .select("*", name.substr(F.lit(len(prefix) + 1), F.length(name) - len(prefix + ".csv")).alias("slug"))
+    )
+
+
 def normalise_headers(df: DataFrame) -> DataFrame:
     """Column names trimmed and lower-cased, as written by other tools."""
     return df.toDF(*[c.strip().lower() for c in df.columns])

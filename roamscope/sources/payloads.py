@@ -28,9 +28,28 @@ PAGE_KEY = ("account_id", "observed_date", "page_no")
 
 # The part of a response body that is read: its entries, kept as VARIANT so
 # that an absent field and an explicit null stay apart.
-RESPONSE_SCHEMA = "results array<variant>"
+RESPONSE_SCHEMA = "array<struct<results: array<variant>>>"
 
 
+def response_entries(body: Column) -> Column:
+    """The entries of a usable response body, null for any other text.
+
+    Usable is one JSON object, with nothing after it, whose ``results`` is an
+    array (possibly empty; if the key is given twice, the last one counts).
+    An entry that repeats a key of its own makes the response unusable.
+    """
+    read = only_value(body, RESPONSE_SCHEMA)
+    return F.when(F.size(read) == 2, F.get(read, F.lit(0))["results"])
+
+
+def only_value(text: Column, schema: str) -> Column:
+    """``text`` read as the first of two items of a JSON array of ``schema``.
+
+    The array has two items if and only if the text is one JSON value: what
+    follows the value is an error, a further item, or ends the array early.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit(", {}]")), schema)
+
 
 def _text_field(obj: Column, name: str) -> Column:
     """Text field with the ``Unknown`` default for an absent key only."""
@@ -47,8 +66,7 @@ def latest_usable_pages(payloads: DataFrame, metric_type: str = METRIC) -> DataF
     """One row per (account, observed day, page): the entries of its latest
     usable response, as ``results`` (``array<variant>``).
 
-    Usable means HTTP 200 and a JSON object whose ``results`` is an array
-    (possibly empty; a key given twice counts with its last value).  Among
+    Usable means HTTP 200 and a usable body (:func:`response_entries`).  Among
     usable attempts the latest ``fetched_at`` wins, then the highest
     ``fetch_id``, so verbatim copies and same-instant re-fetches resolve
     the same way on every run.
@@ -61,10 +79,7 @@ def latest_usable_pages(payloads: DataFrame, metric_type: str = METRIC) -> DataF
     landed = payloads.where((F.col("metric_type") == metric_type) & (F.col("http_status") == 200)).select(
         *PAGE_KEY, "fetched_at", "fetch_id", "body"
     )
-    # Jackson reads each entry of ``results`` straight into a VARIANT value;
-    # a body that is not a JSON object with a ``results`` array gives null.
-    results = F.from_json(F.col("body"), RESPONSE_SCHEMA)["results"]
-    parsed = landed.select(*PAGE_KEY, "fetched_at", "fetch_id", results.alias("results"))
+    parsed = landed.select(*PAGE_KEY, "fetched_at", "fetch_id", response_entries(F.col("body")).alias("results"))
     # Usable attempts outrank failed ones; a page with none keeps a null
     # and is dropped after the pick.
     picked = parsed.groupBy(*PAGE_KEY).agg(
@@ -155,12 +170,12 @@ def fetch_audit(payloads: DataFrame, metric_type: str = METRIC) -> DataFrame:
     splits the join for a page with a great many attempts.
     """
     landed = payloads.where(F.col("metric_type") == metric_type)
-    doc = F.try_parse_json(F.col("body"))
     reason = (
         F.when(F.col("http_status") != 200, F.lit("http_error"))
         .when(F.col("body").isNull(), F.lit("empty_body"))
-        .when(doc.isNull(), F.lit("invalid_json"))
-        .when(F.try_variant_get(doc, "$.results", "array<variant>").isNull(), F.lit("no_results_array"))
+        .when(response_entries(F.col("body")).isNotNull(), F.lit(None))
+        .when(F.size(only_value(F.col("body"), "array<variant>")) == 2, F.lit("no_results_array"))
+        .otherwise(F.lit("invalid_json"))
     )
     attempts = landed.select(
         *PAGE_KEY, "fetch_id", "fetched_at", "http_status", reason.alias("failure")

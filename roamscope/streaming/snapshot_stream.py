@@ -31,11 +31,17 @@ PAYLOAD_SCHEMA = SCHEMAS[PAYLOADS]
 
 def refresh_days(spark: SparkSession, landed_dir: str, snapshot_dir: str, touched: DataFrame) -> None:
     """Rebuild and replace the snapshots of the days listed in ``touched``
-    (column ``observed_date``) from everything landed for those days."""
+    (column ``observed_date``) from everything landed for those days.
+
+    A day that a correction leaves without observations is replaced too: one
+    row without a driver marks it as empty (see ``writers.read_snapshots``).
+    """
     days = touched.select("observed_date").distinct()
     landed = spark.read.schema(PAYLOAD_SCHEMA).parquet(landed_dir)
     relevant = landed.join(days, "observed_date", "left_semi")
-    write_snapshots(daily_snapshot(client_observations(relevant)), snapshot_dir, replace=True)
+    rebuilt = daily_snapshot(client_observations(relevant))
+    every_day = days.withColumnRenamed("observed_date", "snapshot_date").join(rebuilt, "snapshot_date", "left")
+    write_snapshots(every_day, snapshot_dir, replace=True)
 
 
 def start_snapshot_stream(

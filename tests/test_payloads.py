@@ -10,7 +10,7 @@ import datetime as dt
 import json
 
 from roamscope.operators.snapshots import daily_snapshot
-from roamscope.sources.payloads import fetch_audit, latest_usable_pages, client_observations
+from roamscope.sources.payloads import client_observations, fetch_audit, latest_usable_pages
 from tests import example_data as ex
 
 DAY = dt.date(2025, 3, 1)
@@ -157,3 +157,25 @@ def test_hot_page_with_a_third_of_all_attempts(spark):
     latest = max((r for r in rows if r[4] == 1 and r[6] == 200), key=lambda r: (r[5], r[0]))
     assert [r["good"] for r in hot] == [json.loads(latest[7])["results"][0]["types"][0]["goodSum"]]
     assert client_observations(df).count() == 1 + 1200
+
+
+def test_one_rule_decides_which_bodies_are_usable(spark):
+    # Bodies made up for the test, with the reason they are rejected.
+    good = '{"results": [{"driverProvider": "A - X", "types": [{"goodSum": 1}]}]}'
+    bodies = {
+        good: None,
+        f" {good}\n": None,
+        good + " trailing": "invalid_json",
+        f"{good}, {good}": "invalid_json",
+        good + "]": "invalid_json",
+        '{"results": [1], "results": []}': None,
+        '{"error": "no"}': "no_results_array",
+        "[]": "no_results_array",
+        "": "invalid_json",
+    }
+    day = dt.date(2025, 2, 1)
+    rows = [(i, i, day, "ROAMING", 1, ex.ts(day, 1), 200, body) for i, body in enumerate(bodies)]
+    audit = {r["fetch_id"]: r["reason"] for r in fetch_audit(ex.payloads(spark, rows)).collect()}
+    assert [audit[i] for i in range(len(rows))] == list(bodies.values())
+    used = {r["account_id"] for r in latest_usable_pages(ex.payloads(spark, rows)).collect()}
+    assert used == {i for i, reason in enumerate(bodies.values()) if reason is None}
