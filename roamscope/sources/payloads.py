@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roamscope.functions.arrays import bind
 from roamscope.sources.tables import METRIC
 
 UNKNOWN = "Unknown"
@@ -38,8 +39,7 @@ def response_entries(body: Column) -> Column:
     array (possibly empty; if the key is given twice, the last one counts).
     An entry that repeats a key of its own makes the response unusable.
     """
-    read = only_value(body, RESPONSE_SCHEMA)
-    return F.when(F.size(read) == 2, F.get(read, F.lit(0))["results"])
+    return bind(only_value(body, RESPONSE_SCHEMA), lambda read: F.when(F.size(read) == 2, F.get(read, F.lit(0))["results"]))
 
 
 def only_value(text: Column, schema: str) -> Column:
