@@ -110,6 +110,19 @@ def test_shared_passages_are_found_and_cut_once(spark):
     assert set(left[2].split()) <= set(made[2].split())
 
 
+def test_a_quoted_line_does_not_hide_who_has_the_passage_first(spark):
+    rng = random.Random(4)
+    fresh = lambda n: ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(n)]
+    made = []
+    for _ in range(20):
+        passage = fresh(55)
+        for part in (passage[15:40], passage, passage):
+            made.append(" ".join(fresh(40) + part + fresh(40)))
+    found = repeated_passages.repeated_passages(documents(spark, made)).collect()
+    expected = {(i + j, i + 1, 55) for i in range(0, 60, 3) for j in (1, 2)}
+    assert {(r.doc_id, r.first_doc_id, r.n_words) for r in found} == expected
+
+
 def test_copies_follow_the_rates(spark):
     docs = spark.range(6000).selectExpr("id AS doc_id", "'t' AS text", "IF(id % 2 = 0, 'a', NULL) AS source", "1 AS rate")
     rates = spark.createDataFrame([("a", 2.5), (None, 0.5), ("b", 1.0)], "source string, rate double")
