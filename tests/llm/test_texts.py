@@ -110,6 +110,42 @@ def test_shared_passages_are_found_and_cut_once(spark):
     assert set(left[2].split()) <= set(made[2].split())
 
 
+def brute_passages(texts, size):
+    """For each word of each text the first text that shares ``size`` words around it."""
+    words = [(t or "").split() for t in texts]
+    holders = {}
+    for i, own in enumerate(words):
+        for at in range(len(own) - size + 1):
+            holders.setdefault(tuple(own[at : at + size]), set()).add(i)
+    found = {}
+    for i, own in enumerate(words):
+        for at in range(len(own) - size + 1):
+            if len(held_by := holders[tuple(own[at : at + size])]) > 1:
+                for word in range(at, at + size):
+                    found[i, word] = min(found.get((i, word), i), *held_by)
+    return found
+
+
+@pytest.mark.parametrize("size", [1, 6, 30])
+def test_passages_equal_brute_force(spark, size):
+    rng = random.Random(size)
+    pool = [a + b for a in WORDS for b in WORDS]
+    source, made = rng.choices(pool, k=300), [None, ""]
+    for _ in range(60):
+        parts = []
+        for _ in range(rng.randint(1, 4)):
+            at = rng.randrange(250)
+            parts += source[at : at + rng.randint(size // 2, 2 * size + 1)] + rng.choices(pool, k=rng.randint(0, 9))
+        made.append(" ".join(parts))
+    found = {}
+    for row in repeated_passages.repeated_passages(documents(spark, made), min_words=size).collect():
+        before = len(made[row.doc_id][: row.start].split())
+        assert len(made[row.doc_id][row.start : row.stop].split()) == row.n_words
+        assert row.is_first == (row.doc_id == row.first_doc_id)
+        found |= {(row.doc_id, before + i): row.first_doc_id for i in range(row.n_words)}
+    assert found == brute_passages(made, size)
+
+
 def test_a_quoted_line_does_not_hide_who_has_the_passage_first(spark):
     rng = random.Random(4)
     fresh = lambda n: ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(n)]
