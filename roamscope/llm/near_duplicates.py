@@ -41,11 +41,12 @@ GROUP_SHINGLES = 1 << 22
 
 def signature(shingles: np.ndarray) -> np.ndarray:
     """Lowest hash of the set under each coordinate, with the coordinate's
-    number in the upper half."""
-    lowest = np.full(COORDINATES, 0xFFFFFFFF, np.uint64)
+    number in the top six bits.  The other 58 are the hash: with 32, unrelated
+    documents among many millions would agree by chance."""
+    lowest = np.full(COORDINATES, 0xFFFFFFFFFFFFFFFF, np.uint64)
     for i in range(0, len(shingles), BLOCK):
-        lowest = np.minimum(lowest, ((shingles[i : i + BLOCK] * FACTORS) >> np.uint64(32)).min(axis=1))
-    return (lowest | np.arange(COORDINATES, dtype=np.uint64) << np.uint64(32)).astype(np.int64)
+        lowest = np.minimum(lowest, (shingles[i : i + BLOCK] * FACTORS).min(axis=1))
+    return (lowest >> np.uint64(6) | np.arange(COORDINATES, dtype=np.uint64) << np.uint64(58)).view(np.int64)
 
 
 def sketches(documents: DataFrame, words: int) -> DataFrame:

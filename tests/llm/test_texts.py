@@ -87,6 +87,13 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
         assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_hashes_that_differ_in_their_lower_half_do_not_agree():
+    undo = pow(int(near_duplicates.FACTORS[0, 0]), -1, 1 << 64)
+    one, other = (np.array([hashed * undo % (1 << 64)], np.uint64) for hashed in (5 << 32, (5 << 32) + (1 << 20)))
+    assert near_duplicates.signature(one)[0] != near_duplicates.signature(other)[0]
+    assert len(set(near_duplicates.signature(one).tolist())) == near_duplicates.COORDINATES
+
+
 def test_no_documents_and_no_ids(spark):
     empty = documents(spark, ["a b c d"]).where("false")
     assert near_duplicates.near_duplicates(empty).count() == 0
