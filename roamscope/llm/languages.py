@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamscope.llm.byte_level import tokenizer_file
-from roamscope.llm.frames import texts_of
+from roamscope.llm.frames import staged, texts_of
 from roamscope.sources.tables import read_table
 
 # Runs of letters; a longer run counts as several words, which bounds the work
@@ -144,10 +144,11 @@ def train_models(labelled: DataFrame, pieces: frozenset[str], documents_per_lang
     driver holds.
     """
     labelled = labelled.where("lang IS NOT NULL AND doc_id IS NOT NULL AND text IS NOT NULL")
-    share = labelled.groupBy("lang").agg((documents_per_language / F.count("*")).alias("share"))
+    # Staged, its size is known when Spark chooses the join.
+    share = staged(labelled.groupBy("lang").agg((documents_per_language / F.count("*")).alias("share")), "shares")
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     counted = (
-        labelled.join(F.broadcast(share.limit(1000)), "lang")
+        labelled.join(share, "lang")
         .where(place < F.col("share"))
         .select("lang", F.explode(F.expr(r"regexp_extract_all(lower(text), '\\p{L}{1,24}', 0)")).alias("word"))
         .groupBy("lang", "word")

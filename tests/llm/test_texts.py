@@ -183,6 +183,11 @@ def test_word_probability_sums_all_segmentations():
     assert np.isclose(np.exp(languages.WordScores(pieces, 1)["ab"][0]), every)
 
 
+def test_every_language_is_learned(spark):
+    labelled = spark.range(1200).selectExpr("id AS doc_id", "'word' AS text", "concat('l', id) AS lang")
+    assert len(languages.train_models(labelled, frozenset()).languages) == 1200
+
+
 def test_held_out_languages_and_toxicity(spark, small_dir):
     truth = {r.doc_id: r for r in spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "lang").collect()}
     rows = languages.document_languages(spark, small_dir).where("held_out").collect()
