@@ -21,24 +21,43 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the words (runs without ASCII white space) start and end."""
-    edges = np.flatnonzero(np.diff(IS_SPACE[data], prepend=True, append=True))
+# Longer texts are hashed in pieces, so that the arrays stay small.
+PIECE_BYTES = 1 << 18
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    powers = np.full(count, base, np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers)
+
+
+_POWERS, _INVERSES = (_powers(base, PIECE_BYTES + 1) for base in (BASE, INVERSE))
+
+
+def word_spans(data: np.ndarray, outside: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words (runs without the bytes ``outside``, by default ASCII
+    white space) start and end."""
+    edges = np.flatnonzero(np.diff(outside[data], prepend=True, append=True))
     return edges[::2], edges[1::2]
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One hash for each span of bytes, equal for equal spans anywhere.
 
-    Differences of one running sum give every span's polynomial; the inverse
-    powers move it to a common origin.
+    Both ends ascend.  Differences of one running sum give every span's
+    polynomial; the inverse powers move it to a common origin.
     """
-    powers = np.full(len(data) + 1, BASE, np.uint64)
-    inverses = np.full(len(data) + 1, INVERSE, np.uint64)
-    powers[0] = inverses[0] = 1
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * np.cumprod(powers)[:-1], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * np.cumprod(inverses)[starts])
+    if len(data) > PIECE_BYTES and len(starts) and starts[-1] - starts[0] >= PIECE_BYTES // 2:
+        cuts = np.flatnonzero(np.diff(starts // (PIECE_BYTES // 2), prepend=-1))
+        pieces = zip(np.split(starts, cuts[1:]), np.split(ends, cuts[1:]))
+        return np.concatenate([span_hashes(data[a[0] : b[-1]], a - a[0], b - a[0]) for a, b in pieces])
+    size = len(data)
+    powers, inverses = _POWERS, _INVERSES
+    if size > PIECE_BYTES:
+        powers, inverses = _powers(BASE, size), _powers(INVERSE, size)
+    sums = np.zeros(size + 1, np.uint64)
+    np.cumsum(BYTE_VALUES[data] * powers[:size], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * inverses[starts])
 
 
 def shingle_set(text: str, size: int) -> np.ndarray:
