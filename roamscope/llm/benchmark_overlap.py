@@ -92,7 +92,8 @@ class WindowSet:
                 continue
             hashed = mixed(total)
             likely = np.flatnonzero(self.remainders[size][hashed & self.mask])
-            for at in likely[np.isin(hashed[likely], self.hashes[size])].tolist():
+            place = np.searchsorted(self.hashes[size], hashed[likely]).clip(max=len(self.hashes[size]) - 1)
+            for at in likely[self.hashes[size][place] == hashed[likely]].tolist():
                 spoken = (raw[a:b] for a, b in zip(starts[at : at + size].tolist(), ends[at : at + size].tolist()))
                 holders = self.items.get(b" ".join(spoken))
                 if holders is not None:

@@ -220,8 +220,8 @@ def periodic_runs(documents: DataFrame, min_words: int = MIN_WORDS, id_column: s
         counts, runs, collapsed = [], [], []
         for text in texts_of(batch.column(1)):
             words = text.encode().split()
-            numbers: dict[bytes, int] = {}
-            coded = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int64, len(words))
+            numbers = {word: number for number, word in enumerate(dict.fromkeys(words))}
+            coded = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
             own = runs_of(coded, min_words)
             counts.append(len(words))
             runs.append([dict(zip(fields, run)) for run in own.tolist()])
