@@ -12,13 +12,14 @@ Missing fields follow the service's conventions: an absent provider or
 version reads ``Unknown`` and an absent counter reads 0, while an
 explicit JSON ``null`` provider or version leaves the value missing, so
 the row drops out of every grouping on it.  Response entries are read as
-VARIANT values because a typed JSON schema cannot tell absent from null.
+VARIANT values, which tell absent from null.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roamscope.functions.arrays import bind
 from roamscope.sources.tables import METRIC
@@ -27,28 +28,63 @@ UNKNOWN = "Unknown"
 
 PAGE_KEY = ("account_id", "observed_date", "page_no")
 
-# The part of a response body that is read: its entries, kept as VARIANT so
-# that an absent field and an explicit null stay apart.
-RESPONSE_SCHEMA = "array<struct<results: array<variant>>>"
+# What is read of a response body: its entries, and what was put behind it.
+RESPONSE_SCHEMA = "array<struct<results: array<{entry}>, {end}: bigint>>"
+END = "textLength"
+ABSENT = {"EXISTS_DEFAULT": f"'{UNKNOWN}'"}
+# An entry read field by field: the last of repeated keys counts, an absent
+# text field reads as its default and a null one as null.
+ENTRY_SCHEMA = T.StructType([
+    T.StructField("driverProvider", T.StringType(), True, ABSENT),
+    T.StructField("driverVersion", T.StringType(), True, ABSENT),
+    T.StructField("clientCount", T.StringType()),
+    T.StructField("types", T.ArrayType(T.StringType())),
+])
+
+
+def _followed(text: Column) -> Column:
+    """``text`` as the first of two items of a JSON array; the second has its
+    length.  That one is found in its place if and only if the text is one JSON
+    value, with nothing after it."""
+    return F.concat(F.lit("["), text, F.lit(f', {{"{END}": '), F.length(text), F.lit("}]"))
+
+
+def _results(body: Column, entry: str) -> Column:
+    def complete(read: Column) -> Column:
+        return F.when((F.size(read) == 2) & (F.get(read, F.lit(1))[END] == F.length(body)), F.get(read, F.lit(0))["results"])
+
+    return bind(F.from_json(_followed(body), RESPONSE_SCHEMA.format(entry=entry, end=END)), complete)
+
+
+def _forgiving_entry(text: Column) -> Column:
+    """An entry's JSON text as VARIANT, also if it repeats keys."""
+    counters = "goodSum STRING, criticalSum STRING, warningSum STRING"
+
+    def read(entry: Column) -> Column:
+        fields = [entry[name].alias(name) for name in ENTRY_SCHEMA.names[:-1]]
+        types = F.transform(entry["types"], lambda counted: F.from_json(counted, counters))
+        return F.when(entry.isNotNull(), F.to_variant_object(F.struct(*fields, types.alias("types"))))
+
+    return F.coalesce(F.try_parse_json(text), bind(F.from_json(text, ENTRY_SCHEMA), read))
 
 
 def response_entries(body: Column) -> Column:
     """The entries of a usable response body, null for any other text.
 
     Usable is one JSON object, with nothing after it, whose ``results`` is an
-    array (possibly empty; if the key is given twice, the last one counts).
-    An entry that repeats a key of its own makes the response unusable.
+    array (possibly empty).  Where a key is repeated, at any level, the last
+    one counts.  VARIANT values cannot be read from such text at once, so only
+    then are the entries read one by one.
     """
-    return bind(only_value(body, RESPONSE_SCHEMA), lambda read: F.when(F.size(read) == 2, F.get(read, F.lit(0))["results"]))
+    one_by_one = F.transform(_results(body, "string"), _forgiving_entry)
+    return F.coalesce(_results(body, "variant"), one_by_one)
 
 
-def only_value(text: Column, schema: str) -> Column:
-    """``text`` read as the first of two items of a JSON array of ``schema``.
-
-    The array has two items if and only if the text is one JSON value: what
-    follows the value is an error, a further item, or ends the array early.
-    """
-    return F.from_json(F.concat(F.lit("["), text, F.lit(", {}]")), schema)
+def is_json(text: Column) -> Column:
+    """Whether a text is one JSON value, with nothing after it."""
+    end = F.concat(F.lit(f'{{"{END}":'), F.length(text), F.lit("}"))
+    whole = lambda read: (F.size(read) == 2) & (F.get(read, F.lit(1)) == end)
+    return F.coalesce(bind(F.from_json(_followed(text), "array<string>"), whole), F.lit(False))
 
 
 def _text_field(obj: Column, name: str) -> Column:
@@ -62,6 +98,21 @@ def _counter(obj: Column, name: str) -> Column:
     return F.coalesce(F.try_variant_get(obj, f"$.{name}", "bigint"), F.lit(0).cast("bigint"))
 
 
+# The filter of pages fetched again: 64 bits in each of so many rows at most.
+FILTER_ROWS = 1 << 18
+
+
+def _fetched_again(landed: DataFrame) -> DataFrame:
+    """Which pages may have several attempts, as ``place`` and ``bits``.
+
+    A page sets the bit its key hashes to.  Only the key columns are read, and
+    the result has at most ``FILTER_ROWS`` rows however many pages there are.
+    """
+    bit = F.pmod(F.xxhash64(*PAGE_KEY), F.lit(64 * FILTER_ROWS))
+    again = landed.groupBy(*PAGE_KEY).count().where("count > 1").select(bit.alias("bit"))
+    return again.groupBy(F.expr("bit DIV 64").alias("place")).agg(F.expr("bit_or(shiftleft(1L, CAST(bit % 64 AS INT)))").alias("bits"))
+
+
 def latest_usable_pages(payloads: DataFrame, metric_type: str = METRIC) -> DataFrame:
     """One row per (account, observed day, page): the entries of its latest
     usable response, as ``results`` (``array<variant>``).
@@ -71,36 +122,43 @@ def latest_usable_pages(payloads: DataFrame, metric_type: str = METRIC) -> DataF
     ``fetch_id``, so verbatim copies and same-instant re-fetches resolve
     the same way on every run.
 
-    The status and metric filters reach the Parquet scan.  Each attempt is
-    parsed where it is read and the pick is a ``max_by`` that combines on
-    the map side: however often one page is re-fetched, its attempts are
-    reduced to one per task before the exchange.
+    Most pages are fetched once.  Their responses are parsed where they are
+    read and stay there.  Only those of pages fetched again (and of the few
+    others that share a bit with one) are exchanged, for a ``max_by`` that
+    combines on the map side: however often one page is re-fetched, its
+    attempts are reduced to one per task before the exchange.
     """
     landed = payloads.where((F.col("metric_type") == metric_type) & (F.col("http_status") == 200)).select(
         *PAGE_KEY, "fetched_at", "fetch_id", "body"
     )
-    parsed = landed.select(*PAGE_KEY, "fetched_at", "fetch_id", response_entries(F.col("body")).alias("results"))
+    place = F.pmod(F.xxhash64(*PAGE_KEY), F.lit(64 * FILTER_ROWS))
+    marked = landed.withColumn("bit", place).withColumn("place", F.expr("bit DIV 64"))
+    marked = marked.join(F.broadcast(_fetched_again(landed)), "place", "left")
+    again = F.expr("coalesce(getbit(bits, CAST(bit % 64 AS INT)), 0) = 1")
+    entries = response_entries(F.col("body")).alias("results")
+    # A filter on the entries would be moved before them and parse all twice.
+    once = marked.where(~again).select(*PAGE_KEY, F.explode(F.array_compact(F.array(entries))).alias("results"))
     # Usable attempts outrank failed ones; a page with none keeps a null
     # and is dropped after the pick.
-    picked = parsed.groupBy(*PAGE_KEY).agg(
-        F.max_by("results", F.struct(F.col("results").isNotNull().alias("usable"), "fetched_at", "fetch_id")).alias(
-            "results"
-        )
+    picked = (
+        marked.where(again)
+        .select(*PAGE_KEY, "fetched_at", "fetch_id", entries)
+        .groupBy(*PAGE_KEY)
+        .agg(F.max_by("results", F.struct(F.col("results").isNotNull().alias("usable"), "fetched_at", "fetch_id")).alias("results"))
     )
-    return picked.where(F.col("results").isNotNull())
+    return once.unionByName(picked.where(F.col("results").isNotNull()))
 
 
-# Counters of a ``types`` element, read in one cast per entry.
+# An entry read in one cast, which most entries fit.
 _TYPED_COUNTERS = "array<struct<goodSum:bigint,criticalSum:bigint,warningSum:bigint>>"
+_TYPED_ENTRY = f"struct<driverProvider:string,driverVersion:string,clientCount:bigint,types:{_TYPED_COUNTERS}>"
 
 
 def _counter_elements(entry: Column) -> Column:
-    """The entry's ``types`` elements as typed counter structs.
-
-    The whole array is cast at once; only when that cast fails (an element
-    that is not an object, a counter that is not a number) is each element
-    read on its own, so such an element still counts with zeros.  An
-    absent, null or non-array ``types`` gives no elements.
+    """The entry's ``types`` elements as counter structs, each element read
+    on its own: one that is not an object, or has a counter that is not a
+    number, still counts with zeros.  An absent, null or non-array ``types``
+    gives no elements.
     """
     elements = F.try_variant_get(entry, "$.types", "array<variant>")
     one_by_one = F.transform(
@@ -111,27 +169,29 @@ def _counter_elements(entry: Column) -> Column:
             F.try_variant_get(t, "$.warningSum", "bigint").alias("warningSum"),
         ),
     )
-    return F.coalesce(
-        F.try_variant_get(entry, "$.types", _TYPED_COUNTERS), one_by_one, F.array().cast(_TYPED_COUNTERS)
-    )
+    return F.coalesce(one_by_one, F.array().cast(_TYPED_COUNTERS))
 
 
 def observations(pages: DataFrame) -> DataFrame:
     """Flatten ``results[].types[]`` into one row per counter element.
 
     The entry's client count repeats on each of its ``types`` elements; an
-    entry with an empty, null or absent ``types`` contributes nothing.
+    entry with an empty, null or absent ``types`` contributes nothing.  Only
+    what the cast leaves null is looked up by itself, to tell absent from
+    null or to read an untidy value.
     """
     entries = pages.select("account_id", "observed_date", F.explode("results").alias("entry"))
     entry = F.col("entry")
-    elements = entries.select(
-        "account_id",
-        "observed_date",
-        _text_field(entry, "driverProvider").alias("provider"),
-        _text_field(entry, "driverVersion").alias("version"),
-        _counter(entry, "clientCount").alias("clients"),
-        F.explode(_counter_elements(entry)).alias("t"),
+    typed = entries.withColumn("typed", F.try_variant_get(entry, "$", _TYPED_ENTRY))
+    fields = F.struct(
+        F.coalesce("typed.driverProvider", _text_field(entry, "driverProvider")).alias("provider"),
+        F.coalesce("typed.driverVersion", _text_field(entry, "driverVersion")).alias("version"),
+        F.coalesce("typed.clientCount", _counter(entry, "clientCount")).alias("clients"),
+        F.coalesce("typed.types", _counter_elements(entry)).alias("types"),
     )
+    # Exploding the fields keeps filters on them from reading every entry twice.
+    read = typed.select("account_id", "observed_date", F.explode(F.array(fields)).alias("e"))
+    elements = read.select("account_id", "observed_date", "e.provider", "e.version", "e.clients", F.explode("e.types").alias("t"))
     zero = F.lit(0).cast("bigint")
     return elements.select(
         "account_id",
@@ -174,7 +234,7 @@ def fetch_audit(payloads: DataFrame, metric_type: str = METRIC) -> DataFrame:
         F.when(F.col("http_status") != 200, F.lit("http_error"))
         .when(F.col("body").isNull(), F.lit("empty_body"))
         .when(response_entries(F.col("body")).isNotNull(), F.lit(None))
-        .when(F.size(only_value(F.col("body"), "array<variant>")) == 2, F.lit("no_results_array"))
+        .when(is_json(F.col("body")), F.lit("no_results_array"))
         .otherwise(F.lit("invalid_json"))
     )
     attempts = landed.select(

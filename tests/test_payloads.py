@@ -10,6 +10,7 @@ import datetime as dt
 import json
 
 from roamscope.operators.snapshots import daily_snapshot
+from roamscope.sources import payloads
 from roamscope.sources.payloads import client_observations, fetch_audit, latest_usable_pages
 from tests import example_data as ex
 
@@ -169,6 +170,8 @@ def test_one_rule_decides_which_bodies_are_usable(spark):
         f"{good}, {good}": "invalid_json",
         good + "]": "invalid_json",
         '{"results": [1], "results": []}': None,
+        '{"results": []}, {}] x': "invalid_json",
+        '{"error": 1, "error": 2}': "no_results_array",
         '{"error": "no"}': "no_results_array",
         "[]": "no_results_array",
         "": "invalid_json",
@@ -179,3 +182,26 @@ def test_one_rule_decides_which_bodies_are_usable(spark):
     assert [audit[i] for i in range(len(rows))] == list(bodies.values())
     used = {r["account_id"] for r in latest_usable_pages(ex.payloads(spark, rows)).collect()}
     assert used == {i for i, reason in enumerate(bodies.values()) if reason is None}
+
+
+def test_the_last_of_repeated_keys_counts(spark):
+    # Entries made up for the test: keys repeated in an entry and in a counter
+    # element, beside fields that are absent and null.
+    text = """{"meta": {"a": 1, "a": 2}, "results": [
+        {"driverProvider": "old", "driverProvider": "A - X", "driverVersion": "1", "clientCount": 3,
+         "types": [{"goodSum": 1, "goodSum": 5, "criticalSum": null}, {"warningSum": "4"}]},
+        {"driverVersion": "2", "clientCount": 1, "clientCount": null, "types": [{"goodSum": 6}]},
+        {"driverProvider": "B", "driverVersion": "1", "driverVersion": null, "types": [{"goodSum": 7}]},
+        {"driverProvider": null, "driverVersion": "3", "types": [{"goodSum": 8}]}, 5, null]}"""
+    rows = [row(1, 1, 200, text), row(2, 1, 503, text)]
+    expected = [("A - X", "1", 5, 0, 0, 3), ("A - X", "1", 0, 0, 4, 3), ("Unknown", "2", 6, 0, 0, 0), ("B", None, 7, 0, 0, 0), (None, "3", 8, 0, 0, 0)]
+    assert observed(spark, rows) == sorted(expected, key=_key)
+    assert [r["reason"] for r in fetch_audit(ex.payloads(spark, rows)).orderBy("fetch_id").collect()] == [None, "http_error"]
+
+
+def test_pages_fetched_once_and_again_agree_with_any_filter_size(spark, monkeypatch):
+    rows = [row(100 * page + n, 1 + n, 200, body("A - X", str(page), 10 * page + n, 0), page=page) for page in range(40) for n in range(1 + page % 3)]
+    expected = sorted((str(page), 10 * page + page % 3) for page in range(40))
+    for size in (1 << 18, 1):
+        monkeypatch.setattr(payloads, "FILTER_ROWS", size)
+        assert sorted((r["version"], r["good"]) for r in client_observations(ex.payloads(spark, rows)).collect()) == expected
