@@ -1,6 +1,6 @@
 """Command line: ``python -m roamscope.plans.cli <job> --tables DIR --out DIR``.
 
-Jobs: ``snapshots`` (daily snapshot partitions), ``legacy`` (validate and
+Jobs: ``snapshots`` (daily snapshot partitions of days with new fetches), ``legacy`` (validate and
 import legacy snapshot files, quarantine rejected ones), ``dashboard``
 (scorecard and dashboard figures; run after ``snapshots`` with the same
 ``--out``), ``release-notes`` (release notes CSV),
@@ -24,14 +24,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=["snapshots", "legacy", "dashboard", "release-notes", "accounts"])
     parser.add_argument("--tables", required=True, help="folder holding the input Parquet tables")
     parser.add_argument("--out", required=True, help="output folder")
-    parser.add_argument("--as-of", default=None, help="report day for the account job (yyyy-MM-dd)")
+    parser.add_argument("--as-of", default=None, help="report day of the account job, or the one day to build snapshots of (yyyy-MM-dd)")
     parser.add_argument("--master", default=None, help="Spark master; leave unset under spark-submit")
     parser.add_argument("--replace", action="store_true", help="replace outputs of an earlier run")
     args = parser.parse_args(argv)
     already_running = SparkSession.getActiveSession() is not None
     spark = build_session(args.master)
     if args.job == "snapshots":
-        runners.run_daily_snapshots(spark, args.tables, os.path.join(args.out, "snapshots"), args.replace)
+        runners.run_daily_snapshots(spark, args.tables, os.path.join(args.out, "snapshots"), args.replace, args.as_of)
     elif args.job == "legacy":
         runners.run_legacy_import(spark, args.tables, args.out, args.replace)
     elif args.job == "dashboard":

@@ -22,10 +22,11 @@ from roamscope.operators import scorecard as sc
 from roamscope.operators.snapshots import snapshot_history
 from roamscope.operators.vintages import catalog_vintages
 from roamscope.plans import jobs
+from roamscope.plans.snapshot_days import refresh_snapshots
 from roamscope.session import checkpoint_dir
 from roamscope.sinks import writers
 from roamscope.sources import legacy
-from roamscope.sources.tables import LEGACY_SNAPSHOT_FILES, PERCENT_HEADER, read_deny_list, read_roster, read_table
+from roamscope.sources.tables import LEGACY_SNAPSHOT_FILES, PAYLOADS, PERCENT_HEADER, read_deny_list, read_roster, read_table
 
 
 def _stage_root(spark: SparkSession) -> str:
@@ -41,10 +42,14 @@ def _stage(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFram
     return spark.read.parquet(path)
 
 
-def run_daily_snapshots(spark: SparkSession, tables_dir: str, snapshot_dir: str, replace: bool = False) -> None:
-    """Write the snapshot partitions of every day the telemetry covers;
-    with ``replace`` those days are rebuilt and other days kept."""
-    writers.write_snapshots(jobs.daily_snapshots(spark, tables_dir), snapshot_dir, replace=replace)
+def run_daily_snapshots(
+    spark: SparkSession, tables_dir: str, snapshot_dir: str, replace: bool = False, day: dt.date | str | None = None
+) -> list[dt.date]:
+    """Write the snapshots of all days with new or corrected fetches, or of
+    ``day`` alone; returns the days written.  Later runs need ``replace``,
+    which replaces only these days."""
+    day = dt.date.fromisoformat(day) if isinstance(day, str) else day
+    return refresh_snapshots(read_table(spark, tables_dir, PAYLOADS), snapshot_dir, day, replace)
 
 
 def run_legacy_import(spark: SparkSession, tables_dir: str, out_dir: str, replace: bool = False) -> dict[str, str]:

@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roamscope.operators.snapshots import daily_snapshot
-from roamscope.sinks.writers import write_snapshots
-from roamscope.sources.payloads import METRIC, client_observations
+from roamscope.plans.snapshot_days import rebuild_days
+from roamscope.sources.payloads import METRIC
 from roamscope.sources.tables import PAYLOADS, SCHEMAS
 
 PAYLOAD_SCHEMA = SCHEMAS[PAYLOADS]
@@ -31,17 +30,9 @@ PAYLOAD_SCHEMA = SCHEMAS[PAYLOADS]
 
 def refresh_days(spark: SparkSession, landed_dir: str, snapshot_dir: str, touched: DataFrame) -> None:
     """Rebuild and replace the snapshots of the days listed in ``touched``
-    (column ``observed_date``) from everything landed for those days.
-
-    A day that a correction leaves without observations is replaced too: one
-    row without a driver marks it as empty (see ``writers.read_snapshots``).
-    """
-    days = touched.select("observed_date").distinct()
-    landed = spark.read.schema(PAYLOAD_SCHEMA).parquet(landed_dir)
-    relevant = landed.join(days, "observed_date", "left_semi")
-    rebuilt = daily_snapshot(client_observations(relevant))
-    every_day = days.withColumnRenamed("observed_date", "snapshot_date").join(rebuilt, "snapshot_date", "left")
-    write_snapshots(every_day, snapshot_dir, replace=True)
+    (column ``observed_date``) from everything landed for those days."""
+    days = [row[0] for row in touched.select("observed_date").distinct().collect()]
+    rebuild_days(spark.read.schema(PAYLOAD_SCHEMA).parquet(landed_dir), snapshot_dir, days)
 
 
 def start_snapshot_stream(
