@@ -69,8 +69,11 @@ def null_if_token(c: Column | str, tokens: tuple[str, ...] = NULL_TOKENS) -> Col
 
 
 def parse_percent(c: Column | str) -> Column:
-    """``"99.9%"`` to 99.9; text that is not a number after removing ``%`` gives null."""
-    return F.regexp_replace(_col(c), "%", "").try_cast("double")
+    """``"99.9%"`` to 99.9; text that is not a decimal number after removing
+    ``%`` gives null.  A cast alone would also take suffixes like ``99.9d`` and
+    hexadecimal numbers."""
+    text = F.trim(F.regexp_replace(_col(c), "%", ""))
+    return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
 
 
 def format_percent(c: Column | str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from roamscope.functions.scores import not_critical_score, round_by_scaling, total_minutes
 from roamscope.functions.text import composite_key, file_safe_slug, normalise_adapter, strip_vendor_prefix
 from roamscope.sources.payloads import OBSERVATIONS_CTES
+from roamscope.sources.tables import METRIC, PAYLOADS
 
 # Trailing window and thresholds of the account report.
 WINDOW_DAYS = 10
@@ -217,13 +218,17 @@ FROM (SELECT account_id, account_name, regexp_replace(account_name, '[^\p{L}\p{N
       FROM accounts)"""
 
 # Reference SQL (DuckDB) for the poor drivers as of the latest observed day,
-# over tables roaming_payloads and accounts.
+# over the payload table and accounts.
 POOR_DRIVERS_SQL = (
     "WITH "
     + OBSERVATIONS_CTES
     + r""",
 report_day AS (
-    SELECT max(observed_date) AS as_of FROM roaming_payloads WHERE metric_type = 'ROAMING' AND http_status = 200
+    SELECT max(observed_date) AS as_of FROM """
+    + PAYLOADS
+    + r""" WHERE metric_type = '"""
+    + METRIC
+    + r"""' AND http_status = 200
 ),
 recent AS (
     SELECT o.* FROM observations o, report_day r

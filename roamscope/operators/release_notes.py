@@ -71,37 +71,44 @@ def _after_anchors(paragraphs: Column, anchors: Column, first: int, count: int)
     return F.flatten(F.transform(anchors, lambda i: F.slice(paragraphs, i + 1 + first, count)))
 
 
-def _adapters_text(anchors: Column, lists: Column) -> Column:
+def supported_items(anchors: Column, lists: Column) -> Column:
+    """Texts of the items of every list after each anchor position."""
     after = F.flatten(F.transform(anchors, lambda anchor: F.filter(lists, lambda ul: ul["pos"] > anchor)))
-    texts = F.transform(F.flatten(F.transform(after, lambda ul: ul["items"])), element_text)
-    return F.substring(F.array_join(texts, ITEM_SEPARATOR), 1, ADAPTERS_MAX_CHARS)
+    return F.transform(F.flatten(F.transform(after, lambda ul: ul["items"])), element_text)
+
+
+def list_items(ul: Column) -> Column:
+    """The items in a list.  Elements are in document order, so what a list
+    holds is one stretch of them: other lists' items are never looked at."""
+    inside = F.slice("elements", ul["pos"] + 1, ul["end_pos"] - ul["pos"])
+    return F.filter(inside, lambda e: e["tag"] == "li")
+
+
+def noted_pages(pages: DataFrame) -> DataFrame:
+    """Parsed pages with their ``version``, ``paragraphs``, ``anchors`` (indexes
+    of anchor paragraphs) and ``items`` (texts of supported adapters)."""
+    lists = F.transform(_of_tag("ul"), lambda ul: F.struct(ul["pos"].alias("pos"), list_items(ul).alias("items")))
+    found = (
+        pages.withColumn("version", _latest_version())
+        .withColumn("paragraphs", _of_tag("p"))
+        .withColumn("lists", lists)
+        .withColumn("anchors", _anchor_indexes(F.col("paragraphs")))
+    )
+    positions = F.transform("anchors", lambda i: F.get("paragraphs", i)["pos"])
+    return found.withColumn("items", supported_items(positions, F.col("lists"))).drop("elements", "lists")
 
 
 def release_notes(pages: DataFrame) -> DataFrame:
     """One row per page of ``pages``, which
     :func:`roamscope.sources.html_elements.parsed_pages` has parsed."""
-    items = lambda ul: F.filter("list_items", lambda li: _inside(li, ul))
-    parts = (
-        pages.select(
-            "page_id",
-            "page_text",
-            _latest_version().alias("version"),
-            _of_tag("p").alias("paragraphs"),
-            _of_tag("ul").alias("lists"),
-            _of_tag("li").alias("list_items"),
-        )
-        .withColumn("anchors", _anchor_indexes(F.col("paragraphs")))
-        .withColumn("lists", F.transform("lists", lambda ul: F.struct(ul["pos"].alias("pos"), items(ul).alias("items"))))
-    )
     paragraphs, anchors = F.col("paragraphs"), F.col("anchors")
     purpose = F.try_element_at(_after_anchors(paragraphs, anchors, 1, 1), F.lit(-1))
     extra = _after_anchors(paragraphs, anchors, 2, 2)
-    anchor_positions = F.transform(anchors, lambda i: F.get(paragraphs, i)["pos"])
-    return parts.select(
+    return noted_pages(pages).select(
         "page_id",
         F.coalesce("version", F.lit(NOT_FOUND)).alias("latest_driver_version"),
         F.coalesce(bind(purpose, element_text), F.lit(NO_PURPOSE)).alias("purpose"),
         F.coalesce(bind(F.get(extra, F.lit(0)), element_text), F.lit("")).alias("additional_info_1"),
         F.coalesce(bind(F.get(extra, F.lit(1)), element_text), F.lit("")).alias("additional_info_2"),
-        _adapters_text(anchor_positions, F.col("lists")).alias("supported_adapters"),
+        F.substring(F.array_join("items", ITEM_SEPARATOR), 1, ADAPTERS_MAX_CHARS).alias("supported_adapters"),
     )

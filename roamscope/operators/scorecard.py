@@ -31,7 +31,9 @@ SCORECARD_COLUMNS = (
 _SUMS = ("good_sum", "critical_sum", "warning_sum", "client_count", "total_sum")
 
 
-def fleet_scorecard(history: DataFrame, deny: DataFrame, min_total: int = MIN_TOTAL_MINUTES) -> DataFrame:
+def fleet_scorecard(
+    history: DataFrame, deny: DataFrame, min_total: int = MIN_TOTAL_MINUTES, every_attribute: bool = False
+) -> DataFrame:
     """All-time score per adapter-driver key.
 
     * Missing key, adapter and version text reads ``nan``.
@@ -40,7 +42,8 @@ def fleet_scorecard(history: DataFrame, deny: DataFrame, min_total: int = MIN_TO
       versions).
     * Sums run over the whole history; the stored total is summed, not
       recomputed.  Adapter and version come from the key's earliest
-      snapshot row.
+      snapshot row; with ``every_attribute`` a key has a row for each pair
+      it was ever reported with, all with the key's sums.
     * ``score_pct`` is good minutes over total minutes, rounded like a
       ``%.1f`` format; zero scores and keys under ``min_total`` minutes
       are dropped.
@@ -67,20 +70,17 @@ def fleet_scorecard(history: DataFrame, deny: DataFrame, min_total: int = MIN_TO
         .join(denied, rows["driver"] == denied["_denied"], "left_anti")
         .where(~F.col("adapter_driver").rlike(r"(?U)^\d"))
     )
+    if every_attribute:
+        attributes = F.collect_set(F.struct("adapter", "driver"))
+    else:
+        attributes = F.array(F.min(F.struct("snapshot_date", "adapter", "driver")))
     sums = rows.groupBy("adapter_driver").agg(
-        *[F.coalesce(F.sum(c), F.lit(0).cast("bigint")).alias(c) for c in _SUMS],
-        F.min(F.struct("snapshot_date", "adapter", "driver")).alias("_first"),
+        *[F.coalesce(F.sum(c), F.lit(0).cast("bigint")).alias(c) for c in _SUMS], attributes.alias("_attributes")
     )
     score = round_by_format(good_share_score("good_sum", "total_sum"))
-    return (
-        sums.select(
-            "adapter_driver",
-            *_SUMS,
-            F.col("_first.adapter").alias("adapter"),
-            F.col("_first.driver").alias("driver"),
-            score.alias("score_pct"),
-        )
-        .where((F.col("score_pct") != 0) & (F.col("total_sum") >= min_total))
+    scored = sums.withColumn("score_pct", score).where((F.col("score_pct") != 0) & (F.col("total_sum") >= min_total))
+    return scored.withColumn("_a", F.explode("_attributes")).select(
+        "adapter_driver", *_SUMS, "_a.adapter", "_a.driver", "score_pct"
     )
 
 
@@ -140,7 +140,7 @@ def critical_time(history: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the scorecard family, over tables
-# roaming_payloads, legacy_snapshot_files and deny_list.
+# the payload table, legacy_snapshot_files and deny_list.
 _HISTORY_COLUMNS = (
     "snapshot_date, adapter, driver, adapter_driver, good_sum, critical_sum, warning_sum, client_count, total_sum"
 )
@@ -187,6 +187,14 @@ scorecard AS (
 
 FLEET_SCORECARD_SQL = "WITH " + SCORECARD_CTES + "\nSELECT * FROM scorecard"
 
+SCORECARD_ATTRIBUTES_SQL = (
+    "WITH "
+    + SCORECARD_CTES
+    + """
+SELECT adapter_driver, good_sum, critical_sum, warning_sum, client_count, total_sum, k.adapter, k.driver, score_pct
+FROM scorecard JOIN (SELECT DISTINCT adapter_driver, adapter, driver FROM kept) k USING (adapter_driver)"""
+)
+
 TOTAL_SAMPLES_SQL = "WITH " + SCORECARD_CTES + "\nSELECT coalesce(sum(total_sum), 0)::BIGINT AS total_sum FROM scorecard"
 
 MANUFACTURER_SHARE_SQL = (

@@ -68,7 +68,7 @@ def snapshot_history(current: DataFrame, legacy: DataFrame) -> DataFrame:
     return current.select(*SNAPSHOT_COLUMNS).unionByName(legacy.select(*SNAPSHOT_COLUMNS))
 
 
-# Reference SQL (DuckDB) for the daily snapshot over table roaming_payloads.
+# Reference SQL (DuckDB) for the daily snapshot over the payload table.
 # Common table expressions end in ``snapshots``.
 SNAPSHOT_CTES = (
     OBSERVATIONS_CTES

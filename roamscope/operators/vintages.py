@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamscope.functions.arrays import bind
+from roamscope.functions.dates import lenient_date
 from roamscope.sources.html_elements import element_text
 
 NOT_FOUND = "Not Found"
@@ -65,3 +66,46 @@ def catalog_vintages(keys: DataFrame, dates: DataFrame) -> DataFrame:
         .join(dates, "adapter_driver", "left")
         .select("adapter_driver", F.coalesce("vintage_text", F.lit(NOT_FOUND)).alias("vintage_text"))
     )
+
+
+def _unbroken(revisions: DataFrame, *by: str) -> DataFrame:
+    """Join neighbouring revisions with the same date, within each ``by``."""
+    in_order = Window.partitionBy(*by).orderBy("valid_from", "capture_id")
+    changed = ~F.coalesce(F.lag("release_date").over(in_order) == F.col("release_date"), F.lit(False))
+    numbered = revisions.withColumn("changed", changed.cast("int")).withColumn(
+        "stretch", F.sum("changed").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    first = F.min(F.struct("valid_from", "capture_id", "release_date")).alias("first")
+    return numbered.groupBy(*by, "stretch").agg(first, F.sum("captures").alias("captures")).select(*by, "first.*", "captures")
+
+
+def catalog_history(captures: DataFrame) -> DataFrame:
+    """Each release date the catalog showed for a search, and when it held.
+
+    ``captures`` are parsed pages with ``capture_id``, ``search_text`` and
+    ``captured_at``; those without a readable date are passed over.  One row
+    per search and unbroken stretch of captures with the same date:
+    ``revision`` (from 1), ``release_date``, ``captures``, ``valid_from`` and
+    ``valid_to`` (start of the next revision, null for the last).
+
+    Captures are joined within each month first, so that a search captured
+    very often reaches its last window as a few rows.
+    """
+    dated = first_hit_dates(captures).select(
+        "search_text",
+        F.date_trunc("month", "captured_at").alias("month"),
+        F.col("captured_at").alias("valid_from"),
+        "capture_id",
+        lenient_date("vintage_text").alias("release_date"),
+        F.lit(1).cast("bigint").alias("captures"),
+    )
+    revisions = _unbroken(_unbroken(dated.where("release_date IS NOT NULL"), "search_text", "month"), "search_text")
+    in_order = Window.partitionBy("search_text").orderBy("valid_from", "capture_id")
+    return revisions.select(
+        "search_text",
+        F.row_number().over(in_order).alias("revision"),
+        "release_date",
+        "captures",
+        "valid_from",
+        F.lead("valid_from").over(in_order).alias("valid_to"),
+    )

@@ -1,7 +1,7 @@
 """One function per query: ``job(spark, tables_dir) -> DataFrame``.
 
 ``tables_dir`` is a folder holding the input tables as Parquet datasets
-(``roaming_payloads.parquet``, ``accounts.parquet`` and so on).  Each job
+(``accounts.parquet``, ``deny_list.parquet`` and so on).  Each job
 builds one lazy plan over whole tables; nothing is collected except the
 report day of the account jobs, a single date.
 """
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from roamscope.operators import accounts as acct
 from roamscope.operators import scorecard as sc
 from roamscope.operators import release_notes as notes
+from roamscope.operators import collector_conflicts as conflicts
+from roamscope.operators import support_changes as support
+from roamscope.operators import vintages
 from roamscope.operators.snapshots import daily_snapshot, snapshot_history
 from roamscope.operators.vintages import catalog_vintages, latest_hit_dates
 from roamscope.sources import legacy
@@ -67,6 +70,11 @@ def legacy_duplicate_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return legacy.legacy_duplicate_dates(_legacy_files(spark, tables_dir))
 
 
+def collector_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot lines on which legacy files of the same day disagree."""
+    return conflicts.collector_conflicts(_legacy_files(spark, tables_dir))
+
+
 # ----------------------------------------------------------- snapshots
 
 
@@ -105,6 +113,18 @@ def fleet_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sc.fleet_scorecard(scorecard_history(spark, tables_dir), read_deny_list(spark, tables_dir))
 
 
+def scorecard_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scorecard with a row for every adapter and version text that a key
+    was reported with."""
+    history, deny = scorecard_history(spark, tables_dir), read_deny_list(spark, tables_dir)
+    return sc.fleet_scorecard(history, deny, every_attribute=True)
+
+
+def catalog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Release dates the catalog showed for each search, with when they held."""
+    return vintages.catalog_history(html.parsed_pages(read_table(spark, tables_dir, CATALOG_PAGES)))
+
+
 def catalog_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Release-date text of every searched key with a catalog hit."""
     return latest_hit_dates(html.parsed_pages(read_table(spark, tables_dir, CATALOG_PAGES)))
@@ -188,3 +208,8 @@ def html_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
 def release_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Release notes of every captured release page."""
     return notes.release_notes(html.parsed_pages(read_table(spark, tables_dir, RELEASE_PAGES).select("page_id", "html")))
+
+
+def support_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adapters that each vendor driver release adds or drops."""
+    return support.support_changes(html.parsed_pages(read_table(spark, tables_dir, RELEASE_PAGES).select("url", "html")))

@@ -1,7 +1,7 @@
 """Old daily snapshot CSV exports: validation and typed import.
 
 A legacy export is one CSV file per day named
-``roaming_data_<yyyy-MM-dd>[...].csv``, one row per raw adapter and driver
+``<metric>_data_<yyyy-MM-dd>[...].csv``, one row per raw adapter and driver
 version.  Files are held as rows of a table (``path``, ``modified_at``,
 ``content``) so that the whole job is a Spark plan: :func:`read_snapshot_dir`
 turns a folder of files into that table, and everything else works on it.
@@ -9,8 +9,11 @@ turns a folder of files into that table, and everything else works on it.
 Each file is parsed and validated inside its own row: the header, the data
 lines and the per-file verdict are array expressions over the file's text,
 so validation needs no shuffle and no join.  Columns are matched by header
-name, in any order.  Lines end in LF or CRLF; double-quoted cells may hold
-commas and doubled quotes.  A quoted cell may not span lines.
+name, in any order.  Records end in LF or CRLF; double-quoted cells may hold
+commas, line breaks and doubled quotes.
+
+Files too large for one row are read by line instead, each by many tasks: see
+``roamscope.sources.legacy_lines``.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamscope.functions.text import NULL_TOKENS
+from roamscope.functions.text import NULL_TOKENS, null_if_token, parse_percent
 from roamscope.sources.tables import PERCENT_HEADER, SNAPSHOT_PREFIX
 
 # File names the snapshot readers accept: a prefix and a suffix.
@@ -61,12 +64,16 @@ REJECTED = "rejected"
 MISSING_PERCENT = "missing_percent"
 BAD_PERCENT = "bad_percent"
 
-# One cell, introduced by a comma: a double-quoted text (with "" for a
-# quote) or anything up to the next comma.  Matching cells rather than
-# splitting on "commas outside quotes" keeps parsing linear in the line.
-# Possessive loops also keep long quoted cells off the stack.
-_CELL = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
-_LINE_BREAK = r"\r?\n"
+# One cell: a double-quoted text (with "" for a quote; the end of the text also
+# closes it) and what may follow it, or anything else up to the next comma.
+# Matching cells rather than splitting on "commas outside quotes" keeps parsing
+# linear.  Possessive loops also keep long cells off the stack.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
+_CELL = rf',({_QUOTED}(?:"[^,]*+|\z)|[^,]*+)'
+# One record, introduced by a line break.  A CR that no LF follows is text.
+_TO_BREAK = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
+_CELL_OF_RECORD = rf'(?:{_QUOTED}(?:"{_TO_BREAK}|\z)|{_TO_BREAK})'
+_RECORD = rf"\r?\n({_CELL_OF_RECORD}(?:,{_CELL_OF_RECORD})*+)"
 
 
 def read_snapshot_dir(spark: SparkSession, folder: str, glob: str = SNAPSHOT_GLOB) -> DataFrame:
@@ -88,19 +95,25 @@ def read_snapshot_dir(spark: SparkSession, folder: str, glob: str = SNAPSHOT_GLO
 
 
 def _unquote(cell: Column) -> Column:
-    """Remove surrounding double quotes and unescape doubled quotes."""
-    quoted = F.regexp_extract(cell, r'(?s)^"(.*)"$', 1)
+    """Remove the quotes around a cell and unescape doubled ones."""
+    pattern = rf'(?s)^({_QUOTED})"?(.*)$'
+    quoted = F.substring(F.regexp_extract(cell, pattern, 1), 2, 2**31 - 1)
     return F.when(
-        cell.startswith('"') & cell.endswith('"') & (F.length(cell) >= 2),
-        F.regexp_replace(quoted, '""', '"'),
+        cell.startswith('"'), F.concat(F.regexp_replace(quoted, '""', '"'), F.regexp_extract(cell, pattern, 2))
     ).otherwise(cell)
 
 
 def split_csv_line(line: Column) -> Column:
-    """Cells of one CSV line, as an array of strings."""
+    """Cells of one CSV record, as an array of strings."""
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1), _unquote)
 
 
+def csv_records(content: Column) -> Column:
+    """The records of a CSV text.  A line break inside a quoted cell ends none."""
+    text = F.regexp_replace(content, "^\ufeff", "")
+    return F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(_RECORD), 1)
+
+
 def file_name(path: Column | str = "path") -> Column:
     """Text after the last ``/``."""
     p = F.col(path) if isinstance(path, str) else path
@@ -123,15 +136,7 @@ def _cell(cells: Column, header: Column, name: str) -> Column:
     """Cell under header ``name``; null when the file has no such column or
     the cell holds a missing-value token."""
     index = (F.array_position(header, F.lit(name)) - 1).cast("int")
-    value = F.get(cells, index)
-    return F.when(value.isin(list(NULL_TOKENS)), F.lit(None).cast("string")).otherwise(value)
-
-
-def _parse_percent(cell: Column) -> Column:
-    """The number in a percent cell.  A cast alone would also take suffixes
-    like ``99.9d`` and hexadecimal numbers."""
-    text = F.trim(F.regexp_replace(cell, "%", ""))
-    return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
+    return null_if_token(F.get(cells, index))
 
 
 def _parse_counter(cell: Column) -> Column:
@@ -149,13 +154,13 @@ def validated_snapshot_files(files: DataFrame) -> DataFrame:
     percent column, and with ``bad_percent`` when any non-null percent cell
     is not a number once ``%`` is removed.  Blank lines are not data rows.
     """
-    lines = F.split(F.col("content"), _LINE_BREAK, -1)
+    lines = csv_records(F.col("content"))
     parsed = named_snapshot_files(files).select(
         "path",
         "modified_at",
         "content",
         "snapshot_date",
-        split_csv_line(F.regexp_replace(F.get(lines, 0), "^\ufeff", "")).alias("header"),
+        split_csv_line(F.get(lines, 0)).alias("header"),
         F.filter(
             F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))),
             lambda line: F.trim(line) != "",
@@ -166,9 +171,8 @@ def validated_snapshot_files(files: DataFrame) -> DataFrame:
 
     def any_bad_cell(index: Column) -> Column:
         def bad_cell(line: Column) -> Column:
-            value = F.get(split_csv_line(line), index)
-            cell = F.when(value.isin(list(NULL_TOKENS)), F.lit(None).cast("string")).otherwise(value)
-            return cell.isNotNull() & _parse_percent(cell).isNull()
+            cell = null_if_token(F.get(split_csv_line(line), index))
+            return cell.isNotNull() & parse_percent(cell).isNull()
 
         return F.exists("data_lines", bad_cell)
 
@@ -186,34 +190,35 @@ def validated_snapshot_files(files: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_rows(validated: DataFrame) -> DataFrame:
-    """One typed row per data line of the given validated files."""
-    lines = validated.select("path", "snapshot_date", "header", F.explode("data_lines").alias("line"))
-    cells = lines.select("path", "snapshot_date", "header", split_csv_line(F.col("line")).alias("cells"))
-    header, row = F.col("header"), F.col("cells")
+def typed_cells(header: Column, cells: Column) -> list[Column]:
+    """The snapshot columns of a record, by its file's header."""
     columns = []
     for text, name in HEADER_COLUMNS:
-        value = _cell(row, header, text)
+        value = _cell(cells, header, text)
         if name in COUNTER_COLUMNS:
             value = _parse_counter(value)
         elif name == "score_pct":
-            value = _parse_percent(value)
+            value = parse_percent(value)
         columns.append(value.alias(name))
-    return cells.select("path", "snapshot_date", *columns)
+    return columns
 
 
-def without_copies(validated: DataFrame) -> DataFrame:
-    """Drop verbatim copies: files of the same day, or without one, that hold
-    the same text.  Of these the smallest path stays.
+def snapshot_rows(validated: DataFrame) -> DataFrame:
+    """One typed row per data line of the given validated files."""
+    lines = validated.select("path", "snapshot_date", "header", F.explode("data_lines").alias("line"))
+    cells = lines.select("path", "snapshot_date", "header", split_csv_line(F.col("line")).alias("cells"))
+    return cells.select("path", "snapshot_date", *typed_cells(F.col("header"), F.col("cells")))
+
+
+def first_copies(files: DataFrame) -> DataFrame:
+    """``path`` of every snapshot file but verbatim copies: of files of the
+    same day, or without one, that hold the same text the smallest path stays.
 
     Files of one day that differ all count: collectors export their own share.
+    Only digests are compared and exchanged.
     """
-    kept = ("path", "snapshot_date", "header", "data_lines")
-    return (
-        validated.groupBy("snapshot_date", F.sha2("content", 256).alias("digest"))
-        .agg(F.min_by(F.struct(*kept), "path").alias("f"))
-        .select(*[F.col("f")[c].alias(c) for c in kept])
-    )
+    digest = F.sha2("content", 256)
+    return named_snapshot_files(files).groupBy("snapshot_date", digest).agg(F.min("path").alias("path")).select("path")
 
 
 def legacy_snapshot_import(files: DataFrame) -> DataFrame:
@@ -259,10 +264,16 @@ def legacy_duplicate_dates(files: DataFrame) -> DataFrame:
     )
 
 
+def _counted_once(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Rows without those of verbatim copies.  The typed rows meet the list of
+    paths, so no file's text is exchanged, and a large file can be split."""
+    return rows.join(first_copies(files), "path", "left_semi").drop("path")
+
+
 def legacy_scorecard_history(files: DataFrame) -> DataFrame:
     """Snapshot rows the fleet scorecard sums: accepted files only."""
     accepted = validated_snapshot_files(files).where(F.col("status") == ACCEPTED)
-    return snapshot_rows(without_copies(accepted)).drop("path")
+    return _counted_once(snapshot_rows(accepted), files)
 
 
 def legacy_critical_history(files: DataFrame) -> DataFrame:
@@ -272,7 +283,7 @@ def legacy_critical_history(files: DataFrame) -> DataFrame:
     percent column holds.
     """
     counted = validated_snapshot_files(files).where(F.array_contains("header", CRITICAL_HEADER))
-    return snapshot_rows(without_copies(counted)).drop("path")
+    return _counted_once(snapshot_rows(counted), files)
 
 
 # Reference SQL (DuckDB) for the legacy readers, over table
@@ -284,6 +295,8 @@ _DUCK_CELLS = (
     "THEN replace(c[2:-2], '\"\"', '\"') ELSE c END "
     "FOR c IN regexp_extract_all(',' || {line}, ',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1)]"
 )
+_DUCK_CELL_OF_RECORD = r'(?:"(?:[^"]|"")*"[^,\r\n]*|[^,\r\n]*)'
+_DUCK_RECORD = rf"\r?\n({_DUCK_CELL_OF_RECORD}(?:,{_DUCK_CELL_OF_RECORD})*)"
 _DUCK_CELL = "(CASE WHEN {cell} IN (" + _DUCK_NULL_TOKENS + ") THEN NULL ELSE {cell} END)"
 _DUCK_PERCENT_CELL = _DUCK_CELL.format(
     cell=_DUCK_CELLS.format(line="l") + "[list_position(header, '" + PERCENT_HEADER + "')]"
@@ -297,18 +310,24 @@ named AS (
 ),
 dated AS (
     SELECT path, modified_at, content,
-           TRY_CAST(try_strptime(nullif(regexp_extract(name, '^roaming_data_(\d{4}-\d{2}-\d{2})', 1), ''),
+           TRY_CAST(try_strptime(nullif(regexp_extract(name, '"""
+    + DATE_IN_NAME
+    + r"""', 1), ''),
                                  '%Y-%m-%d') AS DATE) AS snapshot_date
     FROM named
-    WHERE starts_with(name, 'roaming_data') AND ends_with(name, '.csv')
+    WHERE starts_with(name, '"""
+    + SNAPSHOT_PREFIX
+    + r"""') AND ends_with(name, '.csv')
 ),
 split AS (
-    SELECT *, string_split_regex(content, '\r?\n') AS ls FROM dated
+    SELECT *, regexp_extract_all(chr(10) || regexp_replace(content, '^\x{FEFF}', ''), '"""
+    + _DUCK_RECORD
+    + r"""', 1) AS ls FROM dated
 ),
 parsed AS (
     SELECT path, modified_at, content, snapshot_date,
            """
-    + _DUCK_CELLS.format(line=r"regexp_replace(ls[1], '^\x{FEFF}', '')")
+    + _DUCK_CELLS.format(line="ls[1]")
     + r""" AS header,
            list_filter(ls[2:], lambda l: trim(l) <> '') AS data_lines
     FROM split
@@ -329,7 +348,7 @@ verdict AS (
 )
 
 
-def _duck_rows_cte(name: str, files: str) -> str:
+def duck_rows_cte(name: str, files: str) -> str:
     """A CTE ``name`` with one typed row per data line of CTE ``files``."""
     columns = []
     for text, column in HEADER_COLUMNS:
@@ -350,7 +369,7 @@ def _duck_rows_cte(name: str, files: str) -> str:
 LEGACY_SNAPSHOT_IMPORT_SQL = (
     "WITH " + LEGACY_FILE_CTES + ",\n"
     "readable AS (SELECT * FROM verdict WHERE reason IS NULL OR reason = 'missing_percent'),\n"
-    + _duck_rows_cte("imported", "readable")
+    + duck_rows_cte("imported", "readable")
     + "\nSELECT * FROM imported"
 )
 
@@ -378,7 +397,7 @@ legacy_accepted AS (
     WHERE pick = 1
 ),
 """
-    + _duck_rows_cte("legacy_scorecard_rows", "legacy_accepted")
+    + duck_rows_cte("legacy_scorecard_rows", "legacy_accepted")
 )
 
 # Critical-time history: every file with a critical column, without verbatim copies.
@@ -394,5 +413,5 @@ legacy_counted AS (
     WHERE pick = 1
 ),
 """
-    + _duck_rows_cte("legacy_critical_rows", "legacy_counted")
+    + duck_rows_cte("legacy_critical_rows", "legacy_counted")
 )

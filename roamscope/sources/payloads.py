@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roamscope.functions.arrays import bind
-from roamscope.sources.tables import METRIC
+from roamscope.sources.tables import METRIC, PAYLOADS
 
 UNKNOWN = "Unknown"
 
@@ -262,13 +262,18 @@ def fetch_audit(payloads: DataFrame, metric_type: str = METRIC) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the same selection and flattening, over table
-# roaming_payloads.  Common table expressions end in ``observations``.
-OBSERVATIONS_CTES = r"""
+# Reference SQL (DuckDB) for the same selection and flattening, over the
+# payload table.  Common table expressions end in ``observations``.
+OBSERVATIONS_CTES = (
+    r"""
 landed AS (
     SELECT account_id, observed_date, page_no, fetched_at, fetch_id, body
-    FROM roaming_payloads
-    WHERE metric_type = 'ROAMING' AND http_status = 200 AND body IS NOT NULL
+    FROM """
+    + PAYLOADS
+    + r"""
+    WHERE metric_type = '"""
+    + METRIC
+    + r"""' AND http_status = 200 AND body IS NOT NULL
 ),
 usable AS (
     SELECT * FROM landed
@@ -305,10 +310,12 @@ observations AS (
            clients
     FROM elements
 )"""
+)
 
 OBSERVATIONS_SQL = "WITH " + OBSERVATIONS_CTES + "\nSELECT * FROM observations"
 
-FETCH_AUDIT_SQL = r"""
+FETCH_AUDIT_SQL = (
+    r"""
 WITH attempts AS (
     SELECT account_id, observed_date, page_no, fetch_id, fetched_at, http_status,
            CASE WHEN http_status <> 200 THEN 'http_error'
@@ -316,8 +323,12 @@ WITH attempts AS (
                 WHEN NOT json_valid(body) THEN 'invalid_json'
                 WHEN (CASE WHEN json_valid(body) THEN json_type(body, '$.results') END) IS DISTINCT FROM 'ARRAY'
                     THEN 'no_results_array' END AS failure
-    FROM roaming_payloads
-    WHERE metric_type = 'ROAMING'
+    FROM """
+    + PAYLOADS
+    + r"""
+    WHERE metric_type = '"""
+    + METRIC
+    + r"""'
 ),
 distinct_attempts AS (
     SELECT account_id, observed_date, page_no, fetch_id, fetched_at, http_status, failure, count(*)::BIGINT AS copies
@@ -332,3 +343,4 @@ SELECT fetch_id, account_id, observed_date, page_no, fetched_at, http_status, co
        CASE WHEN failure IS NULL AND fetch_id = picked_id THEN 'used' ELSE 'rejected' END AS status,
        CASE WHEN failure IS NULL AND fetch_id = picked_id THEN NULL ELSE coalesce(failure, 'superseded') END AS reason
 FROM picked"""
+)

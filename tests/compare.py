@@ -9,9 +9,11 @@ from collections import Counter
 
 import duckdb
 
+from roamscope.sources.tables import PAYLOADS
+
 TABLES = (
     "accounts",
-    "roaming_payloads",
+    PAYLOADS,
     "legacy_snapshot_files",
     "catalog_pages",
     "release_pages",

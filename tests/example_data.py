@@ -9,9 +9,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from roamscope.sources.tables import METRIC, PERCENT_HEADER, SNAPSHOT_PREFIX
+
 HEADER = (
     "Adapter,Driver,Adapter-Driver,Good Sum,Critical Sum,Warning Sum,Client Count,Total Sum,"
-    "Good Roaming Calculation (%)"
+    + PERCENT_HEADER
 )
 
 DAY_ONE = "\n".join(
@@ -76,8 +78,8 @@ def ts(day: dt.date, hour: int = 1) -> dt.datetime:
 
 def legacy_files(spark, extra=()):
     rows = [
-        ("legacy/a/roaming_data_2025-01-01.csv", ts(dt.date(2025, 1, 2)), DAY_ONE),
-        ("legacy/a/roaming_data_2025-01-02.csv", ts(dt.date(2025, 1, 3)), DAY_TWO),
+        (f"legacy/a/{SNAPSHOT_PREFIX}_2025-01-01.csv", ts(dt.date(2025, 1, 2)), DAY_ONE),
+        (f"legacy/a/{SNAPSHOT_PREFIX}_2025-01-02.csv", ts(dt.date(2025, 1, 3)), DAY_TWO),
         ("legacy/a/README.txt", ts(dt.date(2025, 1, 3)), "notes"),
         *extra,
     ]
@@ -101,5 +103,5 @@ PAYLOAD_SCHEMA = (
 
 def payloads(spark, rows=None):
     if rows is None:
-        rows = [(1, ACCOUNT_ID, PAYLOAD_DAY, "ROAMING", 1, ts(PAYLOAD_DAY, 1), 200, json.dumps(PAYLOAD))]
+        rows = [(1, ACCOUNT_ID, PAYLOAD_DAY, METRIC, 1, ts(PAYLOAD_DAY, 1), 200, json.dumps(PAYLOAD))]
     return spark.createDataFrame(rows, PAYLOAD_SCHEMA)

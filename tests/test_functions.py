@@ -164,5 +164,5 @@ def test_window_bounds_in_epoch_millis(spark):
 def test_normalise_headers(spark):
     from roamscope.sources.files import normalise_headers
 
-    df = spark.createDataFrame([(1, 2)], "` Adapter ` long, `Good Roaming Calculation (%)` long")
-    assert normalise_headers(df).columns == ["adapter", "good roaming calculation (%)"]
+    df = spark.createDataFrame([(1, 2)], "` Adapter ` long, `Good Calculation (%)` long")
+    assert normalise_headers(df).columns == ["adapter", "good calculation (%)"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import io
 import math
 import os
 import re
@@ -20,6 +21,7 @@ from tests import example_data as ex
 NULLS = {"", "N/A", "NA", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A"}
 COLUMNS = dict(legacy.HEADER_COLUMNS)
 PCT = legacy.PERCENT_HEADER
+PREFIX = legacy.SNAPSHOT_PREFIX
 
 
 def _number(text):
@@ -39,16 +41,15 @@ def brute_force(files):
     rows, verdicts = [], []
     for path, _, content in files:
         name = path.rsplit("/", 1)[-1]
-        if not (name.startswith("roaming_data") and name.endswith(".csv")):
+        if not (name.startswith(PREFIX) and name.endswith(".csv")):
             continue
-        m = re.match(r"roaming_data_(\d{4}-\d{2}-\d{2})", name)
+        m = re.match(PREFIX + r"_(\d{4}-\d{2}-\d{2})", name)
         try:
             day = dt.date.fromisoformat(m.group(1)) if m else None
         except ValueError:
             day = None
-        lines = re.split(r"\r?\n", content)
-        header = next(csv.reader([lines[0]]))
-        data = [next(csv.reader([line])) for line in lines[1:] if line.strip(" ") != ""]
+        header, *data = csv.reader(io.StringIO(content, newline="")) if content else [[""]]
+        data = [cells for cells in data if len(cells) > 1 or "".join(cells).strip(" ")]
         records = []
         for cells in data:
             record = {}
@@ -87,29 +88,33 @@ def _sorted(rows):
 EDGE_FILES = [
     # Invented exports covering the untidy cases of the legacy folders.
     (
-        "legacy/b/roaming_data_2025-02-01.csv",
+        f"legacy/b/{PREFIX}_2025-02-01.csv",
         "Adapter-Driver,Adapter,Driver,Client Count,Good Sum,Critical Sum,Warning Sum,Total Sum,"
-        "Good Roaming Calculation (%)\n\"Cab, OEM - 1\",\"Cab, OEM\",1,3,10,0,0,10,100.0%\n",
+        f"{PCT}\n\"Cab, OEM - 1\",\"Cab, OEM\",1,3,10,0,0,10,100.0%\n",
     ),
     (
-        "legacy/b/roaming_data_2025-02-02.csv",
+        f"legacy/b/{PREFIX}_2025-02-02.csv",
         "Adapter,Driver,Adapter-Driver,Good Sum,Critical Sum,Warning Sum,Client Count,Total Sum\r\n"
         "Dex,2,Dex - 2,5,5,0,1,10\r\n",
     ),
-    ("legacy/b/roaming_data_2025-02-03.csv", ex.HEADER + '\nEel,3,Eel - 3,5,5,0,1,10,"99,9%"\n'),
-    ("legacy/b/roaming_data_2025-02-04.csv", ex.HEADER + "\nEel,3,Eel - 3,5,5,0,1,10,ERR%\n"),
-    ("legacy/b/roaming_data_2025-02-05.csv", ex.HEADER + "\nEel,3,Eel - 3,5,5,0,1,10,--\n"),
-    ("legacy/b/roaming_data_2025-02-06.csv", ex.HEADER + "\n"),
+    (f"legacy/b/{PREFIX}_2025-02-03.csv", ex.HEADER + '\nEel,3,Eel - 3,5,5,0,1,10,"99,9%"\n'),
+    (f"legacy/b/{PREFIX}_2025-02-04.csv", ex.HEADER + "\nEel,3,Eel - 3,5,5,0,1,10,ERR%\n"),
+    (f"legacy/b/{PREFIX}_2025-02-05.csv", ex.HEADER + "\nEel,3,Eel - 3,5,5,0,1,10,--\n"),
+    (f"legacy/b/{PREFIX}_2025-02-06.csv", ex.HEADER + "\n"),
     (
-        "legacy/b/roaming_data_2025-02-07_processed.csv",
+        f"legacy/b/{PREFIX}_2025-02-07_processed.csv",
         ex.HEADER + "\nFox,N/A,Fox - 4,1,0,0,1,1,\n,,,3,1,0,1,4,75.0%\nGnu,#N/A,,0,0,0,0,0,100.0%\n",
     ),
-    ("legacy/b/roaming_data_2025-02-07_processed - Copy.csv", ex.HEADER + "\nFox,N/A,Fox - 4,1,0,0,1,1,\n"),
-    ("legacy/c/roaming_data_2025-02-07.csv", ex.HEADER + '\n"Hen ""Pro""",5,"Hen ""Pro"" - 5",1,0,0,1,1,100.0%\n'),
-    ("legacy/c/roaming_data.csv", ex.HEADER + "\nIbis,6,Ibis - 6,1,0,0,1,1,100.0%\n"),
-    ("legacy/c/roaming_data_2025-02-08.csv", ""),
-    ("legacy/c/aggregated_critical_roaming_minutes.csv", "Total Critical Minutes\n5\n"),
-    ("legacy/c/roaming_data_2025-02-09.txt", ex.HEADER + "\n"),
+    (f"legacy/b/{PREFIX}_2025-02-07_processed - Copy.csv", ex.HEADER + "\nFox,N/A,Fox - 4,1,0,0,1,1,\n"),
+    (f"legacy/c/{PREFIX}_2025-02-07.csv", ex.HEADER + '\n"Hen ""Pro""",5,"Hen ""Pro"" - 5",1,0,0,1,1,100.0%\n'),
+    (
+        f"legacy/c/{PREFIX}_2025-02-10.csv",
+        ex.HEADER + '\r\n"Jay\n\nLong, ""2""\r\nname",7,"J"k"l",1,0,0,1,1,100.0%\r\nKi"wi,8,K,2,0,0,1,2,50%\n\nLark,"9\n",L,3,0,0,1,3,"1\n"',
+    ),
+    (f"legacy/c/{PREFIX}.csv", ex.HEADER + "\nIbis,6,Ibis - 6,1,0,0,1,1,100.0%\n"),
+    (f"legacy/c/{PREFIX}_2025-02-08.csv", ""),
+    ("legacy/c/aggregated_critical_minutes.csv", "Total Critical Minutes\n5\n"),
+    (f"legacy/c/{PREFIX}_2025-02-09.txt", ex.HEADER + "\n"),
 ]
 
 
@@ -131,10 +136,10 @@ def check(spark, files):
 def test_edge_files(spark):
     df, verdicts = check(spark, edge_rows())
     reasons = {v[0].rsplit("/", 1)[-1]: v[3] for v in verdicts}
-    assert reasons["roaming_data_2025-02-02.csv"] == "missing_percent"
-    assert reasons["roaming_data_2025-02-03.csv"] == "bad_percent"
-    assert reasons["roaming_data_2025-02-05.csv"] == "bad_percent"
-    assert reasons["roaming_data_2025-02-06.csv"] is None
+    assert reasons[f"{PREFIX}_2025-02-02.csv"] == "missing_percent"
+    assert reasons[f"{PREFIX}_2025-02-03.csv"] == "bad_percent"
+    assert reasons[f"{PREFIX}_2025-02-05.csv"] == "bad_percent"
+    assert reasons[f"{PREFIX}_2025-02-06.csv"] is None
     dupes = {r["snapshot_date"]: r for r in legacy.legacy_duplicate_dates(df).collect()}
     assert list(dupes) == [dt.date(2025, 2, 7)]
     assert (dupes[dt.date(2025, 2, 7)]["files"], dupes[dt.date(2025, 2, 7)]["distinct_contents"]) == (3, 3)
@@ -142,15 +147,15 @@ def test_edge_files(spark):
 
 
 def test_every_differing_file_of_a_day_counts_once(spark):
-    day = "roaming_data_2025-02-07"
+    day = f"{PREFIX}_2025-02-07"
     line = lambda name, minutes: f"{ex.HEADER}\n{name},1,{name} - 1,{minutes},0,0,1,{minutes},100.0%\n"
     files = [
         (f"legacy/a/{day}.csv", line("A", 1)),
         (f"legacy/b/{day}.csv", line("B", 2)),
         (f"legacy/c/{day}.csv", line("A", 4)),
         (f"legacy/c/{day} - Copy.csv", line("A", 4)),
-        ("legacy/a/roaming_data.csv", line("A", 8)),
-        ("legacy/b/roaming_data.csv", line("B", 16)),
+        (f"legacy/a/{PREFIX}.csv", line("A", 8)),
+        (f"legacy/b/{PREFIX}.csv", line("B", 16)),
     ]
     modified = ex.ts(dt.date(2025, 2, 8))
     df = spark.createDataFrame([(p, modified, c) for p, c in files], "path string, modified_at timestamp, content string")
@@ -162,8 +167,8 @@ def test_long_quoted_cells_and_number_forms(spark):
     name = "x," * 100_000
     content = f'{ex.HEADER}\n"{name}",1,A - 1,12.0,0,0,1,12,100.0%\n'
     number = lambda cell: f"{ex.HEADER}\nA,1,A - 1,1,0,0,1,1,{cell}\n"
-    files = [("legacy/a/roaming_data_2025-02-07.csv", content)]
-    files += [(f"legacy/a/roaming_data_2025-02-0{i}.csv", number(c)) for i, c in enumerate(("99.9d", "1f", "0x1p3", " 5.5 %"), 1)]
+    files = [(f"legacy/a/{PREFIX}_2025-02-07.csv", content)]
+    files += [(f"legacy/a/{PREFIX}_2025-02-0{i}.csv", number(c)) for i, c in enumerate(("99.9d", "1f", "0x1p3", " 5.5 %"), 1)]
     modified = ex.ts(dt.date(2025, 2, 8))
     df = spark.createDataFrame([(p, modified, c) for p, c in files], "path string, modified_at timestamp, content string")
     row = legacy.legacy_snapshot_import(df).where("good_sum = 12").first()
@@ -183,15 +188,13 @@ def test_real_tables(spark, data_root, folder):
 @settings(max_examples=15, deadline=None)
 @given(
     st.lists(
-        st.lists(st.text(alphabet=st.characters(blacklist_characters="\r\n", blacklist_categories=("Cs",)), max_size=12),
+        st.lists(st.text(alphabet=st.characters(blacklist_characters="\r", blacklist_categories=("Cs",)), max_size=12),
                  min_size=1, max_size=9),
         min_size=1,
         max_size=40,
     )
 )
 def test_cell_split_round_trips_csv_writer_lines(spark, rows):
-    import io
-
     lines = []
     for cells in rows:
         out = io.StringIO()
@@ -201,6 +204,8 @@ def test_cell_split_round_trips_csv_writer_lines(spark, rows):
     got = {r["i"]: r["cells"] for r in df.select("i", legacy.split_csv_line(F.col("line")).alias("cells")).collect()}
     for i, cells in enumerate(rows):
         assert got[i] == cells, (lines[i], got[i], cells)
+    text = spark.createDataFrame([("\r\n".join(lines),)], "content string")
+    assert text.select(legacy.csv_records(F.col("content"))).first()[0] == lines
 
 
 def test_snapshot_folder_reader(spark):
@@ -210,17 +215,17 @@ def test_snapshot_folder_reader(spark):
     os.makedirs(os.path.join(folder, "collector-a"))
     # Invented exports and a note, as a collector folder holds them.
     files = {
-        "collector-a/roaming_data_2025-01-01.csv": ex.DAY_ONE,
-        "collector-a/roaming_data_2025-01-02.csv": ex.DAY_TWO,
+        f"collector-a/{PREFIX}_2025-01-01.csv": ex.DAY_ONE,
+        f"collector-a/{PREFIX}_2025-01-02.csv": ex.DAY_TWO,
         "collector-a/README.txt": "notes",
-        "aggregated_critical_roaming_minutes.csv": "Total Critical Minutes\n5\n",
+        "aggregated_critical_minutes.csv": "Total Critical Minutes\n5\n",
     }
     for name, text in files.items():
         with open(os.path.join(folder, name), "w", newline="") as f:
             f.write(text)
     table = legacy.read_snapshot_dir(spark, folder)
     names = sorted(r["path"].rsplit("/", 1)[-1] for r in table.collect())
-    assert names == ["roaming_data_2025-01-01.csv", "roaming_data_2025-01-02.csv"]
+    assert names == [f"{PREFIX}_2025-01-01.csv", f"{PREFIX}_2025-01-02.csv"]
     rows = legacy.legacy_snapshot_import(table)
     assert rows.count() == 9
     expected, _ = brute_force([(r["path"], r["modified_at"], r["content"]) for r in table.collect()])

@@ -12,6 +12,7 @@ import json
 from roamscope.operators.snapshots import daily_snapshot
 from roamscope.sources import payloads
 from roamscope.sources.payloads import client_observations, fetch_audit, latest_usable_pages
+from roamscope.sources.tables import METRIC
 from tests import example_data as ex
 
 DAY = dt.date(2025, 3, 1)
@@ -27,7 +28,7 @@ def body(provider: str, version: str, good: int, critical: int, clients: int = 1
     return json.dumps({"results": [entry], "meta": {"agentCount": 3}})
 
 
-def row(fetch_id, hour, status, text, page=1, account=7, metric="ROAMING", day=DAY):
+def row(fetch_id, hour, status, text, page=1, account=7, metric=METRIC, day=DAY):
     return (fetch_id, account, day, metric, page, ex.ts(day + dt.timedelta(days=1), hour), status, text)
 
 
@@ -177,7 +178,7 @@ def test_one_rule_decides_which_bodies_are_usable(spark):
         "": "invalid_json",
     }
     day = dt.date(2025, 2, 1)
-    rows = [(i, i, day, "ROAMING", 1, ex.ts(day, 1), 200, body) for i, body in enumerate(bodies)]
+    rows = [(i, i, day, METRIC, 1, ex.ts(day, 1), 200, body) for i, body in enumerate(bodies)]
     audit = {r["fetch_id"]: r["reason"] for r in fetch_audit(ex.payloads(spark, rows)).collect()}
     assert [audit[i] for i in range(len(rows))] == list(bodies.values())
     used = {r["account_id"] for r in latest_usable_pages(ex.payloads(spark, rows)).collect()}

@@ -5,12 +5,18 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
 from roamscope.plans import jobs
+from roamscope.sources.tables import METRIC, PAYLOADS
 
 QUERIES = [
+    "collector_conflicts",
+    "support_changes",
+    "catalog_history",
+    "scorecard_attributes",
     "account_slugs",
     "release_notes",
     "html_elements",
@@ -30,7 +36,7 @@ QUERIES = [
     "better_drivers",
     "impact_report",
 ]
-PAGE_QUERIES = {"release_notes", "driver_vintages", "enriched_scorecard", "better_drivers", "impact_report"}
+PAGE_QUERIES = {"support_changes", "catalog_history", "release_notes", "driver_vintages", "enriched_scorecard", "better_drivers", "impact_report"}
 
 
 def plan_text(df) -> str:
@@ -67,7 +73,7 @@ def test_pages_parsed_once_and_only_where_needed(plans, name):
 @pytest.mark.parametrize("name", ["daily_snapshots", "fleet_scorecard", "poor_drivers", "client_observations"])
 def test_payload_filters_reach_the_scan(plans, name):
     text = plans[name]
-    assert "EqualTo(metric_type,ROAMING)" in text
+    assert f"EqualTo(metric_type,{METRIC})" in text
     assert "EqualTo(http_status,200)" in text
 
 
@@ -77,7 +83,7 @@ def test_report_window_reaches_the_scan(plans):
 
 def test_reads_are_pruned(plans):
     assert "ReadSchema: struct<account_id:bigint,account_name:string>" in plans["account_slugs"]
-    assert "roaming_payloads" not in plans["legacy_file_rejects"]
+    assert PAYLOADS not in plans["legacy_file_rejects"]
     assert "ReadSchema: struct<path:string,content:string>" in plans["legacy_file_rejects"]
     assert "modified_at" not in plans["legacy_duplicate_dates"]
 
@@ -89,3 +95,16 @@ def test_page_level_work_combines_before_the_exchange(plans, name):
     assert "partial_max" in text
     if name == "payload_fetch_audit":
         assert "partial_count" in text
+
+
+@pytest.mark.parametrize("name", ["fleet_scorecard", "critical_time"])
+def test_no_file_text_crosses_an_exchange(plans, name):
+    # Every exchange lists its columns on the line after its name.
+    moved = re.findall(r"Exchange\nInput \[\d+\]: (.*)", plans[name])
+    assert moved and not [columns for columns in moved if "content" in columns or "data_lines" in columns]
+
+
+def test_only_pages_fetched_again_are_exchanged(plans):
+    text = plans["client_observations"]
+    assert len(re.findall(r"Exchange\nInput \[\d+\]: \[.*(?:body|max_by|valueWithMaximum|buf)", text)) <= 1
+    assert "getbit" in text

@@ -5,10 +5,12 @@ from __future__ import annotations
 import pytest
 
 from roamscope.operators.accounts import ACCOUNT_SLUGS_SQL, POOR_DRIVERS_SQL
+from roamscope.operators.collector_conflicts import COLLECTOR_CONFLICTS_SQL
 from roamscope.operators.scorecard import (
     CRITICAL_TIME_SQL,
     FLEET_SCORECARD_SQL,
     MANUFACTURER_SHARE_SQL,
+    SCORECARD_ATTRIBUTES_SQL,
     TOTAL_SAMPLES_SQL,
 )
 from roamscope.operators.snapshots import DAILY_SNAPSHOTS_SQL
@@ -26,6 +28,8 @@ CASES = [
     ("legacy_snapshot_import", jobs.legacy_snapshot_import, LEGACY_SNAPSHOT_IMPORT_SQL),
     ("legacy_file_rejects", jobs.legacy_file_rejects, LEGACY_FILE_REJECTS_SQL),
     ("legacy_duplicate_dates", jobs.legacy_duplicate_dates, LEGACY_DUPLICATE_DATES_SQL),
+    ("collector_conflicts", jobs.collector_conflicts, COLLECTOR_CONFLICTS_SQL),
+    ("scorecard_attributes", jobs.scorecard_attributes, SCORECARD_ATTRIBUTES_SQL),
     ("client_observations", jobs.client_observations, OBSERVATIONS_SQL),
     ("payload_fetch_audit", jobs.payload_fetch_audit, FETCH_AUDIT_SQL),
     ("daily_snapshots", jobs.daily_snapshots, DAILY_SNAPSHOTS_SQL),
