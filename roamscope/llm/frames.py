@@ -55,17 +55,21 @@ def sized(frame: DataFrame) -> DataFrame:
 
 
 def over_batches(
-    frame: DataFrame, schema: str, compute: Callable[[pa.RecordBatch], Iterable[pa.Array]]
+    frame: DataFrame, schema: str, compute: Callable[[pa.RecordBatch], Iterable[pa.Array]], rows: int | None = None
 ) -> DataFrame:
     """Apply ``compute`` to each Arrow batch of ``frame``; it returns one
-    array for each column of ``schema``."""
+    array for each column of ``schema``.  Where it returns many times what it
+    gets, ``rows`` bounds how many rows it gets at a time."""
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
 
     target = to_arrow_schema(StructType.fromDDL(schema))
 
+    def parts(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        return [batch.slice(at, rows) for at in range(0, batch.num_rows, rows)] if rows else [batch]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts(whole)):
             arrays = [a if isinstance(a, pa.Array) else pa.array(a, t) for a, t in zip(compute(batch), target.types)]
             yield pa.RecordBatch.from_arrays([a.cast(t) for a, t in zip(arrays, target.types)], schema=target)
 

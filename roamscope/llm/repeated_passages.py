@@ -26,6 +26,8 @@ from roamscope.llm.hashing import IS_SPACE, span_hashes, word_spans
 from roamscope.sources.tables import read_table
 
 MIN_WORDS = 30
+# Texts cut at a time: each gives dozens of blocks or windows.
+BATCH_TEXTS = 250
 
 
 def lowest_of(values: np.ndarray, width: int) -> np.ndarray:
@@ -63,7 +65,7 @@ def blocks(documents: DataFrame, min_words: int) -> DataFrame:
         return [np.concatenate(c) if c else [] for c in columns]
 
     schema = "doc_id BIGINT, anchor BIGINT, digest BIGINT, word INT, until INT, start INT, stop INT"
-    return over_batches(documents, schema, cut)
+    return over_batches(documents, schema, cut, BATCH_TEXTS)
 
 
 def windows(documents: DataFrame, min_words: int) -> DataFrame:
@@ -83,7 +85,7 @@ def windows(documents: DataFrame, min_words: int) -> DataFrame:
                 column.append(values)
         return [np.concatenate(c) if c else [] for c in columns]
 
-    return over_batches(documents, "doc_id BIGINT, digest BIGINT, word INT, until INT, start INT, stop INT", cut)
+    return over_batches(documents, "doc_id BIGINT, digest BIGINT, word INT, until INT, start INT, stop INT", cut, BATCH_TEXTS)
 
 
 def holders(spans: DataFrame, key: str, *more: F.Column) -> DataFrame:
@@ -148,7 +150,8 @@ def repeated_passages(
         # already spare most texts the shuffle.
         texts = texts.join(F.broadcast(unlike.select("doc_id")), "doc_id", "left_semi")
     single = staged(windows(texts.join(unlike, "doc_id").select("doc_id", "text", "blocks"), min_words), "windows")
-    repeated = single.join(sized(staged(holders(single, "digest"), "repeated")), "digest")
+    # Nearly as many windows repeat as there are, at any size: never broadcast.
+    repeated = single.join(staged(holders(single, "digest"), "repeated").hint("merge"), "digest")
 
     columns = ["doc_id", "word", "until", "start", "stop", "first_doc_id"]
     by_document = Window.partitionBy("doc_id").orderBy("word")
@@ -177,26 +180,23 @@ def without_repeats(documents: DataFrame, passages: DataFrame) -> DataFrame:
     """Remove every passage but its first occurrence from ``text``.
 
     Only whole words go.  Documents of nothing but repeated passages are
-    dropped; all others stay, with all their columns.
+    dropped; all others stay, with all their columns.  Of rows that share an id
+    each loses the words at the places its id is listed with, as far as its text reaches.
     """
-    spans = staged(
-        passages.where("NOT is_first").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("_spans")),
-        "spans",
-    )
-
-    def remove(batch: pa.RecordBatch) -> list:
-        left = []
-        for text, spans_of in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-            left.append(removed(text, [(s["start"], s["stop"]) for s in spans_of]))
-        return [batch.column(0), left]
-
-    touched = documents.join(sized(spans), "doc_id").select("doc_id", "text", "_spans")
-    cleaned = staged(over_batches(touched, "doc_id BIGINT, _left STRING", remove).dropDuplicates(["doc_id"]), "cleaned")
-    text = F.when(F.col("_left").isNull(), F.col("text")).otherwise(F.col("_left"))
-    return (
-        documents.join(sized(cleaned), "doc_id", "left")
-        .where(r"_left IS NULL OR _left RLIKE '\\S'")
-        .select(*(text.alias("text") if name == "text" else F.col(name) for name in documents.columns))
+    places = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")
+    spans = staged(passages.where("NOT is_first").groupBy("doc_id").agg(places), "spans")
+
+    @F.arrow_udf("string")
+    def remove(texts: pa.Array, gone: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), gone.to_pylist())
+        return pa.array([removed(t, [(s["start"], s["stop"]) for s in g]) if g and t else t for t, g in rows], pa.string())
+
+    # The row travels as one column, so its names cannot clash with these.
+    whole = documents.select(F.struct(*(documents[c] for c in documents.columns)).alias("row"))
+    joined = whole.join(sized(spans), F.col("row.doc_id") == F.col("doc_id"), "left")
+    left = joined.select("row", "spans", remove(F.col("row.text"), F.col("spans")).alias("left"))
+    return left.where(r"spans IS NULL OR left RLIKE '\\S'").select(
+        *((F.col("left") if c == "text" else F.col("row")[c]).alias(c) for c in documents.columns)
     )
 
 
@@ -205,6 +205,7 @@ def removed(text: str, spans: list[tuple[int, int]]) -> str:
     data = text.encode()
     kept, at = [], 0
     for start, stop in spans:
+        start, stop = min(start, len(data)), min(stop, len(data))
         while start and start < stop and not IS_SPACE[data[start - 1]]:
             start += 1
         while stop < len(data) and stop > start and not IS_SPACE[data[stop - 1]]:

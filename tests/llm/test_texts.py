@@ -117,6 +117,16 @@ def test_shared_passages_are_found_and_cut_once(spark):
     assert set(left[2].split()) <= set(made[2].split())
 
 
+def test_clashing_columns_and_repeated_ids(spark):
+    passage = " ".join(f"{a}{b}" for a in WORDS for b in "xyz")
+    rows = [(1, passage, 1, 2), (2, f"start {passage} end", 3, 4), (2, "short", 5, 6), (3, passage, 7, 8), (None, passage, 9, 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, spans int, left int")
+    left = repeated_passages.without_repeats(docs, repeated_passages.repeated_passages(docs))
+    assert sorted((r.doc_id or 0, " ".join(r.text.split()), r.spans, r.left) for r in left.collect()) == [
+        (0, passage, 9, 10), (1, passage, 1, 2), (2, "short", 5, 6), (2, "start end", 3, 4)
+    ]
+
+
 def brute_passages(texts, size):
     """For each word of each text the first text that shares ``size`` words around it."""
     words = [(t or "").split() for t in texts]
