@@ -208,7 +208,7 @@ def removed(text: str, spans: list[tuple[int, int]]) -> str:
         start, stop = min(start, len(data)), min(stop, len(data))
         while start and start < stop and not IS_SPACE[data[start - 1]]:
             start += 1
-        while start < stop < len(data) and not IS_SPACE[data[stop - 1 : stop + 1]].any():
+        while start < stop < len(data) and not IS_SPACE[[data[stop - 1], data[stop]]].any():
             stop -= 1
         kept.append(data[at:start])
         at = max(at, stop)
