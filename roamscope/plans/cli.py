@@ -25,6 +25,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--tables", required=True, help="folder holding the input Parquet tables")
     parser.add_argument("--out", required=True, help="output folder")
     parser.add_argument("--as-of", default=None, help="report day of the account job, or the one day to build snapshots of (yyyy-MM-dd)")
+    parser.add_argument("--files", default=None, help="folder of legacy snapshot files to import instead of the table")
     parser.add_argument("--master", default=None, help="Spark master; leave unset under spark-submit")
     parser.add_argument("--replace", action="store_true", help="replace outputs of an earlier run")
     args = parser.parse_args(argv)
@@ -33,7 +34,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "snapshots":
         runners.run_daily_snapshots(spark, args.tables, os.path.join(args.out, "snapshots"), args.replace, args.as_of)
     elif args.job == "legacy":
-        runners.run_legacy_import(spark, args.tables, args.out, args.replace)
+        if args.files:
+            runners.run_legacy_folder(spark, args.files, args.out, args.replace)
+        else:
+            runners.run_legacy_import(spark, args.tables, args.out, args.replace)
     elif args.job == "dashboard":
         runners.run_dashboard(spark, args.tables, args.out, os.path.join(args.out, "snapshots"), args.replace)
     elif args.job == "release-notes":

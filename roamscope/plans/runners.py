@@ -25,7 +25,7 @@ from roamscope.plans import jobs
 from roamscope.plans.snapshot_days import refresh_snapshots
 from roamscope.session import checkpoint_dir
 from roamscope.sinks import writers
-from roamscope.sources import legacy
+from roamscope.sources import legacy, legacy_lines
 from roamscope.sources.tables import LEGACY_SNAPSHOT_FILES, PAYLOADS, PERCENT_HEADER, read_deny_list, read_roster, read_table
 
 
@@ -81,6 +81,21 @@ def run_legacy_import(spark: SparkSession, tables_dir: str, out_dir: str, replac
     return paths
 
 
+def run_legacy_folder(spark: SparkSession, folder: str, out_dir: str, replace: bool = False) -> dict[str, str]:
+    """Import a folder of legacy snapshot files of any size: the typed rows of
+    the readable ones (by day) and the per-file report.  Rejected files stay
+    where they are; the report names them.  Without any file nothing is
+    written."""
+    files = _stage(spark, legacy_lines.census(spark, folder), _stage_root(spark), "legacy_census")
+    if files.isEmpty():
+        return {}
+    rows, verdicts = legacy_lines.import_folder(spark, folder, files)
+    paths = {name: os.path.join(out_dir, name) for name in ("legacy_snapshots", "legacy_rejects")}
+    rows.write.mode("overwrite" if replace else "errorifexists").partitionBy("snapshot_date").parquet(paths["legacy_snapshots"])
+    writers.write_csv(verdicts, paths["legacy_rejects"], single_file=True, order=["path"], replace=replace)
+    return paths
+
+
 def run_release_notes(spark: SparkSession, tables_dir: str, path: str, replace: bool = False) -> None:
     """Write the release notes of every captured release page as one CSV."""
     writers.write_csv(jobs.release_notes(spark, tables_dir), path, single_file=True, order=["page_id"], replace=replace)

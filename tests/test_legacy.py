@@ -8,6 +8,7 @@ import io
 import math
 import os
 import re
+import tempfile
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from roamscope.sources import legacy
+from roamscope.sources import legacy, legacy_lines
 from tests import example_data as ex
 
 NULLS = {"", "N/A", "NA", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A"}
@@ -209,8 +210,6 @@ def test_cell_split_round_trips_csv_writer_lines(spark, rows):
 
 
 def test_snapshot_folder_reader(spark):
-    import tempfile
-
     folder = tempfile.mkdtemp(prefix="roamscope-legacy-")
     os.makedirs(os.path.join(folder, "collector-a"))
     # Invented exports and a note, as a collector folder holds them.
@@ -230,3 +229,26 @@ def test_snapshot_folder_reader(spark):
     assert rows.count() == 9
     expected, _ = brute_force([(r["path"], r["modified_at"], r["content"]) for r in table.collect()])
     assert _sorted(tuple(r) for r in rows.collect()) == _sorted(expected)
+
+
+def test_folder_read_by_line_equals_whole_files(spark):
+    folder = tempfile.mkdtemp(prefix="roamscope-lines-")
+    long = "".join(f"A,{i},A - {i},1,0,0,1,1,100.0%\n" for i in range(20_000))
+    # The last two are made up to be large: one is accepted, one has a bad cell at its end.
+    large = [(f"legacy/d/{PREFIX}_2025-03-0{i}.csv", f"{ex.HEADER}\n{long}{end}") for i, end in ((1, ""), (2, "A,1,A - 1,1,0,0,1,1,oops\n"))]
+    for path, text in EDGE_FILES + large:
+        os.makedirs(os.path.join(folder, os.path.dirname(path)), exist_ok=True)
+        with open(os.path.join(folder, path), "w", newline="") as file:
+            file.write(text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        scanned = legacy_lines.scan_lines(spark, folder).where(F.col("path").endswith("2025-03-01.csv"))
+        assert scanned.select(F.spark_partition_id()).distinct().count() > 5
+        census = legacy_lines.census(spark, folder)
+        rows, verdicts = legacy_lines.import_folder(spark, folder, census)
+        files = legacy.read_snapshot_dir(spark, folder)
+        for found, expected in ((rows, legacy.legacy_snapshot_import(files)), (verdicts, legacy.legacy_file_rejects(files))):
+            assert _sorted(tuple(r) for r in found.collect()) == _sorted(tuple(r) for r in expected.collect())
+        assert rows.where("snapshot_date >= '2025-03-01'").count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
