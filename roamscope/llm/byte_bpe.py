@@ -9,7 +9,6 @@ O(n log n), whatever it repeats.
 
 from __future__ import annotations
 
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamscope.llm.byte_level import read_ranks, split, tokenizer_file
-from roamscope.llm.frames import over_batches, texts_of
+from roamscope.llm.frames import over_batches, process_cache, texts_of
 from roamscope.sources.tables import read_table
 
 NO_PAIR = 1 << 62
@@ -75,6 +74,10 @@ def encode_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+# Texts encoded at a time, so that few are held in both forms.
+BATCH_TEXTS = 500
+
+
 class PieceIds(dict):
     """The ids of pieces as little-endian unsigned 32-bit integers; pieces met
     before are remembered, up to ``most`` of them at a time."""
@@ -90,12 +93,12 @@ class PieceIds(dict):
         return ids
 
 
-@lru_cache(maxsize=1)
+@process_cache
 def _piece_ids(content: bytes) -> PieceIds:
     return PieceIds(read_ranks(content))
 
 
-@lru_cache(maxsize=1)
+@process_cache
 def _tokens(content: bytes) -> dict[int, bytes]:
     return {rank: token for token, rank in read_ranks(content).items()}
 
@@ -114,7 +117,7 @@ def encode_texts(documents: DataFrame, ranks: bytes, id_column: str = "doc_id",
         return [batch.column(0), [b"".join(map(ids, split(text))) for text in texts_of(batch.column(1))]]
 
     chosen = documents.select(documents[id_column].cast("bigint"), documents[text_column])
-    return over_batches(chosen, "doc_id BIGINT, token_ids BINARY", encode)
+    return over_batches(chosen, "doc_id BIGINT, token_ids BINARY", encode, BATCH_TEXTS)
 
 
 def decode_texts(encoded: DataFrame, ranks: bytes) -> DataFrame:
@@ -129,7 +132,7 @@ def decode_texts(encoded: DataFrame, ranks: bytes) -> DataFrame:
         texts = [b"".join(map(token, np.frombuffer(ids.as_buffer(), "<u4").tolist())) for ids in batch.column(1)]
         return [*batch.columns, texts]
 
-    return over_batches(encoded.select("doc_id", "token_ids"), "doc_id BIGINT, token_ids BINARY, decoded BINARY", decode)
+    return over_batches(encoded.select("doc_id", "token_ids"), "doc_id BIGINT, token_ids BINARY, decoded BINARY", decode, BATCH_TEXTS)
 
 
 def document_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:

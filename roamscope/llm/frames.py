@@ -54,6 +54,23 @@ def sized(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if frame.count() <= MAX_BROADCAST_ROWS else frame
 
 
+_kept: list = []
+
+
+def process_cache(make: Callable) -> Callable:
+    """Remember what ``make`` returned for its last argument, over the tasks
+    that one worker process runs, until another operator takes over."""
+    cached = lru_cache(maxsize=1)(make)
+    _kept.append(cached)
+    return cached
+
+
+def _forget_all_but(module: str) -> None:
+    for cached in _kept:
+        if cached.__module__ != module:
+            cached.cache_clear()
+
+
 def over_batches(
     frame: DataFrame, schema: str, compute: Callable[[pa.RecordBatch], Iterable[pa.Array]], rows: int | None = None
 ) -> DataFrame:
@@ -69,6 +86,7 @@ def over_batches(
         return [batch.slice(at, rows) for at in range(0, batch.num_rows, rows)] if rows else [batch]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _forget_all_but(compute.__module__)
         for batch in (part for whole in batches for part in parts(whole)):
             arrays = [a if isinstance(a, pa.Array) else pa.array(a, t) for a, t in zip(compute(batch), target.types)]
             yield pa.RecordBatch.from_arrays([a.cast(t) for a, t in zip(arrays, target.types)], schema=target)

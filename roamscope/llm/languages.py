@@ -13,19 +13,19 @@ import re
 import uuid
 from collections import defaultdict
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamscope.llm.byte_level import tokenizer_file
-from roamscope.llm.frames import staged, texts_of
+from roamscope.llm.frames import process_cache, staged, texts_of
 from roamscope.sources.tables import read_table
 
 # Runs of letters; a longer run counts as several words, which bounds the work
 # and the memory for a word.
-WORD = re.compile(r"[^\W\d_]{1,24}")
+NUMBER_SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+WORD = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]{{1,24}}")
 # Probability of a letter that no known piece covers, in every language.
 UNSEEN = 1e-9
 UNDETERMINED = "und"
@@ -85,7 +85,7 @@ class WordScores(dict):
         return tuple(map(math.log, reached[-1]))
 
 
-@lru_cache(maxsize=1)
+@process_cache
 def _process_scores(name: str) -> list[WordScores]:
     """Where a process keeps the scores for the models ``name`` over tasks."""
     return []

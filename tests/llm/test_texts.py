@@ -193,6 +193,14 @@ def test_word_probability_sums_all_segmentations():
     assert np.isclose(np.exp(languages.WordScores(pieces, 1)["ab"][0]), every)
 
 
+def test_texts_without_letters_have_no_language(spark):
+    labelled = documents(spark, ["some words", "more words"])
+    models = languages.train_models(labelled, frozenset())
+    texts = documents(spark, [None, "", "12 ½ ² Ⅷ _", "½ word"])
+    found = texts.select("doc_id", languages.language_of(models, texts["text"])["lang"].alias("lang")).orderBy("doc_id")
+    assert [r.lang for r in found.collect()] == ["und", "und", "und", "en"]
+
+
 def test_every_language_is_learned(spark):
     labelled = spark.range(1200).selectExpr("id AS doc_id", "'word' AS text", "concat('l', id) AS lang")
     assert len(languages.train_models(labelled, frozenset()).languages) == 1200
