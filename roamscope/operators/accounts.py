@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamscope.functions.scores import not_critical_score, round_by_scaling, total_minutes
-from roamscope.functions.text import composite_key, file_safe_slug, normalise_adapter, strip_vendor_prefix
+from roamscope.functions.dates import window_bounds
+from roamscope.functions.text import composite_key, file_safe_slug, normalise_adapter, parse_percent, strip_vendor_prefix
+from roamscope.sources.files import normalise_headers
 from roamscope.sources.payloads import OBSERVATIONS_CTES
-from roamscope.sources.tables import METRIC, PAYLOADS
+from roamscope.sources.tables import METRIC, PAYLOADS, PERCENT_HEADER
 
 # Trailing window and thresholds of the account report.
 WINDOW_DAYS = 10
@@ -20,6 +22,7 @@ GOOD_ABOVE = 99.5
 
 TOTALS_LABEL = "Totals:"
 NO_GOOD_DRIVERS = "No good drivers found."
+NO_BAD_DRIVERS = "No bad drivers found."
 
 POOR_DRIVER_COLUMNS = (
     "account_id",
@@ -107,11 +110,15 @@ def better_drivers(poor: DataFrame, enriched: DataFrame, above: float = GOOD_ABO
     return wanted.join(good, "_adapter").drop("_adapter")
 
 
-def impact_report(poor: DataFrame, enriched: DataFrame, above: float = GOOD_ABOVE) -> DataFrame:
+def impact_report(
+    poor: DataFrame, enriched: DataFrame, above: float = GOOD_ABOVE, roster: DataFrame | None = None
+) -> DataFrame:
     """Per account with poor drivers: its poor versions (worst first), a
     totals line of clients and critical minutes, then the fleet versions
     scoring over ``above`` on the same adapters (newest release first,
-    undated last), or a placeholder line when there are none.
+    undated last), or a placeholder line when there are none.  With ``roster``
+    its accounts without poor drivers are reported too: a placeholder for
+    either list, and totals of zero.
 
     ``line_no`` numbers the lines within each account.  The plan is one
     pipeline over ``poor``, which is computed once: an account's poor lines
@@ -194,16 +201,22 @@ def impact_report(poor: DataFrame, enriched: DataFrame, above: float = GOOD_ABOV
         F.lit(None).cast("double").alias("score_pct"),
         F.lit(None).cast("date").alias("driver_vintage"),
     ).cast(line)
-    placeholder = F.struct(
-        F.lit("good").alias("section"),
-        F.lit(NO_GOOD_DRIVERS).alias("label"),
-        *[F.lit(None).cast(t).alias(n) for n, t in (
-            ("client_count", "bigint"), ("critical_minutes", "bigint"), ("total_samples", "bigint"),
-            ("score_pct", "double"), ("driver_vintage", "date"))],
-    ).cast(line)
-    good_lines = F.when(F.size("good") > 0, F.transform("good", good_line)).otherwise(F.array(placeholder))
+    def placeholder(section: str, label: str) -> Column:
+        nothing = [F.lit(None).alias(n) for n in ("clients", "critical", "samples", "score", "vintage")]
+        return F.struct(F.lit(section), F.lit(label), *nothing).cast(line)
+
+    good_lines = F.when(F.size("good") > 0, F.transform("good", good_line)).otherwise(
+        F.array(placeholder("good", NO_GOOD_DRIVERS))
+    )
     lines = F.concat(F.transform("bad", bad_line), F.array(totals), good_lines)
-    return accounts.select("account_id", "account_name", F.posexplode(lines).alias("_pos", "_line")).select(
+    reports = accounts.select("account_id", "account_name", lines.alias("lines"))
+    if roster is not None:
+        quiet = roster.select("account_id", "account_name").join(poor.select("account_id"), "account_id", "left_anti")
+        zero = F.lit(0).cast("bigint")
+        no_totals = F.struct(F.lit("totals"), F.lit(TOTALS_LABEL), zero, zero, F.lit(None), F.lit(None), F.lit(None)).cast(line)
+        empty = F.array(placeholder("bad", NO_BAD_DRIVERS), no_totals, placeholder("good", NO_GOOD_DRIVERS))
+        reports = reports.unionByName(quiet.withColumn("lines", empty))
+    return reports.select("account_id", "account_name", F.posexplode("lines").alias("_pos", "_line")).select(
         "account_id",
         "account_name",
         (F.col("_pos") + 1).alias("line_no"),
@@ -211,6 +224,38 @@ def impact_report(poor: DataFrame, enriched: DataFrame, above: float = GOOD_ABOV
     )
 
 
+def fetch_requests(accounts: DataFrame, as_of: dt.datetime | str, days: int = WINDOW_DAYS) -> DataFrame:
+    """What to ask the telemetry service for: for every roster account the
+    window of ``days`` days up to ``as_of``, as times and in milliseconds."""
+    window = window_bounds(F.lit(as_of), days)
+    return accounts.select("account_id", "account_name", *[bound.alias(name) for name, bound in window.items()])
+
+
+def exported_poor_drivers(exports: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Poor drivers as other tools exported them, one file per account
+    (``sources.files.read_account_files``), in the form :func:`impact_report`
+    takes.
+
+    Headers match whatever their case and outer spaces.  An account is found by
+    its file-safe name; files of no roster account are left out, and accounts
+    that share a name share the file.
+    """
+    rows = normalise_headers(exports)
+    number = lambda name: F.col(f"`{name}`").try_cast("double").cast("bigint")
+    total = number("total minutes") if "total minutes" in rows.columns else F.lit(None).cast("bigint")
+    read = rows.select(
+        "slug",
+        normalise_adapter("adapter").alias("adapter"),
+        "driver",
+        F.col("adapter-driver").alias("adapter_driver"),
+        number("critical minutes").alias("critical_minutes"),
+        number("client count").alias("client_count"),
+        total.alias("total_minutes"),
+        parse_percent(F.col(f"`{PERCENT_HEADER.lower()}`")).alias("score_pct"),
+    )
+    return read.join(account_slugs(accounts), "slug").select(*POOR_DRIVER_COLUMNS)
+
+
 # Reference SQL (DuckDB) over table accounts.
 ACCOUNT_SLUGS_SQL = r"""
 SELECT account_id, account_name, slug, count(*) OVER (PARTITION BY slug) > 1 AS collides

@@ -26,9 +26,14 @@ from roamscope.plans.snapshot_days import refresh_snapshots
 from roamscope.session import checkpoint_dir
 from roamscope.sinks import writers
 from roamscope.sources import legacy, legacy_lines
+from roamscope.sources.files import read_account_files
 from roamscope.sources.tables import LEGACY_SNAPSHOT_FILES, PAYLOADS, PERCENT_HEADER, read_deny_list, read_roster, read_table
 
 
+# How other tools name their exports of poor drivers, before the account.
+EXPORT_PREFIX = "poor_drivers_"
+
+
 def _stage_root(spark: SparkSession) -> str:
     """A new folder for this run's intermediate tables."""
     shared = checkpoint_dir(spark)
@@ -142,6 +147,12 @@ def run_dashboard(
     return paths
 
 
+def run_fetch_requests(spark: SparkSession, tables_dir: str, path: str, as_of: str, replace: bool = False) -> None:
+    """Write which window of telemetry to fetch for every account, as one CSV."""
+    requests = acct.fetch_requests(read_roster(spark, tables_dir), as_of)
+    writers.write_csv(requests, path, single_file=True, order=["account_id"], replace=replace)
+
+
 def run_account_reports(
     spark: SparkSession,
     tables_dir: str,
@@ -149,22 +160,29 @@ def run_account_reports(
     enriched_dir: str,
     as_of: dt.date | str | None = None,
     replace: bool = False,
+    every_account: bool = False,
+    exports_dir: str | None = None,
 ) -> dict[str, str]:
     """Poor drivers and impact reports, one folder per account slug.
 
+    With ``every_account`` accounts without poor drivers get a report that says
+    so.  Poor drivers come from the telemetry or, if given, from the files
+    ``poor_drivers_<slug>.csv`` of ``exports_dir``.
+
     ``enriched_dir`` holds the enriched scorecard written by
     :func:`run_dashboard` (its ``enriched`` output).  Accounts that recovered leave no stale output,
     and accounts whose names share a slug share a folder without losing
     rows (the real name is a column).
     """
-    day = as_of if as_of is not None else jobs.latest_report_day(spark, tables_dir)
     roster = read_roster(spark, tables_dir)
     slugs = acct.account_slugs(roster).select("account_id", "slug")
-    poor = _stage(
-        spark, acct.poor_drivers(jobs.client_observations(spark, tables_dir), roster, day), _stage_root(spark), "poor"
-    )
+    if exports_dir:
+        found = acct.exported_poor_drivers(read_account_files(spark, exports_dir, EXPORT_PREFIX), roster)
+    else:
+        found = jobs.poor_drivers(spark, tables_dir, as_of)
+    poor = _stage(spark, found, _stage_root(spark), "poor")
     enriched = spark.read.parquet(enriched_dir)
-    report = acct.impact_report(poor, enriched)
+    report = acct.impact_report(poor, enriched, roster=roster if every_account else None)
     paths = {"poor_drivers": os.path.join(out_dir, "poor_drivers"), "impact_reports": os.path.join(out_dir, "impact_reports")}
     writers.write_per_key(poor.join(slugs, "account_id"), paths["poor_drivers"], "slug", ["score_pct", "adapter_driver"], replace=replace)
     writers.write_per_key(
