@@ -52,11 +52,14 @@ def rebuild_days(payloads: DataFrame, snapshot_dir: str, days: list[dt.date], re
 
     The list reaches the scan, so other days are not read.  A day that
     corrections left without observations is replaced too: one row without a
-    driver marks it as empty (see ``writers.read_snapshots``).
+    driver marks it as empty (see ``writers.read_snapshots``).  A new output,
+    without ``replace``, has no days to empty.
     """
     built = daily_snapshot(client_observations(payloads.where(F.col("observed_date").isin(days))))
-    every = payloads.sparkSession.createDataFrame([(day,) for day in days], "snapshot_date DATE")
-    write_snapshots(every.join(built, "snapshot_date", "left"), snapshot_dir, replace=replace)
+    if replace:
+        every = payloads.sparkSession.createDataFrame([(day,) for day in days], "snapshot_date DATE")
+        built = every.join(built, "snapshot_date", "left")
+    write_snapshots(built, snapshot_dir, replace=replace)
 
 
 def refresh_snapshots(payloads: DataFrame, snapshot_dir: str, day: dt.date | None = None, replace: bool = False) -> list[dt.date]:
