@@ -36,7 +36,8 @@ SECOND_PERSON = frozenset("you your yours yourself u ur du dich dir dein deine t
 # Characters that stand for letters in disguised words.
 DISGUISES = str.maketrans("@4301$5!7", "aaeoissit")
 WORD = re.compile(r"[^\W\d_]+")
-DISGUISED = re.compile(r"[^\W_]*[^\W\d_][@4301$5!7][@4301$5!7\w]*[^\W\d_]")
+# It starts where its run does, or long runs would be tried from every letter.
+DISGUISED = re.compile(r"(?<![^\W_])[^\W_]*[^\W\d_][@4301$5!7][@4301$5!7\w]*[^\W\d_]")
 NEAR = 5
 STEM = 4
 

@@ -4,6 +4,7 @@ rows made up for the tests."""
 from __future__ import annotations
 
 import random
+import time
 from itertools import combinations
 
 import numpy as np
@@ -206,6 +207,13 @@ def test_every_language_is_learned(spark):
     assert len(languages.train_models(labelled, frozenset()).languages) == 1200
 
 
+def test_long_runs_of_letters_are_searched_once():
+    started = time.perf_counter()
+    assert toxicity.DISGUISED.findall("a" * 1_000_000 + "4") == []
+    assert time.perf_counter() - started < 2
+    assert toxicity.DISGUISED.findall("an 1d1ot, st_upid or m0r@n") == ["1d1ot", "m0r@n"]
+
+
 def test_held_out_languages_and_toxicity(spark, small_dir):
     truth = {r.doc_id: r for r in spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "lang").collect()}
     rows = languages.document_languages(spark, small_dir).where("held_out").collect()
