@@ -4,7 +4,9 @@ Each shard of the vectors gets a graph.  A greedy search for every vector
 proposes its neighbours; of these, one is kept only if no kept neighbour is
 much nearer to it than the vector itself is (relaxed by a factor), so that the
 few edges lead in different directions.  Queries walk each shard's graph with
-a beam of the nearest vectors found so far.
+a beam of the nearest vectors found so far.  A walk starts from the nearest of
+many landmarks, spread over the whole shard: vectors in far-apart clusters have
+no edges to each other.
 
 Inner products are searched as distances: one more component puts all vectors
 on a sphere.  Equal vectors are one node of the graph, with all their ids.
@@ -23,55 +25,89 @@ from roamscope.sources.tables import read_table
 
 DEGREE = 32
 RELAXED = 1.2
-BUILD_BEAM = 64
+BUILD_BEAM = 48
 SEARCH_BEAM = 160
 AT_ONCE = 512
 WIDTH = 4
+STARTS = 32
+# A walk costs little more in a larger graph, so few large shards are best;
+# this size bounds a task's memory and the time to build one.
+SHARD_ROWS = 16_384
+
+
+def landmarks(size: int) -> int:
+    """How many of a graph's first nodes are landmarks.  A group of more nodes
+    than one has edges can be cut off from the rest; there are at least as many
+    landmarks as such groups."""
+    return -(-size // DEGREE)
+
+
+def spread_out(points: np.ndarray) -> np.ndarray:
+    """An order of ``points`` that begins with the landmarks, each the farthest
+    from all before it."""
+    chosen, squares = [0], (points**2).sum(1)
+    nearest = np.full(len(points), np.inf, points.dtype)
+    while len(chosen) < landmarks(len(points)):
+        last = chosen[-1]
+        nearest = np.minimum(nearest, squares + squares[last] - 2 * points @ points[last])
+        nearest[last] = -np.inf
+        chosen.append(int(nearest.argmax()))
+    others = np.ones(len(points), bool)
+    others[chosen] = False
+    return np.concatenate([chosen, np.flatnonzero(others)])
 
 
 def walk(points: np.ndarray, graph: np.ndarray, wanted: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``beam`` nearest nodes that a greedy search finds for each row of
     ``wanted``, nearest first, and their squared distances (less the row's
-    own square).  Each step follows the edges of the ``WIDTH`` nearest nodes
-    that were not followed yet."""
+    own square).  It starts from the nearest landmarks; each step follows the
+    edges of the ``WIDTH`` nearest nodes that were not followed yet."""
     squares = (points**2).sum(1)
-    start = int((squares - 2 * points @ points.mean(0)).argmin())
     count, beam = len(wanted), min(beam, len(points))
     rows = np.arange(count)[:, None]
-    nodes = np.full((count, beam), start)
+    marks = landmarks(len(points))
+    apart = squares[:marks] - 2 * wanted @ points[:marks].T
+    starts = np.argsort(apart, axis=1)[:, : min(STARTS, beam)]
+    nodes = np.zeros((count, beam), np.int64)
     far = np.full((count, beam), np.inf, points.dtype)
-    far[:, 0] = squares[start] - 2 * wanted @ points[start]
+    nodes[:, : starts.shape[1]] = starts
+    far[:, : starts.shape[1]] = apart[rows, starts]
     followed = np.zeros((count, beam), bool)
     seen = np.zeros((count, len(points)), bool)
-    seen[:, start] = True
+    seen[rows, starts] = True
     active = np.arange(count)
     while len(active):
         here = rows[: len(active)]
         ahead = np.where(followed[active], np.inf, far[active])
-        chosen = np.argsort(ahead, axis=1)[:, :WIDTH]
+        chosen = np.argpartition(ahead, min(WIDTH, beam) - 1, axis=1)[:, :WIDTH]
         live = np.isfinite(ahead[here, chosen])
         followed[active[:, None], chosen] = True
-        near = np.where(live[:, :, None], graph[nodes[active[:, None], chosen]], start).reshape(len(active), -1)
+        near = np.where(live[:, :, None], graph[nodes[active[:, None], chosen]], starts[active, :1, None]).reshape(len(active), -1)
         near.sort(axis=1)
         fresh = ~seen[active[:, None], near]
         fresh[:, 1:] &= near[:, 1:] != near[:, :-1]
-        seen[active[:, None], near] = True
-        distance = squares[near] - 2 * np.matmul(points[near], wanted[active][:, :, None])[:, :, 0]
-        every = np.concatenate([far[active], np.where(fresh, distance, np.inf)], axis=1)
-        keep = np.argsort(every, axis=1)[:, :beam]
+        row, place = np.nonzero(fresh)
+        reached = near[row, place]
+        seen[active[row], reached] = True
+        distance = np.full(near.shape, np.inf, points.dtype)
+        distance[row, place] = squares[reached] - 2 * np.einsum("ij,ij->i", points[reached], wanted[active[row]])
+        every = np.concatenate([far[active], distance], axis=1)
+        keep = np.argpartition(every, beam - 1, axis=1)[:, :beam]
         far[active] = every[here, keep]
         nodes[active] = np.concatenate([nodes[active], near], axis=1)[here, keep]
         followed[active] = np.concatenate([followed[active], np.zeros(near.shape, bool)], axis=1)[here, keep]
         active = active[(~followed[active] & np.isfinite(far[active])).any(axis=1)]
-    return nodes, far
+    order = np.argsort(far, axis=1)
+    return nodes[rows, order], far[rows, order]
 
 
 def pruned(points: np.ndarray, of: np.ndarray, proposed: np.ndarray) -> np.ndarray:
     """Up to DEGREE diverse neighbours for the nodes ``of``, out of the
     ``proposed`` ones; free places hold the node itself."""
     rows = np.arange(len(of))
-    near = points[proposed]
-    distance = ((near - points[of][:, None]) ** 2).sum(2)
+    near = points[proposed] - points[of][:, None]
+    distance = (near**2).sum(2)
+    between = distance[:, :, None] + distance[:, None] - 2 * near @ near.transpose(0, 2, 1)
     left = np.where(proposed == of[:, None], np.inf, distance)
     kept = np.tile(of[:, None], (1, DEGREE))
     for place in range(DEGREE):
@@ -80,9 +116,7 @@ def pruned(points: np.ndarray, of: np.ndarray, proposed: np.ndarray) -> np.ndarr
         if not live.any():
             break
         kept[live, place] = proposed[rows, pick][live]
-        between = ((near - near[rows, pick][:, None]) ** 2).sum(2)
-        left[RELAXED**2 * between <= distance] = np.inf
-        left[rows, pick] = np.inf
+        left[(RELAXED**2 * between[rows, pick] <= distance) | (proposed == proposed[rows, pick][:, None])] = np.inf
     return kept
 
 
@@ -137,6 +171,8 @@ def near_neighbours(vectors: DataFrame, queries: DataFrame, most: int = 20) -> D
         points, node = np.unique(rows[order], axis=0, return_inverse=True)
         by_node = np.argsort(node.ravel(), kind="stable")
         members = np.split(ids[order][by_node], np.cumsum(np.bincount(node.ravel()))[:-1])
+        spread = spread_out(on_sphere(points))
+        points, members = points[spread], [members[i] for i in spread]
         numbers = np.arange(len(points), dtype=np.int32)
         return pa.table(
             {
@@ -166,7 +202,7 @@ def near_neighbours(vectors: DataFrame, queries: DataFrame, most: int = 20) -> D
         columns = list(zip(*rows)) if rows else [[], [], []]
         return pa.table({"query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()), "score": pa.array(columns[2], pa.float64())})
 
-    shards = blocks(size)
+    shards = blocks(size, SHARD_ROWS)
     schema = "shard INT, node INT, ids ARRAY<BIGINT>, vector ARRAY<DOUBLE>, edges ARRAY<INT>"
     indexed = staged(sharded(vectors, shards).groupBy("shard").applyInArrow(index, schema), "graph")
     found = meet(queries, indexed, queries.count(), shards, search, "query_id BIGINT, vec_id BIGINT, score DOUBLE")

@@ -31,8 +31,9 @@ def matrix(column: pa.Array, width: int) -> np.ndarray:
     return rows
 
 
-def blocks(rows: int) -> int:
-    return max(1, math.ceil(rows / BLOCK_ROWS))
+def blocks(rows: int, most: int | None = None) -> int:
+    """How many blocks of about ``most`` rows (BLOCK_ROWS) to make."""
+    return max(1, math.ceil(rows / (most or BLOCK_ROWS)))
 
 
 def sharded(frame: DataFrame, count: int, name: str = "shard") -> DataFrame:

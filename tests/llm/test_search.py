@@ -42,7 +42,8 @@ def test_exact_search(embeddings, rows, monkeypatch, block):
 
 
 def test_graph_search(embeddings, rows, monkeypatch):
-    monkeypatch.setattr(vectors, "BLOCK_ROWS", 250)
+    monkeypatch.setattr(vectors, "BLOCK_ROWS", 20)
+    monkeypatch.setattr(graph_search, "SHARD_ROWS", 250)
     usable = vectors.usable_vectors(embeddings)
     found = graph_search.near_neighbours(usable, usable.where("vec_id % 20 = 0")).collect()
     table = rows.astype(np.float32).astype(float)
@@ -79,3 +80,13 @@ def test_url_rules_and_models(spark):
         assert row.verdict in ("allow", "block") and verdict in (None, row.verdict)
     assert [found[len(found) - 2].verdict, found[len(found) - 1].verdict] == ["allow", "block"]
     assert url_filter.judged_urls(pages.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("apart", [3, 50])
+def test_graph_search_across_clusters(spark, apart):
+    rng = np.random.default_rng(apart)
+    table = (apart * rng.normal(size=(10, 1, 16)) + rng.normal(size=(10, 400, 16))).reshape(-1, 16)
+    frame = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(table)], "vec_id long, vector array<double>")
+    found = graph_search.near_neighbours(frame, frame.where("vec_id % 20 = 0")).collect()
+    hits = [len({r.vec_id for r in found if r.query_id == q} & set(nearest(table, q, 20))) for q in range(0, 4000, 20)]
+    assert sum(hits) >= 0.95 * 20 * len(hits)
