@@ -37,16 +37,22 @@ def tempered_rates(documents: DataFrame, temperature: float, epochs: float) -> D
 
 
 def cumulative_poisson(rate: str) -> F.Column:
-    """The distribution function at 0, 1, 2 ... for the mean in column
-    ``rate``, up to where it differs from 1 by less than a double can tell."""
+    """The distribution function for the mean in column ``rate``: ``below``,
+    and ``sums`` for the counts from ``below`` on.  It covers all counts where
+    it differs from 0 and 1 by more than a double can tell."""
+    spread = f"12 * sqrt({rate}) + 30"
     return F.expr(
-        f"""aggregate(
-            sequence(1, CAST(ceil({rate} + 12 * sqrt({rate}) + 30) AS INT)),
-            named_struct('log', -{rate}, 'sums', array(exp(-{rate}))),
-            (so_far, k) -> named_struct(
-                'log', so_far.log + ln({rate}) - ln(k),
-                'sums', so_far.sums || array(element_at(so_far.sums, -1) + exp(so_far.log + ln({rate}) - ln(k)))),
-            so_far -> so_far.sums)"""
+        f"""transform(array(CAST(greatest(0, floor({rate} - ({spread}))) AS INT)), below -> named_struct(
+            'below', below,
+            'sums', aggregate(
+                sequence(below + 1, CAST(ceil({rate} + {spread}) AS INT)),
+                aggregate(
+                    sequence(0, below), -{rate}, (log, k) -> log + IF(k = 0, 0D, ln({rate}) - ln(k)),
+                    log -> named_struct('log', log, 'sums', array(exp(log)))),
+                (so_far, k) -> named_struct(
+                    'log', so_far.log + ln({rate}) - ln(k),
+                    'sums', so_far.sums || array(element_at(so_far.sums, -1) + exp(so_far.log + ln({rate}) - ln(k)))),
+                so_far -> so_far.sums)))[0]"""
     )
 
 
@@ -58,11 +64,11 @@ def mixed_sources(documents: DataFrame, rates: DataFrame, seed: int = 0) -> Data
     source is a source like others.  Documents of sources without a positive
     rate get no copies; rows that repeat another draw the same number.
     """
-    tables = staged(rates.where("rate > 0").select("source", cumulative_poisson("rate").alias("sums")), "rates")
-    tables = sized(tables.select(F.col("source").alias("of_source"), "sums"))
+    tables = staged(rates.where("rate > 0").select("source", cumulative_poisson("rate").alias("counts")), "rates")
+    tables = sized(tables.select(F.col("source").alias("of_source"), "counts"))
     key = [F.col("document.doc_id"), F.col("document.text")]
     drawn = uniform(F.lit(seed), *key)
-    copies = F.size(F.filter("sums", lambda below: below <= F.col("drawn")))
+    copies = F.col("counts.below") + F.size(F.filter("counts.sums", lambda reached: reached <= F.col("drawn")))
     return (
         documents.select(F.struct("*").alias("document"))
         .join(tables, F.col("document.source").eqNullSafe(F.col("of_source")))
