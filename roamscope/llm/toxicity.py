@@ -92,10 +92,10 @@ def featured(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     return over_batches(documents.select("doc_id", "text"), "doc_id BIGINT, features ARRAY<DOUBLE>", compute)
 
 
-def marked_lexicon(labelled: DataFrame, share: float = 0.04, ratio: float = 8.0, most: int = 1000) -> Lexicon:
+def marked_lexicon(labelled: DataFrame, share: float = 0.04, ratio: float = 8.0) -> Lexicon:
     """The public list with the words and stems that stand in at least
     ``share`` of the toxic texts and ``ratio`` times as often there as in
-    others; the ``most`` frequent of them."""
+    others.  There are at most 1 / ``share`` times as many as a text has on average."""
     toxic, clean = labelled.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
     words = F.expr(r"array_distinct(regexp_extract_all(lower(text), '\\p{L}+', 0))")
     stems = F.expr(f"array_distinct(transform(filter(words, w -> length(w) > {STEM}), w -> left(w, {STEM}) || '-'))")
@@ -105,8 +105,6 @@ def marked_lexicon(labelled: DataFrame, share: float = 0.04, ratio: float = 8.0,
         .groupBy("word")
         .agg((F.count_if(F.col("toxic") == 1) / toxic).alias("in_toxic"), (F.count_if(F.col("toxic") == 0) / clean).alias("in_clean"))
         .where((F.col("in_toxic") >= max(share, 3 / toxic)) & (F.col("in_toxic") >= ratio * F.col("in_clean")))
-        .orderBy(F.desc("in_toxic"), "word")
-        .limit(most)
     )
     marked = [row.word for row in found.collect()]
     return Lexicon(
