@@ -13,7 +13,9 @@ import re
 import uuid
 from collections import defaultdict
 from dataclasses import dataclass, field
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +26,15 @@ from roamscope.sources.tables import read_table
 
 # Runs of letters; a longer run counts as several words, which bounds the work
 # and the memory for a word.
-NUMBER_SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-WORD = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]{{1,24}}")
+WORD = re.compile(r"[^\W\d_]{1,24}")
 # Probability of a letter that no known piece covers, in every language.
 UNSEEN = 1e-9
 UNDETERMINED = "und"
+# Texts that are taken together, and how many scores (words times languages)
+# are computed together and remembered.
+TEXTS_AT_ONCE = 200
+SCORES_AT_ONCE = 16_384
+SCORES_KEPT = 480_000
 
 
 def vocabulary(content: bytes) -> frozenset[str]:
@@ -41,48 +47,67 @@ def vocabulary(content: bytes) -> frozenset[str]:
     return frozenset(model.id_to_piece(i).lower() for i in range(model.get_piece_size()) if not special(i))
 
 
-def cuts(word: str, pieces) -> list[tuple[int, int, str]]:
+def cuts(word: str, pieces, longest: int) -> list[tuple[int, int, str]]:
     """Every piece in a word, as (start, end, piece) by end; single letters
-    always count, so that every word can be cut."""
+    always count, so that every word can be cut.  No piece has more than
+    ``longest`` letters."""
     word = "▁" + word
     size = len(word)
     return [
-        (i, j, word[i:j]) for j in range(1, size + 1) for i in range(max(0, j - 16), j) if word[i:j] in pieces or i + 1 == j
+        (i, j, word[i:j]) for j in range(1, size + 1) for i in range(max(0, j - longest), j) if word[i:j] in pieces or i + 1 == j
     ]
 
 
-class WordScores(dict):
-    """Log-probabilities of words in each language, by the forward algorithm;
-    up to ``most`` of them are remembered at a time."""
-
-    def __init__(self, pieces: dict[str, list[float] | None], languages: int, most: int = 120_000):
-        super().__init__()
-        self.pieces, self.languages, self.most = pieces, languages, most
-
-    def __missing__(self, word: str) -> tuple[float, ...]:
-        if len(self) >= self.most:
-            self.clear()
-        scores = self[word] = self._forward("▁" + word)
-        return scores
-
-    def _forward(self, word: str) -> tuple[float, ...]:
-        every, size, pieces = range(self.languages), len(word), self.pieces
-        reached = [[0.0] * len(every) for _ in range(size + 1)]
-        reached[0] = [1.0] * len(every)
-        for start in range(size):
-            before = reached[start]
-            for end in range(start + 1, size + 1):
-                part = word[start:end]
-                chance = pieces.get(part)
-                if chance is None:
-                    if end == start + 1:
-                        chance = [UNSEEN] * len(every)
-                    elif part in pieces:
-                        continue
-                    else:
-                        break
-                reached[end] = [a + b * c for a, b, c in zip(reached[end], before, chance)]
-        return tuple(map(math.log, reached[-1]))
+class WordScores:
+    """Log-probabilities of words in each language, by the forward algorithm.
+
+    New words of many texts are scored together: ``edges`` lead from the number
+    of a piece's beginning, and the next letter, to the number of what both
+    make.  Once more than ``SCORES_KEPT`` are remembered, all are forgotten."""
+
+    def __init__(self, pieces: dict[str, list[float] | None], languages: int):
+        numbers = {"": 0} | {piece: i for i, piece in enumerate(pieces, 1)}
+        edges = np.array([0, *(numbers[piece[:-1]] << 21 | ord(piece[-1]) for piece in pieces)])
+        self.targets = np.argsort(edges)
+        self.edges = edges[self.targets]
+        never, unseen = [0.0] * languages, [UNSEEN] * languages
+        self.chances = np.array([never, *(pieces[p] or (unseen if len(p) == 1 else never) for p in pieces)])
+        self.languages = languages
+        self.places: dict[str, int] = {}
+        self.scores = np.empty((0, languages))
+
+    def totals(self, texts: list[list[str]]) -> list[np.ndarray]:
+        """Each text's summed scores, one for each language."""
+        if self.scores.size > SCORES_KEPT:
+            self.places, self.scores = {}, self.scores[:0]
+        new = [word for word in dict.fromkeys(chain.from_iterable(texts)) if word not in self.places]
+        self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
+        step = max(1, SCORES_AT_ONCE // max(1, self.languages))
+        scored = [self._forward(new[i : i + step]) for i in range(0, len(new), step)]
+        self.scores = np.concatenate([self.scores, *scored])
+        place = self.places.__getitem__
+        return [self.scores[np.fromiter(map(place, words), np.int64, len(words))].sum(axis=0) for words in texts]
+
+    def _forward(self, words: list[str]) -> np.ndarray:
+        sizes = np.array([len(word) + 1 for word in words])
+        width = int(sizes.max())
+        letters = np.array(["▁" + word for word in words], f"U{width}").view(np.uint32).reshape(-1, width).astype(np.int64)
+        reached = np.zeros((width + 1, len(words), self.languages))
+        reached[0] = 1
+        for start in range(width):
+            within = np.flatnonzero(sizes > start)
+            number = np.zeros(len(within), np.int64)
+            for end in range(start + 1, width + 1):
+                edge = number << 21 | letters[within, end - 1]
+                at = np.minimum(np.searchsorted(self.edges, edge), len(self.edges) - 1)
+                known = (self.edges[at] == edge) & (edge > 0)
+                if end == start + 1:
+                    reached[end, within[~known]] += reached[start, within[~known]] * UNSEEN
+                within, number = within[known], self.targets[at[known]]
+                if not len(within):
+                    break
+                reached[end, within] += reached[start, within] * self.chances[number]
+        return np.log(reached[sizes, np.arange(len(words))])
 
 
 @process_cache
@@ -106,21 +131,26 @@ class LanguageModels:
             kept.append(WordScores(self.pieces, len(self.languages)))
         return kept[0]
 
-    def identify(self, text: str) -> tuple[str, float]:
-        """The likeliest language and its probability against the others."""
-        words = WORD.findall(text.lower())
-        if not words or not self.languages:
-            return UNDETERMINED, 0.0
-        totals = list(map(sum, zip(*map(self.word_scores().__getitem__, words))))
-        best = max(totals)
-        return self.languages[totals.index(best)], 1 / math.fsum(math.exp(t - best) for t in totals)
+    def identify(self, texts: list[str]) -> list[tuple[str, float]]:
+        """Each text's likeliest language and its probability against the others."""
+        # The pattern for words also takes number signs such as fractions,
+        # which are no letters; among letters they count alike in every language.
+        words = [WORD.findall(text.lower()) if any(map(str.isalpha, text)) else [] for text in texts]
+        if not self.languages:
+            return [(UNDETERMINED, 0.0)] * len(texts)
+        found = []
+        for has_words, totals in zip(words, self.word_scores().totals(words)):
+            best = int(totals.argmax())
+            found.append((self.languages[best], float(1 / np.exp(totals - totals[best]).sum())) if has_words else (UNDETERMINED, 0.0))
+        return found
 
 
 def piece_probabilities(words: dict[str, int], pieces: frozenset[str], rounds: int = 2) -> dict[str, float]:
     """Fit one language's pieces to its word counts by expectation
     maximisation over all segmentations."""
     chance = defaultdict(lambda: 1e-3)
-    segmented = [(n, len(word) + 2, cuts(word, pieces)) for word, n in words.items()]
+    longest = max(map(len, pieces), default=1)
+    segmented = [(n, len(word) + 2, cuts(word, pieces, longest)) for word, n in words.items()]
     for _ in range(rounds):
         expected: dict[str, float] = defaultdict(float)
         for n, size, parts in segmented:
@@ -177,7 +207,8 @@ def language_of(models: LanguageModels, text) -> F.Column:
 
     @F.arrow_udf("lang STRING, score DOUBLE")
     def identify(texts: pa.Array) -> pa.Array:
-        found = [models.identify(text) for text in texts_of(texts)]
+        parts = (texts.slice(at, TEXTS_AT_ONCE) for at in range(0, len(texts), TEXTS_AT_ONCE))
+        found = [one for part in parts for one in models.identify(list(texts_of(part)))]
         names, scores = ([f[i] for f in found] for i in (0, 1))
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 

@@ -3,6 +3,7 @@ rows made up for the tests."""
 
 from __future__ import annotations
 
+import math
 import random
 import time
 from itertools import combinations
@@ -188,10 +189,20 @@ def test_copies_follow_the_rates(spark):
     assert first.exceptAll(again).isEmpty() and again.exceptAll(first).isEmpty()
 
 
+def test_poisson_tables_equal_the_distribution(spark):
+    rates = [0.01, 0.7, 3.0, 500.0, 40_000.0]
+    frame = spark.createDataFrame([(r,) for r in rates], "rate double")
+    for rate, (below, sums) in frame.select("rate", source_mixing.cumulative_poisson("rate")).collect():
+        chances = [math.exp(k * math.log(rate) - rate - math.lgamma(k + 1)) for k in range(below + len(sums))]
+        assert np.allclose(sums, np.cumsum(chances)[below:], atol=1e-8)
+        assert sum(chances[:below]) < 1e-16 and abs(sums[-1] - 1) < 1e-8
+        assert len(sums) < 100 + 30 * math.sqrt(rate)
+
+
 def test_word_probability_sums_all_segmentations():
     pieces = {"▁": [0.1], "a": [0.2], "b": [0.3], "▁a": [0.05], "ab": [0.02], "▁ab": [0.01]}
     every = 0.1 * 0.2 * 0.3 + 0.05 * 0.3 + 0.1 * 0.02 + 0.01
-    assert np.isclose(np.exp(languages.WordScores(pieces, 1)["ab"][0]), every)
+    assert np.isclose(np.exp(languages.WordScores(pieces, 1).totals([["ab"]])[0][0]), every)
 
 
 def test_texts_without_letters_have_no_language(spark):
