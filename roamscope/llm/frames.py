@@ -71,6 +71,13 @@ def _forget_all_but(module: str) -> None:
             cached.cache_clear()
 
 
+def _release_memory() -> None:
+    """Give memory that nothing uses back to the system.  Worker processes
+    outlive their tasks and would keep as much as their largest batch took."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def over_batches(
     frame: DataFrame, schema: str, compute: Callable[[pa.RecordBatch], Iterable[pa.Array]], rows: int | None = None
 ) -> DataFrame:
@@ -85,12 +92,17 @@ def over_batches(
     def parts(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
         return [batch.slice(at, rows) for at in range(0, batch.num_rows, rows)] if rows else [batch]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _forget_all_but(compute.__module__)
+    def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in parts(whole)):
             arrays = [a if isinstance(a, pa.Array) else pa.array(a, t) for a, t in zip(compute(batch), target.types)]
             yield pa.RecordBatch.from_arrays([a.cast(t) for a, t in zip(arrays, target.types)], schema=target)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _forget_all_but(compute.__module__)
+        _release_memory()
+        yield from computed(batches)
+        _release_memory()
+
     return frame.mapInArrow(run, schema)
 
 

@@ -37,6 +37,8 @@ AGREEING = 38
 FACTORS = np.random.default_rng(64).integers(1, 1 << 63, (COORDINATES, 1), dtype=np.uint64) | np.uint64(1)
 BLOCK = 8192
 GROUP_SHINGLES = 1 << 22
+# Texts whose full sets are made at a time: each takes more than the text.
+BATCH_TEXTS = 500
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -70,7 +72,7 @@ def shingle_sets(documents: DataFrame, words: int) -> DataFrame:
     def sets(batch: pa.RecordBatch) -> list:
         return [batch.column(0), [shingle_set(text, words).view(np.int64) for text in texts_of(batch.column(1))]]
 
-    return over_batches(documents, "doc_id BIGINT, shingles ARRAY<BIGINT>", sets)
+    return over_batches(documents, "doc_id BIGINT, shingles ARRAY<BIGINT>", sets, BATCH_TEXTS)
 
 
 def prefix_lists(representatives: DataFrame, agreeing: int) -> DataFrame:

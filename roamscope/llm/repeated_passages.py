@@ -18,6 +18,7 @@ import heapq
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -188,8 +189,14 @@ def without_repeats(documents: DataFrame, passages: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def remove(texts: pa.Array, gone: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), gone.to_pylist())
-        return pa.array([removed(t, [(s["start"], s["stop"]) for s in g]) if g and t else t for t, g in rows], pa.string())
+        cut = pc.and_(texts.is_valid(), gone.is_valid())
+        rows = zip(texts.filter(cut), gone.filter(cut))
+        left = [removed(t.as_py(), [(s["start"], s["stop"]) for s in g.as_py()]) for t, g in rows]
+        return pc.replace_with_mask(texts, cut, pa.array(left, texts.type))
+
+    # Spark may compute a deterministic function again for the filter below,
+    # which doubles the work and the worker processes.
+    remove = remove.asNondeterministic()
 
     # The row travels as one column, so its names cannot clash with these.
     whole = documents.select(F.struct(*(documents[c] for c in documents.columns)).alias("row"))

@@ -119,6 +119,14 @@ def test_shared_passages_are_found_and_cut_once(spark):
     assert set(left[2].split()) <= set(made[2].split())
 
 
+def test_each_text_is_cut_in_one_python_step(spark, capsys):
+    docs = documents(spark, ["one", "two"])
+    passages = spark.createDataFrame([(0, 0, 3, False)], "doc_id long, start int, stop int, is_first boolean")
+    repeated_passages.without_repeats(docs, passages).explain()
+    steps = [line for line in capsys.readouterr().out.splitlines() if "ArrowEvalPython" in line]
+    assert len(steps) == 1
+
+
 def test_clashing_columns_and_repeated_ids(spark):
     passage = " ".join(f"{a}{b}" for a in WORDS for b in "xyz")
     rows = [(1, passage, 1, 2), (2, f"start {passage} end", 3, 4), (2, "short", 5, 6), (3, passage, 7, 8), (None, passage, 9, 10)]
